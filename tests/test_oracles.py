@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from marketlens.operators import finance, operations, reports
+from marketlens.operators import dashboards, finance, operations, reports
 
 CASES = [
     ("platform_commission", finance.platform_commission, finance.PLATFORM_COMMISSION_SQL),
@@ -37,6 +37,24 @@ CASES = [
     ("escalate_tickets", operations.escalate_tickets, operations.ESCALATE_TICKETS_SQL),
     ("mark_missed_visits", operations.mark_missed_visits, operations.MARK_MISSED_VISITS_SQL),
     ("keyed_update", operations.keyed_update, operations.KEYED_UPDATE_SQL),
+    ("executive_cards", dashboards.executive_cards, dashboards.EXECUTIVE_CARDS_SQL),
+    ("card_monthly_change", dashboards.card_monthly_change, dashboards.CARD_MONTHLY_CHANGE_SQL),
+    ("gmv_trend", dashboards.gmv_trend, dashboards.GMV_TREND_SQL),
+    ("order_volume_trend", dashboards.order_volume_trend, dashboards.ORDER_VOLUME_TREND_SQL),
+    ("registration_trend", dashboards.registration_trend, dashboards.REGISTRATION_TREND_SQL),
+    ("orders_by_status", dashboards.orders_by_status, dashboards.ORDERS_BY_STATUS_SQL),
+    ("tickets_by_state", dashboards.tickets_by_state, dashboards.TICKETS_BY_STATE_SQL),
+    ("status_boards", dashboards.status_boards, dashboards.STATUS_BOARDS_SQL),
+    ("period_kpis", dashboards.period_kpis, dashboards.PERIOD_KPIS_SQL),
+    ("daily_sales_trend", dashboards.daily_sales_trend, dashboards.DAILY_SALES_TREND_SQL),
+    ("top_territories", dashboards.top_territories, dashboards.TOP_TERRITORIES_SQL),
+    ("top_distributors", dashboards.top_distributors, dashboards.TOP_DISTRIBUTORS_SQL),
+    ("recent_invoices", dashboards.recent_invoices, dashboards.RECENT_INVOICES_SQL),
+    ("buyer_summary", dashboards.buyer_summary, dashboards.BUYER_SUMMARY_SQL),
+    ("buyer_order_board", dashboards.buyer_order_board, dashboards.BUYER_ORDER_BOARD_SQL),
+    ("buyer_monthly_trend", dashboards.buyer_monthly_trend, dashboards.BUYER_MONTHLY_TREND_SQL),
+    ("seller_summary", dashboards.seller_summary, dashboards.SELLER_SUMMARY_SQL),
+    ("recent_orders_per_party", dashboards.recent_orders_per_party, dashboards.RECENT_ORDERS_PER_PARTY_SQL),
 ]
 
 
@@ -47,3 +65,33 @@ def test_matches_sql(spark, scale, name, query, sql):
 
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(query(spark, source), duck(source), sql)
+
+
+from marketlens.operators import booking, territory  # noqa: E402
+
+BOOKING_CASES = [
+    ("ingest_order_requests", booking.ingest_order_requests, booking.INGEST_ORDER_REQUESTS_SQL),
+    ("valid_listings", booking.valid_listings, booking.VALID_LISTINGS_SQL),
+    ("normalize_listings", booking.normalize_listings, booking.NORMALIZE_LISTINGS_SQL),
+    ("best_listing", booking.best_listing, booking.BEST_LISTING_SQL),
+    ("visible_listings", booking.visible_listings, booking.VISIBLE_LISTINGS_SQL),
+    ("price_order_lines", booking.price_order_lines, booking.PRICE_ORDER_LINES_SQL),
+    ("credit_check", booking.credit_check, booking.CREDIT_CHECK_SQL),
+    ("document_numbers", booking.document_numbers, booking.DOCUMENT_NUMBERS_SQL),
+    ("repeat_order_schedule", booking.repeat_order_schedule, booking.REPEAT_ORDER_SCHEDULE_SQL),
+    ("unresolved_order_tasks", booking.unresolved_order_tasks, booking.UNRESOLVED_ORDER_TASKS_SQL),
+    ("selling_territory", territory.selling_territory, territory.SELLING_TERRITORY_SQL),
+    ("territory_lock_violations", territory.territory_lock_violations, territory.TERRITORY_LOCK_VIOLATIONS_SQL),
+    ("exception_requests", territory.exception_requests, territory.EXCEPTION_REQUESTS_SQL),
+    ("served_territories", territory.served_territories, territory.SERVED_TERRITORIES_SQL),
+    ("territory_coordinator", territory.territory_coordinator, territory.TERRITORY_COORDINATOR_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", BOOKING_CASES, ids=[c[0] for c in BOOKING_CASES])
+def test_booking_matches_sql(spark, scale, name, query, sql):
+    import os
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(query(spark, source), duck(source), sql)
