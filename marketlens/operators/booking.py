@@ -801,3 +801,28 @@ SELECT name AS sales_order, customer, CAST(NULL AS VARCHAR) AS assignee, 'High'
        string_agg(item_code, ', ' ORDER BY first_idx) AS unmatched_items, 'no customer service user' AS warning
 FROM f GROUP BY name, customer
 """
+
+
+def append_request_log(spark: SparkSession, source, target: str | None = None) -> DataFrame:
+    """Append booking requests to a request log keyed by request_id, adding only absent keys.
+
+    The earliest received copy of each request is appended; appending the same
+    rows again, or the table in several parts, leaves the log unchanged.
+    Returns the whole log after the append.
+    """
+    from marketlens.sources.store import append_if_absent, new_run_dir
+
+    t = tables(spark, source)
+    target = target or new_run_dir(spark, "request_log")
+    append_if_absent(spark, distinct_requests(t.order_request), target, ["request_id"])
+    return spark.read.parquet(target)
+
+
+REQUEST_LOG_SQL = """
+SELECT request_id, arg_min(requested_at, received_at) AS requested_at, min(received_at) AS received_at,
+       arg_min_null(customer, received_at) AS customer, arg_min_null(booked_by, received_at) AS booked_by,
+       arg_min_null(booking_channel, received_at) AS booking_channel, arg_min_null(delivery_date, received_at) AS delivery_date,
+       arg_min_null(service_package, received_at) AS service_package, arg_min_null(referral_code, received_at) AS referral_code,
+       arg_min_null(lines, received_at) AS lines
+FROM order_request GROUP BY request_id
+"""

@@ -345,3 +345,31 @@ REFERRAL_COUNTERS_SQL = f"""
 WITH {REFERRAL_COUNTERS_CTE_SQL}
 SELECT code, times_used, total_commission_earned FROM counters
 """
+
+
+def price_ceiling_violations_df(t: Tables) -> DataFrame:
+    lines = submitted_invoices(t).select(F.col("name").alias("invoice"), F.inline("items")).select(
+        "invoice", "idx", "item_code", "rate"
+    )
+    ceilings = t.product.where(F.col("mrp_ceiling") > 0).select(
+        F.col("name").alias("item_code"), F.col("mrp_ceiling").cast(MONEY).alias("mrp_ceiling")
+    )
+    return lines.join(ceilings, "item_code", "inner").where(F.col("rate") > F.col("mrp_ceiling")).select(
+        "invoice", F.col("idx").cast("int").alias("idx"), "item_code", F.col("rate").cast(MONEY).alias("rate"), "mrp_ceiling"
+    )
+
+
+def price_ceiling_violations(spark: SparkSession, source) -> DataFrame:
+    """Every submitted invoice line priced strictly above its item's non-zero maximum retail price."""
+    return price_ceiling_violations_df(tables(spark, source))
+
+
+INVOICE_LINE_CEILING_CTE_SQL = """
+pcv AS (
+  SELECT i.name AS invoice, x.idx::INTEGER AS idx, x.item_code, x.rate::DECIMAL(18,2) AS rate, p.mrp_ceiling::DECIMAL(18,2) AS mrp_ceiling
+  FROM sales_invoice i, unnest(i.items) AS u(x) JOIN product p ON p.name = x.item_code
+  WHERE i.docstatus = 1 AND p.mrp_ceiling IS NOT NULL AND p.mrp_ceiling > 0 AND x.rate > p.mrp_ceiling
+)
+"""
+
+PRICE_CEILING_VIOLATIONS_SQL = f"WITH {INVOICE_LINE_CEILING_CTE_SQL} SELECT * FROM pcv"

@@ -191,6 +191,35 @@ def top_customers(
     ).orderBy(F.desc(sort_by), "customer")
 
 
+def _top_customers_sql() -> str:
+    from marketlens.operators.operations import TRUST_SCORES_CTE
+
+    return f"""
+WITH {TRUST_SCORES_CTE},
+i AS (
+  SELECT customer, count(*) AS n, sum(grand_total) AS revenue,
+         sum(coalesce(list_sum(list_transform(items, lambda x: coalesce(x.qty, 0))), 0)) AS qty
+  FROM sales_invoice WHERE docstatus = 1 GROUP BY customer
+),
+tc AS (
+  SELECT i.customer, p.territory, i.n::BIGINT AS order_count, i.qty::DECIMAL(18,3) AS qty, i.revenue::DECIMAL(18,2) AS revenue,
+         coalesce(s.trust_score, 0)::INTEGER AS trust_score
+  FROM i LEFT JOIN trade_party p ON p.name = i.customer LEFT JOIN scores s ON s.customer = i.customer
+)
+"""
+
+
+TOP_CUSTOMERS_CTE_SQL = _top_customers_sql()
+
+TOP_CUSTOMERS_SQL = f"{TOP_CUSTOMERS_CTE_SQL} SELECT * FROM tc"
+
+TOP_CUSTOMERS_SERIES_SQL = f"""{TOP_CUSTOMERS_CTE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer) AS INTEGER) AS position, customer AS label,
+       'revenue' AS series, revenue::DECIMAL(18,3) AS value
+FROM tc QUALIFY position <= 10
+"""
+
+
 def top_customers_series(
     spark: SparkSession, source, from_date=None, to_date=None, territory=None, sort_by="revenue", top=10
 ) -> DataFrame:

@@ -95,3 +95,62 @@ def test_booking_matches_sql(spark, scale, name, query, sql):
 
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(query(spark, source), duck(source), sql)
+
+
+from marketlens.operators import documents  # noqa: E402
+
+DOCUMENT_CASES = [
+    ("price_ceiling_violations", finance.price_ceiling_violations, finance.PRICE_CEILING_VIOLATIONS_SQL),
+    ("flatten_document_lines", documents.flatten_document_lines, documents.FLATTEN_DOCUMENT_LINES_SQL),
+    ("trade_document_extract", documents.trade_document_extract, documents.TRADE_DOCUMENT_EXTRACT_SQL),
+    ("voucher_extract", documents.voucher_extract, documents.VOUCHER_EXTRACT_SQL),
+    ("notification_feed", documents.notification_feed, documents.NOTIFICATION_FEED_SQL),
+    ("rule_violations", documents.rule_violations, documents.RULE_VIOLATIONS_SQL),
+    ("validate_registrations", documents.validate_registrations, documents.VALIDATE_REGISTRATIONS_SQL),
+    ("scoped_rows", documents.scoped_rows, documents.SCOPED_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", DOCUMENT_CASES, ids=[c[0] for c in DOCUMENT_CASES])
+def test_documents_match_sql(spark, scale, name, query, sql):
+    import os
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(query(spark, source), duck(source), sql)
+
+
+from marketlens.plans import order_to_cash, sweeps  # noqa: E402
+
+PLAN_CASES = [
+    ("auto_invoices", order_to_cash.auto_invoices, order_to_cash.AUTO_INVOICES_SQL),
+    ("invoice_followup_tasks", order_to_cash.invoice_followup_tasks, order_to_cash.INVOICE_FOLLOWUP_TASKS_SQL),
+    ("order_to_cash", order_to_cash.order_to_cash, order_to_cash.ORDER_TO_CASH_SQL),
+    ("daily_sweeps", sweeps.daily_sweeps, sweeps.DAILY_SWEEPS_SQL),
+    ("buyer_health_snapshot", sweeps.buyer_health_snapshot, sweeps.BUYER_HEALTH_SNAPSHOT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", PLAN_CASES, ids=[c[0] for c in PLAN_CASES])
+def test_plans_match_sql(spark, scale, name, query, sql):
+    import os
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(query(spark, source), duck(source), sql)
+
+
+MORE_CASES = [
+    ("top_customers", reports.top_customers, reports.TOP_CUSTOMERS_SQL),
+    ("top_customers_series", reports.top_customers_series, reports.TOP_CUSTOMERS_SERIES_SQL),
+    ("append_request_log", booking.append_request_log, booking.REQUEST_LOG_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_match_sql(spark, scale, name, query, sql):
+    import os
+
+    source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(query(spark, source), duck(source), sql)
