@@ -62,19 +62,27 @@ def parse_request_lines(requests: DataFrame) -> DataFrame:
 
     Carries request_id, requested_at, customer and the normalised channel.
     """
-    parsed = F.from_json("lines", LINE_SCHEMA)
+    parsed = F.col("parsed")
     is_array = F.coalesce(
-        F.json_array_length("lines").isNotNull() & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull()),
+        F.col("array_length").isNotNull() & parsed.isNotNull() & F.forall(parsed, lambda x: x.isNotNull()),
         F.lit(False),
     )
     reqs = requests.select(
+        "request_id",
+        "requested_at",
+        "customer",
+        "booking_channel",
+        "lines",
+        F.from_json("lines", LINE_SCHEMA).alias("parsed"),
+        F.json_array_length("lines").alias("array_length"),
+    ).select(
         "request_id",
         "requested_at",
         "customer",
         normalize_channel(F.col("booking_channel")).alias("booking_channel"),
         F.when(is_array, parsed).alias("parsed"),
         F.when(~is_array | F.col("lines").isNull(), F.lit("bad_json"))
-        .when(F.size(parsed) == 0, F.lit("empty"))
+        .when(F.col("array_length") == 0, F.lit("empty"))
         .alias("request_reason"),
     )
     head = ["request_id", "requested_at", "customer", "booking_channel"]
@@ -133,11 +141,11 @@ def ingest_order_requests(spark: SparkSession, source, out_dir: str | None = Non
     both appended by (request_id, line_no), so rerunning on the same input adds
     no rows. Returns every ingested row (clean and rejected).
     """
-    from marketlens.sources.store import append_if_absent, new_run_dir
+    from marketlens.sources.store import append_if_absent, new_run_dir, stage
 
     t = tables(spark, source)
     out_dir = out_dir or new_run_dir(spark, "ingest_order_requests")
-    rows = ingested_lines(t).select(*INGEST_COLUMNS)
+    rows = stage(spark, ingested_lines(t).select(*INGEST_COLUMNS), f"{out_dir}/_staging")
     keys = ["request_id", "line_no"]
     append_if_absent(spark, rows.where(F.col("status") == "ok"), f"{out_dir}/lines", keys)
     append_if_absent(spark, rows.where(F.col("status") != "ok"), f"{out_dir}/quarantine", keys)
@@ -269,36 +277,96 @@ FROM listing l LEFT JOIN f USING (supplier)
 """
 
 
-def listing_winners(listings: DataFrame, days: DataFrame) -> DataFrame:
-    """Cheapest valid listing per (item, territory key, day); territory key '' is blanket.
+# Validity intervals live on a day axis of 2**16 days from 1970-01-01; an
+# interval is covered by at most two aligned blocks per level, and a day
+# belongs to exactly one block per level.
+DAY_LEVELS = 16
+DAY_MAX = (1 << DAY_LEVELS) - 1
+
+
+def _day_number(c) -> F.Column:
+    return F.datediff(c, F.lit("1970-01-01").cast("date"))
+
+
+def _interval_blocks(lo: F.Column, hi: F.Column) -> F.Column:
+    """Canonical dyadic cover of [lo, hi] as an array of (level, block) structs."""
+
+    def level_blocks(k):
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), k)
+        first = F.floor((lo + size - 1) / size).cast("long")
+        last = (F.floor((hi + 1) / size) - 1).cast("long")
+        psize = F.call_function("shiftleft", F.lit(1).cast("long"), k + 1)
+        pfirst = F.floor((lo + psize - 1) / psize).cast("long")
+        plast = (F.floor((hi + 1) / psize) - 1).cast("long")
+        cands = F.array_distinct(F.array(first, first + 1, last - 1, last))
+        keep = F.filter(
+            cands,
+            lambda i: (i >= first)
+            & (i <= last)
+            & ((k == DAY_LEVELS) | (F.floor(i / 2) < pfirst) | (F.floor(i / 2) > plast)),
+        )
+        return F.transform(keep, lambda i: F.struct(k.alias("level"), i.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(DAY_LEVELS)), level_blocks))
+
+
+def _day_blocks(day: F.Column) -> F.Column:
+    """The block holding ``day`` at every level."""
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(DAY_LEVELS)),
+        lambda k: F.struct(k.alias("level"), F.call_function("shiftright", day.cast("long"), k).alias("block")),
+    )
+
+
+def offer_blocks(listings: DataFrame) -> DataFrame:
+    """Cheapest active offer per (item, territory key, level, block); territory key '' is blanket.
 
-    ``days`` has one ``day`` column with a bounded number of distinct dates (the
-    calendar span of the orders being priced); each listing is paired with the
-    days it is valid on and reduced with a grouped minimum on (rate, name).
+    Each listing contributes the aligned blocks that exactly cover its
+    validity interval (open bounds reach the ends of the axis); a grouped
+    minimum on (rate, name) keeps one offer per block.
     """
-    valid = listings.where(
-        F.col("is_active") & (F.col("valid_from").isNull() | F.col("valid_upto").isNull() | (F.col("valid_from") <= F.col("valid_upto")))
-    ).select(
+    lo = F.greatest(F.lit(0), F.coalesce(_day_number(F.col("valid_from")), F.lit(0)))
+    hi = F.least(F.lit(DAY_MAX), F.coalesce(_day_number(F.col("valid_upto")), F.lit(DAY_MAX)))
+    offers = listings.where(F.col("is_active")).select(
+        "item",
+        F.coalesce(blank_as_null("territory"), F.lit("")).alias("tkey"),
+        lo.alias("lo"),
+        hi.alias("hi"),
+        F.struct(
+            F.col("rate").cast(MONEY).alias("rate"), "name", "supplier", "uom", F.col("min_order_qty").cast(QTY).alias("min_order_qty")
+        ).alias("offer"),
+    ).where(F.col("lo") <= F.col("hi"))
+    blocks = offers.select("item", "tkey", "offer", F.inline(_interval_blocks(F.col("lo"), F.col("hi"))))
+    return blocks.groupBy("item", "tkey", "level", "block").agg(F.min("offer").alias("offer"))
+
+
+def resolve_offers(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Cheapest offer valid on each request's day: (rid, item, tkey, day) -> offer (NULL when none).
+
+    A day sits in one block per level, so the winner is the minimum over the
+    blocks of its 17 levels: equi-joins and grouped minimums only.
+    """
+    blocks = offer_blocks(listings)
+    probes = requests.select("rid", "item", "tkey", F.inline(_day_blocks(_day_number(F.col("day")))))
+    hits = probes.join(blocks, ["item", "tkey", "level", "block"], "inner")
+    best = hits.groupBy("rid").agg(F.min("offer").alias("offer"))
+    return requests.join(best, "rid", "left")
+
+
+def listing_winners_on(listings: DataFrame, as_of) -> DataFrame:
+    """Cheapest listing valid on ``as_of`` per (item, territory key); territory key '' is blanket."""
+    valid = listings.where(is_valid_on(F.lit(as_of))).select(
         "item",
         F.coalesce(blank_as_null("territory"), F.lit("")).alias("tkey"),
-        "valid_from",
-        "valid_upto",
         F.struct(
             F.col("rate").cast(MONEY).alias("rate"), "name", "supplier", "uom", F.col("min_order_qty").cast(QTY).alias("min_order_qty")
         ).alias("offer"),
     )
-    d = F.broadcast(days.select("day").distinct())
-    cond = (valid["valid_from"].isNull() | (valid["valid_from"] <= d["day"])) & (
-        valid["valid_upto"].isNull() | (valid["valid_upto"] >= d["day"])
-    )
-    paired = valid.join(d, cond, "inner")
-    return paired.groupBy("item", "tkey", "day").agg(F.min("offer").alias("offer"))
+    return valid.groupBy("item", "tkey").agg(F.min("offer").alias("offer"))
 
 
 def best_listing_df(t: Tables, as_of=params.AS_OF) -> DataFrame:
-    spark = t.spark
-    day = spark.range(1).select(F.lit(as_of).alias("day"))
-    winners = listing_winners(t.listing, day).select(
+    winners = listing_winners_on(t.listing, as_of).select(
         "item",
         "tkey",
         F.col("offer.name").alias("listing"),
@@ -431,20 +499,21 @@ def price_lines(t: Tables, lines: DataFrame) -> DataFrame:
     buyers = t.trade_party.select(F.col("name").alias("customer"), blank_as_null("territory").alias("buyer_territory"))
     towns = t.territory.where(~F.col("is_group")).select(F.col("name").alias("buyer_territory"), F.lit(True).alias("is_town"))
     bare_t = bare.join(buyers, "customer", "left").join(towns, "buyer_territory", "left")
-    winners = listing_winners(listing, bare.select(F.col("order_date").alias("day")))
-    exact = winners.where(F.col("tkey") != "").select(
-        F.col("item").alias("item_code"), F.col("tkey").alias("buyer_territory"), F.col("day").alias("order_date"),
-        F.col("offer").alias("exact_offer"),
+    eligible = F.col("buyer_territory").isNull() | F.col("is_town").isNotNull()
+    keyed = bare_t.withColumn("rid", F.struct("request_id", "line_no"))
+    probes = keyed.where(eligible).select(
+        "rid", F.col("item_code").alias("item"), F.col("order_date").alias("day"),
+        F.explode(
+            F.when(F.col("buyer_territory").isNull(), F.array(F.lit(""))).otherwise(F.array(F.col("buyer_territory"), F.lit("")))
+        ).alias("tkey"),
     )
-    blanket = winners.where(F.col("tkey") == "").select(
-        F.col("item").alias("item_code"), F.col("day").alias("order_date"), F.col("offer").alias("blanket_offer")
+    found = resolve_offers(probes.withColumn("rid", F.struct("rid", "tkey")), listing).select(
+        F.col("rid.rid").alias("rid"), F.col("rid.tkey").alias("tkey"), "offer"
     )
-    eligible = F.col("buyer_territory").isNull() | F.col("is_town").isNotNull()
-    resolved = (
-        bare_t.join(exact, ["item_code", "buyer_territory", "order_date"], "left")
-        .join(blanket, ["item_code", "order_date"], "left")
-        .withColumn("offer", F.when(eligible, F.coalesce("exact_offer", "blanket_offer")))
+    chosen = found.where(F.col("offer").isNotNull()).groupBy("rid").agg(
+        F.min_by("offer", F.when(F.col("tkey") == "", 1).otherwise(0)).alias("offer")
     )
+    resolved = keyed.join(chosen, "rid", "left")
     bare_priced = resolved.select(
         *lines.columns,
         F.col("item_code").alias("m_item"),

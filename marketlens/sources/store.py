@@ -57,7 +57,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_if_absent(
-    spark: SparkSession, rows: DataFrame, target: str, keys: list[str]
+    spark: SparkSession, rows: DataFrame, target: str, keys: list[str], partition_by: list[str] | None = None
 ) -> DataFrame:
     """Append the rows whose key is not yet in ``target``; returns the new rows.
 
@@ -71,10 +71,24 @@ def append_if_absent(
     staging = f"{target}__staging/{uuid.uuid4().hex}"
     fresh.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.write.mode("append").parquet(target)
+    writer = staged.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
     return staged
 
 
+def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Materialise ``df`` once in a fresh sub-folder of ``folder`` and return it read back.
+
+    Used where several outputs derive from one expensive intermediate result:
+    later steps read the written table instead of recomputing its lineage.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new snapshot folder and return it read back."""
     writer = df.write.mode("overwrite")
