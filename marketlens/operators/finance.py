@@ -227,27 +227,34 @@ FROM inv i JOIN acc a USING (company) WHERE i.platform_commission <> 0
 """
 
 
-def first_receipts(t: Tables) -> DataFrame:
+def first_receipts(payments: DataFrame) -> DataFrame:
     """Per invoice, the first submitted Receive payment referencing it (posting_date, then name)."""
-    refs = t.payment_references().where(
+    refs = payments.select(
+        F.col("name").alias("payment"), "payment_type", "docstatus", "posting_date", F.inline("references")
+    ).where(
         (F.col("payment_type") == "Receive")
         & (F.col("docstatus") == 1)
         & (F.col("reference_doctype") == "Sales Invoice")
     )
     return refs.groupBy(F.col("reference_name").alias("invoice")).agg(
-        F.min_by(F.struct("posting_date", "payment"), F.struct("posting_date", "payment")).alias("first")
+        F.min(F.struct("posting_date", "payment")).alias("first")
     ).select("invoice", F.col("first.payment").alias("payment"), F.col("first.posting_date").alias("posting_date"))
 
 
-def referral_settlement_rows(t: Tables) -> DataFrame:
+def referral_settlement_rows_for(t: Tables, payments: DataFrame) -> DataFrame:
+    """Settlements of eligible invoices (submitted, with a code and a non-zero referral amount) by ``payments``."""
     inv = with_commissions(submitted_invoices(t), t.referral_code).where(
         not_blank("referral_code") & (F.col("referral_commission") != 0)
     )
-    first = first_receipts(t)
+    first = first_receipts(payments)
     eligible = inv.select(F.col("name").alias("invoice"), F.col("referral_commission").alias("amount"))
     return eligible.join(first, "invoice", "inner").select("invoice", "payment", "posting_date", "amount")
 
 
+def referral_settlement_rows(t: Tables) -> DataFrame:
+    return referral_settlement_rows_for(t, t.payment)
+
+
 def referral_journal_legs(settled: DataFrame) -> DataFrame:
     """Debit referral expense, credit referral payable, for each settled invoice."""
     legs = F.array(
