@@ -193,19 +193,18 @@ def commission_journal(
     """Journal legs for platform commission on submitted invoices.
 
     ``accounts`` maps company to receivable_account and income_account; by
-    default every company gets its standard accounts. With ``ledger`` (a
-    folder), legs are appended once per voucher, so reruns add nothing, and the
-    call returns the legs newly written.
+    default every company gets its standard accounts. Legs are appended to the
+    ``ledger`` folder (a fresh one when omitted) once per voucher, so reruns add
+    nothing; the call returns the legs newly written.
     """
     t = tables(spark, source)
     inv = with_commissions(submitted_invoices(t), t.referral_code, rate)
     if accounts is None:
         accounts = journal_accounts(spark, t.sales_invoice)
     legs = commission_legs(inv, accounts)
-    if ledger is None:
-        return legs
-    from marketlens.sources.store import append_if_absent
+    from marketlens.sources.store import append_if_absent, new_run_dir
 
+    ledger = ledger or new_run_dir(spark, "commission_journal")
     return append_if_absent(spark, legs, ledger, ["voucher", "leg"])
 
 
@@ -267,18 +266,21 @@ def referral_journal_legs(settled: DataFrame) -> DataFrame:
 def referral_settlement(spark: SparkSession, source, ledger: str | None = None) -> DataFrame:
     """Each eligible invoice's whole referral commission, settled on its first receipt.
 
-    With ``ledger`` (a folder), settlements are appended keyed by invoice and
-    their journal legs are appended beside them, so an invoice is never settled
-    twice across runs; the call then returns the settlements newly written.
+    Settlements are appended to ``<ledger>/settlements`` keyed by invoice, with
+    their journal legs (debit referral expense, credit referral payable) and the
+    invoice's settled flag beside them, so an invoice is never settled twice
+    across runs. The ledger is a fresh folder when omitted; the call returns the
+    settlements newly written.
     """
+    from marketlens.sources.store import append_if_absent, new_run_dir
+
     t = tables(spark, source)
+    ledger = ledger or new_run_dir(spark, "referral_settlement")
     settled = referral_settlement_rows(t)
-    if ledger is None:
-        return settled
-    from marketlens.sources.store import append_if_absent
-
     fresh = append_if_absent(spark, settled, f"{ledger}/settlements", ["invoice"])
     append_if_absent(spark, referral_journal_legs(fresh), f"{ledger}/journal", ["voucher", "leg"])
+    flags = fresh.select("invoice", F.lit(True).alias("referral_payable_posted"))
+    append_if_absent(spark, flags, f"{ledger}/invoice_flags", ["invoice"])
     return fresh
 
 
@@ -380,3 +382,39 @@ pcv AS (
 """
 
 PRICE_CEILING_VIOLATIONS_SQL = f"WITH {INVOICE_LINE_CEILING_CTE_SQL} SELECT * FROM pcv"
+
+
+# Referral accounts every company needs: (account name, account type, parent group of the default account).
+REFERRAL_ACCOUNTS = (
+    ("Referral Commission Payable", "Payable", "Accounts Payable"),
+    ("Referral Commission Expense", "Expense Account", "Indirect Expenses"),
+)
+
+
+def missing_referral_accounts(spark: SparkSession, source, existing: DataFrame | None = None) -> DataFrame:
+    """Per company, the referral payable and expense accounts still to create, named '<account> - <abbr>'.
+
+    ``existing`` is a one-column frame of account names already in the chart
+    (none by default). Each account goes under the parent of the company's
+    default account of its kind.
+    """
+    t = tables(spark, source)
+    companies = journal_accounts(spark, t.sales_invoice).select(
+        "company", F.regexp_extract("receivable_account", r" - (.*)$", 1).alias("abbr")
+    )
+    wanted = companies.select(
+        "company",
+        F.inline(
+            F.array(*[
+                F.struct(
+                    F.concat(F.lit(f"{name} - "), F.col("abbr")).alias("account"),
+                    F.lit(kind).alias("account_type"),
+                    F.concat(F.lit(f"{parent} - "), F.col("abbr")).alias("parent_account"),
+                )
+                for name, kind, parent in REFERRAL_ACCOUNTS
+            ])
+        ),
+    )
+    if existing is not None:
+        wanted = wanted.join(existing.toDF("account"), "account", "left_anti")
+    return wanted.select("company", "account", "account_type", "parent_account")

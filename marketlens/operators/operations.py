@@ -85,18 +85,17 @@ def trust_scores_df(t: Tables, invoice_weight=2, on_time_weight=200, ticket_pena
 
 
 def trust_scores(spark: SparkSession, source, snapshot: str | None = None) -> DataFrame:
-    """Monthly trust scores for productive buyers; optionally written onto a new party snapshot."""
+    """Monthly trust scores for productive buyers, written onto a new party snapshot (``snapshot`` or a fresh folder)."""
+    from marketlens.sources.store import new_run_dir, write_snapshot
+
     t = tables(spark, source)
     scores = trust_scores_df(t)
-    if snapshot is None:
-        return scores
     parties = t.trade_party.join(
         scores.select(F.col("customer").alias("name"), "trust_score"), "name", "left"
     )
-    from marketlens.sources.store import write_snapshot
-
-    write_snapshot(parties, snapshot)
-    return scores
+    written = write_snapshot(parties, snapshot or new_run_dir(spark, "trust_scores"))
+    scored = written.where(F.col("trust_score").isNotNull()).select(F.col("name").alias("customer"))
+    return scores.join(scored, "customer", "left_semi")
 
 
 TRUST_SCORES_CTE_SQL = f"""
@@ -202,23 +201,20 @@ def escalations_df(tickets: DataFrame, now=params.NOW, hours=params.TICKET_SLA_H
 def escalate_tickets(spark: SparkSession, source, now=params.NOW, snapshot: str | None = None) -> DataFrame:
     """Tickets past their deadline, moved straight to Escalated (Open ones included).
 
-    With ``snapshot`` (a new folder), the whole ticket table is written there
-    with the new states.
+    The whole ticket table is written with the new states to ``snapshot`` (a
+    fresh folder when omitted); the escalated rows are read back from it.
     """
+    from marketlens.sources.store import new_run_dir, write_snapshot
+
     t = tables(spark, source)
     escalated = escalations_df(t.support_ticket, now)
-    if snapshot is not None:
-        from marketlens.sources.store import write_snapshot
-
-        marked = t.support_ticket.join(
-            escalated.withColumn("_escalated", F.lit(True)), "name", "left"
-        ).withColumn(
-            "workflow_state",
-            F.when(F.col("_escalated"), F.lit("Escalated")).otherwise(F.col("workflow_state")),
-        )
-        written = write_snapshot(marked, snapshot)
-        return written.where(F.col("_escalated")).select("name", "sla_due_on")
-    return escalated
+    snapshot = snapshot or new_run_dir(spark, "ticket_snapshot")
+    marked = t.support_ticket.join(escalated.withColumn("_escalated", F.lit(True)), "name", "left").withColumn(
+        "workflow_state",
+        F.when(F.col("_escalated"), F.lit("Escalated")).otherwise(F.col("workflow_state")),
+    )
+    written = write_snapshot(marked, snapshot)
+    return written.where(F.col("_escalated")).select("name", "sla_due_on")
 
 
 ESCALATE_TICKETS_SQL = """
@@ -275,3 +271,113 @@ od AS ({OVERDUE_DAYS_SQL})
 SELECT od.party AS name, od.payment_overdue_days, s.trust_score
 FROM od LEFT JOIN scores s ON s.customer = od.party
 """
+
+
+def decision_stamps(spark: SparkSession, source, default_user="Administrator") -> DataFrame:
+    """Actor and time of each ticket's first resolution and each exception's first approval or rejection.
+
+    A stored stamp is never overwritten (the first decision wins); a decided
+    document without one is stamped with ``default_user`` at its last change
+    (tickets) or creation (exceptions). ``stamped_now`` marks the filled ones.
+    """
+    t = tables(spark, source)
+    tk = t.support_ticket.where((F.col("workflow_state") == "Resolved") | F.col("resolved_on").isNotNull())
+    tickets = tk.select(
+        F.lit("Support Ticket").alias("doctype"),
+        "name",
+        F.col("workflow_state").alias("state"),
+        F.when(not_blank("resolved_by"), F.col("resolved_by")).otherwise(F.lit(default_user)).alias("decided_by"),
+        F.coalesce("resolved_on", "modified").alias("decided_on"),
+        (F.col("resolved_on").isNull() | ~not_blank("resolved_by")).alias("stamped_now"),
+    )
+    ex = t.territory_exception.where(F.col("workflow_state").isin("Approved", "Rejected") | F.col("approved_on").isNotNull())
+    exceptions = ex.select(
+        F.lit("Territory Exception Request").alias("doctype"),
+        "name",
+        F.col("workflow_state").alias("state"),
+        F.when(not_blank("approved_by"), F.col("approved_by")).otherwise(F.lit(default_user)).alias("decided_by"),
+        F.coalesce("approved_on", "creation").alias("decided_on"),
+        (F.col("approved_on").isNull() | ~not_blank("approved_by")).alias("stamped_now"),
+    )
+    return tickets.unionByName(exceptions)
+
+
+DECISION_STAMPS_SQL = """
+SELECT 'Support Ticket' AS doctype, name, workflow_state AS state,
+       CASE WHEN trim(resolved_by) <> '' THEN resolved_by ELSE 'Administrator' END AS decided_by,
+       coalesce(resolved_on, modified) AS decided_on,
+       resolved_on IS NULL OR resolved_by IS NULL OR trim(resolved_by) = '' AS stamped_now
+FROM support_ticket WHERE workflow_state = 'Resolved' OR resolved_on IS NOT NULL
+UNION ALL
+SELECT 'Territory Exception Request', name, workflow_state,
+       CASE WHEN trim(approved_by) <> '' THEN approved_by ELSE 'Administrator' END,
+       coalesce(approved_on, creation),
+       approved_on IS NULL OR approved_by IS NULL OR trim(approved_by) = ''
+FROM territory_exception WHERE workflow_state IN ('Approved', 'Rejected') OR approved_on IS NOT NULL
+"""
+
+
+def recorded_visit_events(visits: DataFrame) -> DataFrame:
+    """Check-in and check-out events as recorded on the visit rows themselves."""
+    check_in = visits.where(F.col("check_in_time").isNotNull()).select(
+        F.col("name").alias("visit"), F.lit("check_in").alias("kind"), F.col("check_in_time").alias("event_time"),
+        F.col("check_in_latitude").alias("latitude"), F.col("check_in_longitude").alias("longitude"),
+        F.lit(None).cast("string").alias("sales_order"),
+    )
+    check_out = visits.where(F.col("check_out_time").isNotNull()).select(
+        F.col("name").alias("visit"), F.lit("check_out").alias("kind"), F.col("check_out_time").alias("event_time"),
+        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"), "sales_order",
+    )
+    return check_in.unionByName(check_out)
+
+
+def apply_visit_events_df(visits: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Applies (visit, kind, event_time, latitude, longitude, sales_order) events; the last event wins.
+
+    A check-in sets time, position and Checked In; a check-out sets time,
+    Completed and, when it names a known order, the linked order. There is no
+    state guard. Visits without events keep their stored values.
+    """
+    order_rank = F.when(F.col("kind") == "check_out", 1).otherwise(0)
+    known = orders.select(F.col("name").alias("sales_order"), F.lit(True).alias("_known"))
+    ev = events.join(known, "sales_order", "left").withColumn(
+        "sales_order", F.when(F.col("_known"), F.col("sales_order"))
+    )
+    per_visit = ev.groupBy(F.col("visit").alias("name")).agg(
+        F.max_by("kind", F.struct("event_time", order_rank)).alias("last_kind"),
+        F.max_by(F.struct("event_time", "latitude", "longitude"),
+                 F.when(F.col("kind") == "check_in", F.col("event_time"))).alias("cin"),
+        F.max_by(F.struct("event_time", "sales_order"),
+                 F.when(F.col("kind") == "check_out", F.col("event_time"))).alias("cout"),
+    )
+    joined = visits.join(per_visit, "name", "left")
+    status = (
+        F.when(F.col("last_kind") == "check_out", F.lit("Completed"))
+        .when(F.col("last_kind") == "check_in", F.lit("Checked In"))
+        .otherwise(F.col("status"))
+    )
+    has_in = F.col("cin.event_time").isNotNull()
+    has_out = F.col("cout.event_time").isNotNull()
+    return joined.select(
+        "name",
+        status.alias("status"),
+        F.when(has_in, F.col("cin.event_time")).otherwise(F.col("check_in_time")).alias("check_in_time"),
+        F.when(has_in, F.col("cin.latitude")).otherwise(F.col("check_in_latitude")).alias("check_in_latitude"),
+        F.when(has_in, F.col("cin.longitude")).otherwise(F.col("check_in_longitude")).alias("check_in_longitude"),
+        F.when(has_out, F.col("cout.event_time")).otherwise(F.col("check_out_time")).alias("check_out_time"),
+        F.when(has_out & F.col("cout.sales_order").isNotNull(), F.col("cout.sales_order"))
+        .otherwise(F.col("sales_order"))
+        .alias("sales_order"),
+    )
+
+
+def apply_visit_events(spark: SparkSession, source, events: DataFrame | None = None) -> DataFrame:
+    """Visits after applying check-in and check-out events, the last event winning.
+
+    ``events`` defaults to the events recorded on the visit rows, which
+    re-derives each visit's status from its own times.
+    """
+    t = tables(spark, source)
+    if events is None:
+        events = recorded_visit_events(t.visit)
+    return apply_visit_events_df(t.visit, events, t.sales_order)
