@@ -381,3 +381,29 @@ def apply_visit_events(spark: SparkSession, source, events: DataFrame | None = N
     if events is None:
         events = recorded_visit_events(t.visit)
     return apply_visit_events_df(t.visit, events, t.sales_order)
+
+
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def generate_visits_df(routes: DataFrame, stops: DataFrame, visits: DataFrame, as_of=params.AS_OF) -> DataFrame:
+    """Visits to plan on ``as_of``: one per customer stop of each active route due that day.
+
+    ``routes`` has route, sales_person, is_active and repeat ('Daily' or a
+    weekday name); ``stops`` has route, idx, customer and planned_time. A
+    customer listed twice on a route keeps its lowest stop; (route, customer,
+    date) triples that already exist in ``visits`` are skipped.
+    """
+    weekday = WEEKDAYS[as_of.weekday()]
+    due = routes.where(F.col("is_active") & F.col("repeat").isin("Daily", weekday)).select("route", "sales_person")
+    first_stop = stops.where(not_blank("customer")).groupBy("route", "customer").agg(
+        F.min(F.struct("idx", "planned_time")).alias("stop")
+    )
+    planned = due.join(first_stop, "route").select(
+        "route", "customer", "sales_person", F.lit(as_of).alias("visit_date"),
+        F.col("stop.planned_time").alias("planned_time"), F.lit("Planned").alias("status"),
+    )
+    existing = visits.select("route", "customer", "visit_date")
+    return planned.join(existing, ["route", "customer", "visit_date"], "left_anti").withColumn(
+        "name", F.sha2(F.concat_ws("|", "route", "customer", F.col("visit_date").cast("string")), 256).substr(1, 16)
+    )

@@ -264,3 +264,28 @@ def test_book_orders_outcomes_and_rerun(spark):
     assert again.count() == 9
     tasks = spark.read.parquet(os.path.join(out, "tasks")).collect()
     assert [(r.request_id, r.unmatched_items) for r in tasks] == [(5, "ITM-4")]
+
+
+def test_workflow_replay_folds_and_flags(spark):
+    from marketlens.operators.workflows import replay_workflows
+
+    logs = spark.createDataFrame(
+        [
+            ("Support Ticket", "T1", 2, "Resolve", "Support Agent"),
+            ("Support Ticket", "T1", 1, "Start Progress", "Support Agent"),
+            ("Support Ticket", "T2", 1, "Escalate", "System"),
+            ("Support Ticket", "T2", 2, "Start Progress", "Support Agent"),
+            ("Trade Scheme", "S1", 1, "Submit for Review", "Supplier"),
+            ("Trade Scheme", "S1", 2, "Reject", "System Manager"),
+            ("Trade Scheme", "S1", 3, "Revise", "Supplier"),
+            ("Territory Exception Request", "E1", 1, "Approve", "Supplier"),
+        ],
+        "doctype string, document string, seq int, action string, role string",
+    )
+    got = {r.document: (r.state, r.illegal_moves, r.first_illegal) for r in replay_workflows(logs).collect()}
+    assert got == {
+        "T1": ("Resolved", 0, None),
+        "T2": ("In Progress", 1, "Open -> Escalate by System"),
+        "S1": ("Draft", 0, None),
+        "E1": ("Pending", 1, "Pending -> Approve by Supplier"),
+    }
