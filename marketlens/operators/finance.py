@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens import params
 from marketlens.functions.exprs import MONEY, RATE, blank_as_null, in_date_range, not_blank
-from marketlens.sources.tables import Tables, tables
+from marketlens.sources.tables import Tables, child_fields, tables
 
 CENT = Decimal("0.01")
 
@@ -229,7 +229,8 @@ FROM inv i JOIN acc a USING (company) WHERE i.platform_commission <> 0
 def first_receipts(payments: DataFrame) -> DataFrame:
     """Per invoice, the first submitted Receive payment referencing it (posting_date, then name)."""
     refs = payments.select(
-        F.col("name").alias("payment"), "payment_type", "docstatus", "posting_date", F.inline("references")
+        F.col("name").alias("payment"), "payment_type", "docstatus", "posting_date",
+        child_fields("references", ["reference_doctype", "reference_name"]),
     ).where(
         (F.col("payment_type") == "Receive")
         & (F.col("docstatus") == 1)
@@ -357,8 +358,8 @@ SELECT code, times_used, total_commission_earned FROM counters
 
 
 def price_ceiling_violations_df(t: Tables) -> DataFrame:
-    lines = submitted_invoices(t).select(F.col("name").alias("invoice"), F.inline("items")).select(
-        "invoice", "idx", "item_code", "rate"
+    lines = submitted_invoices(t).select(
+        F.col("name").alias("invoice"), child_fields("items", ["idx", "item_code", "rate"])
     )
     ceilings = t.product.where(F.col("mrp_ceiling") > 0).select(
         F.col("name").alias("item_code"), F.col("mrp_ceiling").cast(MONEY).alias("mrp_ceiling")

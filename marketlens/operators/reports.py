@@ -33,7 +33,7 @@ from marketlens.operators.finance import (
     commissioned_invoices,
     referral_counters_df,
 )
-from marketlens.sources.tables import Tables, tables
+from marketlens.sources.tables import Tables, child_fields, tables
 
 
 def submitted_orders(t: Tables, from_date=None, to_date=None) -> DataFrame:
@@ -167,9 +167,9 @@ def top_customers(
     inv = t.sales_invoice.where(
         (F.col("docstatus") == 1) & in_date_range("posting_date", from_date, to_date)
     ).select("name", "customer", "grand_total", F.aggregate(
-        F.transform("items", lambda x: F.coalesce(x["qty"], F.lit(0)).cast(QTY)),
+        F.col("items.qty"),
         F.lit(0).cast("decimal(28,3)"),
-        lambda acc, q: (acc + q).cast("decimal(28,3)"),
+        lambda acc, q: (acc + F.coalesce(q, F.lit(0))).cast("decimal(28,3)"),
     ).alias("inv_qty"))
     per_customer = inv.groupBy("customer").agg(
         F.count(F.lit(1)).alias("order_count"),
@@ -332,7 +332,7 @@ def item_wise_sales(
 ) -> DataFrame:
     """Per item over submitted invoice lines: distinct invoices, quantity, revenue, average rate."""
     t = tables(spark, source)
-    lines = t.invoice_lines().where(
+    lines = t.invoice_lines(["item_code", "item_name", "qty", "amount"]).where(
         (F.col("docstatus") == 1) & in_date_range("posting_date", from_date, to_date)
     )
     if item_code is not None:
@@ -510,7 +510,9 @@ def prorated_lines(t: Tables, from_date=None, to_date=None) -> DataFrame:
     inv = commissioned_invoices(t, from_date, to_date).select(
         F.col("name").alias("parent"), "grand_total", "net_profit", "items"
     )
-    lines = inv.select("parent", "grand_total", "net_profit", F.inline("items"))
+    lines = inv.select(
+        "parent", "grand_total", "net_profit", child_fields("items", ["item_code", "item_name", "sales_order", "qty", "amount"])
+    )
     share = F.coalesce(
         F.bround(
             (F.col("net_profit") * F.col("amount")).cast("decimal(38,16)")

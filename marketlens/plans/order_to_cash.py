@@ -26,8 +26,7 @@ def invoiced_orders(invoices: DataFrame) -> DataFrame:
     """Sales orders named by a line of a draft or submitted invoice."""
     return (
         invoices.where(F.col("docstatus").isin(0, 1))
-        .select(F.explode("items").alias("line"))
-        .select(F.col("line.sales_order").alias("sales_order"))
+        .select(F.explode(F.col("items.sales_order")).alias("sales_order"))
         .where(F.col("sales_order").isNotNull())
         .distinct()
     )

@@ -8,7 +8,7 @@ references, coverage rows) stay nested in storage and are flattened with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLE_NAMES = (
@@ -27,6 +27,20 @@ TABLE_NAMES = (
 )
 
 
+def child_fields(column: str, fields: list[str]) -> Column:
+    """``inline`` of only the named fields of an array-of-struct column.
+
+    Extracting ``column.field`` arrays (rather than inlining whole structs)
+    lets Spark prune the nested Parquet read to those fields, so a long field
+    such as a line's HTML description is never read by reports that ignore it.
+    """
+    return F.inline(F.arrays_zip(*[F.col(f"{column}.{f}").alias(f) for f in fields]))
+
+
+INVOICE_LINE_FIELDS = ["idx", "item_code", "item_name", "sales_order", "qty", "rate", "amount"]
+ORDER_LINE_FIELDS = ["idx", "item_code", "item_listing", "qty", "rate", "amount"]
+
+
 class Tables:
     """Lazy handles on the marketplace tables of one source folder."""
 
@@ -47,18 +61,18 @@ class Tables:
 
     # Flattened child rows -------------------------------------------------
 
-    def order_lines(self) -> DataFrame:
-        """One row per sales order line, with the parent's header columns."""
+    def order_lines(self, fields: list[str] = ORDER_LINE_FIELDS) -> DataFrame:
+        """One row per sales order line (the named fields), with the parent's header columns."""
         return self.sales_order.select(
             F.col("name").alias("parent"),
             "customer",
             "docstatus",
             "transaction_date",
-            F.inline("items"),
+            child_fields("items", fields),
         )
 
-    def invoice_lines(self) -> DataFrame:
-        """One row per sales invoice line, with the parent's header columns."""
+    def invoice_lines(self, fields: list[str] = INVOICE_LINE_FIELDS) -> DataFrame:
+        """One row per sales invoice line (the named fields), with the parent's header columns."""
         return self.sales_invoice.select(
             F.col("name").alias("parent"),
             "customer",
@@ -67,13 +81,13 @@ class Tables:
             "posting_date",
             "grand_total",
             "referral_code",
-            F.inline("items"),
+            child_fields("items", fields),
         )
 
     def coverage(self) -> DataFrame:
         """Served-territory rows of every party (customer and supplier roles)."""
         return self.trade_party.select(
-            F.col("name").alias("party"), F.inline("coverage")
+            F.col("name").alias("party"), child_fields("coverage", ["idx", "party_type", "territory", "is_primary"])
         )
 
     def payment_references(self) -> DataFrame:
@@ -82,7 +96,7 @@ class Tables:
             "payment_type",
             "docstatus",
             "posting_date",
-            F.inline("references"),
+            child_fields("references", ["idx", "reference_doctype", "reference_name", "allocated_amount"]),
         )
 
 
