@@ -407,3 +407,34 @@ def generate_visits_df(routes: DataFrame, stops: DataFrame, visits: DataFrame, a
     return planned.join(existing, ["route", "customer", "visit_date"], "left_anti").withColumn(
         "name", F.sha2(F.concat_ws("|", "route", "customer", F.col("visit_date").cast("string")), 256).substr(1, 16)
     )
+
+
+def low_stock_reorders_df(items: DataFrame, levels: DataFrame, bins: DataFrame, existing: DataFrame | None = None,
+                          as_of=params.AS_OF, lead_days: int = 3) -> DataFrame:
+    """Draft purchase orders for enabled purchasable items below their reorder level, one per (item, warehouse, day).
+
+    ``levels`` has item, warehouse, level and reorder_qty; ``bins`` has item,
+    warehouse and actual_qty (absent stock is 0). The item needs a default
+    supplier. Quantity is the reorder quantity, else 1; the order is due
+    ``lead_days`` later. ``existing`` (item, warehouse, transaction_date) holds
+    drafts already raised; open orders are not netted against stock.
+    """
+    usable = items.where(~F.coalesce("disabled", F.lit(False)) & F.coalesce("is_purchase_item", F.lit(False)) & not_blank("default_supplier")).select(
+        F.col("name").alias("item"), F.col("default_supplier").alias("supplier")
+    )
+    stock = bins.groupBy("item", "warehouse").agg(F.sum("actual_qty").alias("stock"))
+    low = (
+        levels.where(F.col("level") > 0)
+        .join(usable, "item", "inner")
+        .join(stock, ["item", "warehouse"], "left")
+        .where(F.coalesce("stock", F.lit(0)) < F.col("level"))
+        .select(
+            "item", "warehouse", "supplier", F.lit(as_of).alias("transaction_date"),
+            F.date_add(F.lit(as_of), lead_days).alias("schedule_date"),
+            F.coalesce(F.when(F.col("reorder_qty") > 0, F.col("reorder_qty")), F.lit(1)).cast("decimal(18,3)").alias("qty"),
+            F.lit(0).alias("docstatus"),
+        )
+    )
+    if existing is not None:
+        low = low.join(existing.select("item", "warehouse", "transaction_date"), ["item", "warehouse", "transaction_date"], "left_anti")
+    return low
