@@ -8,6 +8,8 @@ overwrite) instead of appending to it.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +158,6 @@ REPORTS = {
 
 def _months_back(as_of, months: int):
     y, m = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
-    import calendar
-
     day = min(as_of.day, calendar.monthrange(y, m + 1)[1])
     return as_of.replace(year=y, month=m + 1, day=day)
 
@@ -194,3 +194,10 @@ def report_extracts(spark: SparkSession, source, as_of=params.AS_OF, out_dir: st
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+REPORT_EXTRACTS_SQL = """
+SELECT 'gmv_commission_summary' AS report, DATE '2025-12-31' AS as_of, count(*)::BIGINT AS row_count
+FROM (SELECT company FROM sales_invoice
+      WHERE docstatus = 1 AND posting_date >= DATE '2025-11-30' AND posting_date <= DATE '2025-12-31' GROUP BY company)
+"""

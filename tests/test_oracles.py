@@ -120,6 +120,7 @@ def test_documents_match_sql(spark, scale, name, query, sql):
     assert_same_rows(query(spark, source), duck(source), sql)
 
 
+from marketlens.plans import booking as plan_booking  # noqa: E402
 from marketlens.plans import order_to_cash, sweeps  # noqa: E402
 
 PLAN_CASES = [
@@ -128,6 +129,8 @@ PLAN_CASES = [
     ("order_to_cash", order_to_cash.order_to_cash, order_to_cash.ORDER_TO_CASH_SQL),
     ("daily_sweeps", sweeps.daily_sweeps, sweeps.DAILY_SWEEPS_SQL),
     ("buyer_health_snapshot", sweeps.buyer_health_snapshot, sweeps.BUYER_HEALTH_SNAPSHOT_SQL),
+    ("book_orders", plan_booking.book_orders, plan_booking.BOOK_ORDERS_SQL),
+    ("report_extracts", sweeps.report_extracts, sweeps.REPORT_EXTRACTS_SQL),
 ]
 
 

@@ -289,3 +289,16 @@ def test_workflow_replay_folds_and_flags(spark):
         "S1": ("Draft", 0, None),
         "E1": ("Pending", 1, "Pending -> Approve by Supplier"),
     }
+
+
+def test_filtered_scan_conditions(spark):
+    from marketlens.sources.scan import filtered_scan
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    all_rows = spark.read.parquet(os.path.join(src, "sales_order.parquet"))
+    got = filtered_scan(spark, src, "sales_order", {"docstatus": [0, 2], "grand_total": (">", 1000), "territory": None},
+                        ["name"], limit=None)
+    want = all_rows.where(F.col("docstatus").isin(0, 2) & (F.col("grand_total") > 1000) & F.col("territory").isNull()).select("name")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(grand_total" in plan and "IsNull(territory)" in plan
