@@ -85,6 +85,11 @@ def as_date(d) -> date | None:
     return None if d is None else _as_date(d)
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_label(c: ColumnOrName) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 

@@ -641,25 +641,6 @@ FOLD_SCHEMA = T.StructType(
 )
 
 
-def _credit_fold(batches):
-    current = None
-    remaining = None
-    for pdf in batches:
-        passed = []
-        for customer, amount, available, consumes in zip(pdf["customer"], pdf["amount"], pdf["available"], pdf["consumes"]):
-            if customer != current:
-                current = customer
-                remaining = available
-            amount = amount if amount is not None else Decimal(0)
-            ok = amount <= remaining
-            if ok and consumes:
-                remaining = remaining - amount
-            passed.append(bool(ok))
-        pdf = pdf.copy()
-        pdf["passed"] = passed
-        yield pdf
-
-
 def sequential_credit(orders: DataFrame, order_by: list[str]) -> DataFrame:
     """Adds ``passed`` to (key, customer, amount, available, consumes, <order_by>...) rows.
 
@@ -678,7 +659,26 @@ def sequential_credit(orders: DataFrame, order_by: list[str]) -> DataFrame:
         .select("key", "customer", F.col("amount").cast("decimal(18,2)").alias("amount"),
                 F.col("available").cast("decimal(20,2)").alias("available"), "consumes")
     )
-    folded = limited.mapInPandas(_credit_fold, FOLD_SCHEMA)
+    def credit_fold(batches):
+        # Defined here so it ships to executors by value, with no need to import this package there.
+        current = None
+        remaining = None
+        for pdf in batches:
+            passed = []
+            for customer, amount, available, consumes in zip(pdf["customer"], pdf["amount"], pdf["available"], pdf["consumes"]):
+                if customer != current:
+                    current = customer
+                    remaining = available
+                amount = amount if amount is not None else Decimal(0)
+                ok = amount <= remaining
+                if ok and consumes:
+                    remaining = remaining - amount
+                passed.append(bool(ok))
+            pdf = pdf.copy()
+            pdf["passed"] = passed
+            yield pdf
+
+    folded = limited.mapInPandas(credit_fold, FOLD_SCHEMA)
     return unlimited.unionByName(folded)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import params
-from marketlens.functions.exprs import not_blank
+from marketlens.functions.exprs import not_blank, ntz_literal
 from marketlens.sources.tables import Tables, tables
 
 OPEN_STATES = ("Open", "In Progress")
@@ -165,7 +165,7 @@ FROM trade_party p
 
 
 def ticket_sla_df(t: Tables, now=params.NOW, default_user="Administrator", hours=params.TICKET_SLA_HOURS) -> DataFrame:
-    raised_on = F.coalesce(F.col("raised_on"), F.lit(now).cast("timestamp_ntz"))
+    raised_on = F.coalesce(F.col("raised_on"), ntz_literal(now))
     return t.support_ticket.select(
         "name",
         F.when(not_blank("raised_by"), F.col("raised_by")).otherwise(F.lit(default_user)).alias("raised_by"),
@@ -194,7 +194,7 @@ def escalations_df(tickets: DataFrame, now=params.NOW, hours=params.TICKET_SLA_H
     return tickets.where(
         F.col("workflow_state").isin(*OPEN_STATES)
         & F.col("raised_on").isNotNull()
-        & (due < F.lit(now).cast("timestamp_ntz"))
+        & (due < ntz_literal(now))
     ).select("name", due.alias("sla_due_on"))
 
 
