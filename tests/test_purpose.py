@@ -106,3 +106,11 @@ def test_missing_referral_accounts(spark):
     assert out.count() == 2 * companies
     one = out.limit(1).select("account")
     assert finance.missing_referral_accounts(spark, src, existing=one).count() == 2 * companies - 1
+
+
+def test_journal_vouchers_balance(spark):
+    from marketlens.operators import documents
+
+    out = documents.journal_voucher_extract(spark, odd_source())
+    assert out.count() > 0
+    assert out.where(~F.col("balanced") | (F.col("leg_count") != 2)).count() == 0
