@@ -10,7 +10,7 @@ import tempfile
 from datetime import date, datetime
 from decimal import Decimal
 
-from conftest import TABLES
+from oracle_compare import TABLES
 
 
 def _schemas(spark):

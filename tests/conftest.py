@@ -1,126 +1,12 @@
-"""Shared fixtures: a local Spark session and DuckDB views over the same Parquet tables."""
+"""Shared fixtures for the library tests."""
 
 from __future__ import annotations
 
-import os
-import sys
-import tempfile
-from datetime import date, datetime
-from decimal import Decimal
-from pathlib import Path
-
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-TABLES = (
-    "territory",
-    "referral_code",
-    "trade_party",
-    "product",
-    "listing",
-    "order_request",
-    "sales_order",
-    "sales_invoice",
-    "payment",
-    "visit",
-    "support_ticket",
-    "territory_exception",
-)
-
-
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
+from oracle_compare import spark_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="marketlens-test-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("marketlens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.driver.memory", "8g")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001():
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001():
-    return data_dir("sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        data_dir("odd")
-    ) else data_dir("odd")
-
-
-def duck(source: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(source, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return ("num", v.normalize() if v != 0 else Decimal(0))
-    if isinstance(v, float):
-        return ("num", Decimal(repr(v)).quantize(Decimal("0.000001")))
-    if isinstance(v, bool):
-        return ("bool", v)
-    if isinstance(v, int):
-        return ("num", Decimal(v))
-    if isinstance(v, (list, tuple)):
-        return ("list", tuple(_norm(x) for x in v))
-    if hasattr(v, "tolist"):
-        return ("list", tuple(_norm(x) for x in v.tolist()))
-    if isinstance(v, datetime):
-        return ("ts", v.replace(tzinfo=None))
-    if isinstance(v, date):
-        return ("date", v)
-    return ("v", v)
-
-
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def _key(r):
-    return tuple((x is None, repr(x)) for x in r)
-
-
-def assert_same_rows(spark_df, con, sql, ordered: bool = False):
-    got = rows_of_spark(spark_df)
-    want = rows_of_duck(con, sql)
-    if not ordered:
-        got = sorted(got, key=_key)
-        want = sorted(want, key=_key)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+    yield spark_session()

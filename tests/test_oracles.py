@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
-from marketlens.operators import dashboards, finance, operations, reports
+from oracle_compare import assert_same_rows, duck
+from marketlens.operators import booking, dashboards, documents, finance, operations, reports, territory
+from marketlens.plans import booking as plan_booking
+from marketlens.plans import order_to_cash, sweeps
 
 CASES = [
     ("platform_commission", finance.platform_commission, finance.PLATFORM_COMMISSION_SQL),
@@ -67,8 +69,6 @@ def test_matches_sql(spark, scale, name, query, sql):
     assert_same_rows(query(spark, source), duck(source), sql)
 
 
-from marketlens.operators import booking, territory  # noqa: E402
-
 BOOKING_CASES = [
     ("ingest_order_requests", booking.ingest_order_requests, booking.INGEST_ORDER_REQUESTS_SQL),
     ("valid_listings", booking.valid_listings, booking.VALID_LISTINGS_SQL),
@@ -97,8 +97,6 @@ def test_booking_matches_sql(spark, scale, name, query, sql):
     assert_same_rows(query(spark, source), duck(source), sql)
 
 
-from marketlens.operators import documents  # noqa: E402
-
 DOCUMENT_CASES = [
     ("price_ceiling_violations", finance.price_ceiling_violations, finance.PRICE_CEILING_VIOLATIONS_SQL),
     ("flatten_document_lines", documents.flatten_document_lines, documents.FLATTEN_DOCUMENT_LINES_SQL),
@@ -119,10 +117,6 @@ def test_documents_match_sql(spark, scale, name, query, sql):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(query(spark, source), duck(source), sql)
 
-
-from marketlens.plans import booking as plan_booking  # noqa: E402
-from marketlens.plans import order_to_cash, sweeps  # noqa: E402
-
 PLAN_CASES = [
     ("auto_invoices", order_to_cash.auto_invoices, order_to_cash.AUTO_INVOICES_SQL),
     ("invoice_followup_tasks", order_to_cash.invoice_followup_tasks, order_to_cash.INVOICE_FOLLOWUP_TASKS_SQL),

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from builders import make_source
-from conftest import assert_same_rows, duck
+from oracle_compare import assert_same_rows, duck
 from marketlens.operators import catalog, finance, operations, parties
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from oracle_compare import rows_of_spark
 from marketlens.functions.exprs import half_even_ratio
 from marketlens.operators import report_views, reports
 
@@ -30,8 +30,7 @@ def test_total_row_matches_party_profitability_totals(spark):
     generic = report_views.with_total_row(rows, "customer", ["invoice_count", "revenue", "commission", "referral_payout", "net_profit"],
                                           {"margin_pct": half_even_ratio(net, "revenue", 2, times=100)})
     specific = reports.party_profitability_totals(spark, src())
-    key = lambda r: repr(r)
-    assert sorted(rows_of_spark(generic), key=key) == sorted(rows_of_spark(specific), key=key)
+    assert sorted(rows_of_spark(generic), key=repr) == sorted(rows_of_spark(specific), key=repr)
 
 
 def test_every_report_has_a_summary(spark):
