@@ -500,20 +500,27 @@ def price_lines(t: Tables, lines: DataFrame) -> DataFrame:
     towns = t.territory.where(~F.col("is_group")).select(F.col("name").alias("buyer_territory"), F.lit(True).alias("is_town"))
     bare_t = bare.join(buyers, "customer", "left").join(towns, "buyer_territory", "left")
     eligible = F.col("buyer_territory").isNull() | F.col("is_town").isNotNull()
-    keyed = bare_t.withColumn("rid", F.struct("request_id", "line_no"))
-    probes = keyed.where(eligible).select(
-        "rid", F.col("item_code").alias("item"), F.col("order_date").alias("day"),
+    # Offers are resolved once per distinct (item, territory key, day), not per line: the probe work is
+    # bounded by items x territories x days however many lines share them.
+    combos = bare_t.where(eligible).select(
+        F.col("item_code").alias("item"), F.col("order_date").alias("day"),
         F.explode(
             F.when(F.col("buyer_territory").isNull(), F.array(F.lit(""))).otherwise(F.array(F.col("buyer_territory"), F.lit("")))
         ).alias("tkey"),
+    ).distinct()
+    found = resolve_offers(combos.withColumn("rid", F.struct("item", "tkey", "day")), listing).drop("rid")
+    exact = found.where(F.col("tkey") != "").select(
+        F.col("item").alias("item_code"), F.col("tkey").alias("buyer_territory"), F.col("day").alias("order_date"),
+        F.col("offer").alias("exact_offer"),
     )
-    found = resolve_offers(probes.withColumn("rid", F.struct("rid", "tkey")), listing).select(
-        F.col("rid.rid").alias("rid"), F.col("rid.tkey").alias("tkey"), "offer"
+    blanket = found.where(F.col("tkey") == "").select(
+        F.col("item").alias("item_code"), F.col("day").alias("order_date"), F.col("offer").alias("blanket_offer")
     )
-    chosen = found.where(F.col("offer").isNotNull()).groupBy("rid").agg(
-        F.min_by("offer", F.when(F.col("tkey") == "", 1).otherwise(0)).alias("offer")
+    resolved = (
+        bare_t.join(exact, ["item_code", "buyer_territory", "order_date"], "left")
+        .join(blanket, ["item_code", "order_date"], "left")
+        .withColumn("offer", F.when(eligible, F.coalesce("exact_offer", "blanket_offer")))
     )
-    resolved = keyed.join(chosen, "rid", "left")
     bare_priced = resolved.select(
         *lines.columns,
         F.col("item_code").alias("m_item"),
@@ -562,10 +569,18 @@ def clean_lines(t: Tables) -> DataFrame:
     )
 
 
-def price_order_lines(spark: SparkSession, source) -> DataFrame:
-    """Price each clean booking line: a valid named listing, else the best listing for the buyer, else the standard rate."""
+def price_order_lines(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Price each clean booking line: a valid named listing, else the best listing for the buyer, else the standard rate.
+
+    The parsed clean lines feed several branches of the pricing plan, so they
+    are written once under ``out_dir`` (a fresh folder when omitted) and read
+    back, instead of parsing the request JSON once per branch.
+    """
+    from marketlens.sources.store import new_run_dir, stage
+
     t = tables(spark, source)
-    priced = price_lines(t, clean_lines(t))
+    lines = stage(spark, clean_lines(t), out_dir or new_run_dir(spark, "price_order_lines"))
+    priced = price_lines(t, lines)
     return priced.select(
         "request_id", "line_no", F.col("priced_item").alias("item_code"), "listing", "supplier",
         F.col("priced_qty").alias("qty"), "uom", "rate", "amount", "status",
