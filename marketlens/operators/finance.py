@@ -419,3 +419,16 @@ def missing_referral_accounts(spark: SparkSession, source, existing: DataFrame |
     if existing is not None:
         wanted = wanted.join(existing.toDF("account"), "account", "left_anti")
     return wanted.select("company", "account", "account_type", "parent_account")
+
+
+MISSING_REFERRAL_ACCOUNTS_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT company,
+         upper(array_to_string(list_transform(regexp_split_to_array(trim(company), '\s+'), lambda w: substr(w, 1, 1)), '')) AS abbr
+  FROM sales_invoice
+)
+SELECT company, 'Referral Commission Payable - ' || abbr AS account, 'Payable' AS account_type,
+       'Accounts Payable - ' || abbr AS parent_account FROM c
+UNION ALL
+SELECT company, 'Referral Commission Expense - ' || abbr, 'Expense Account', 'Indirect Expenses - ' || abbr FROM c
+"""

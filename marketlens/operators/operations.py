@@ -438,3 +438,12 @@ def low_stock_reorders_df(items: DataFrame, levels: DataFrame, bins: DataFrame,
     if existing is not None:
         low = low.join(existing.select("item", "warehouse", "transaction_date"), ["item", "warehouse", "transaction_date"], "left_anti")
     return low
+
+
+APPLY_VISIT_EVENTS_SQL = """
+SELECT name,
+       CASE WHEN check_out_time IS NOT NULL AND (check_in_time IS NULL OR check_out_time >= check_in_time) THEN 'Completed'
+            WHEN check_in_time IS NOT NULL THEN 'Checked In' ELSE status END AS status,
+       check_in_time, check_in_latitude, check_in_longitude, check_out_time, sales_order
+FROM visit
+"""

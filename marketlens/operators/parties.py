@@ -162,3 +162,47 @@ def user_context(spark: SparkSession, source) -> DataFrame:
         F.min_by(F.struct("full_name", "mobile_no"), F.struct("creation", "name")).alias("p")
     ).select("user", F.col("p.full_name").alias("full_name"), F.col("p.mobile_no").alias("mobile_no"))
     return people.join(roles, "user", "left").join(links, "user", "left")
+
+
+def _business_type_sql(c: str) -> str:
+    letters = f"lower(regexp_replace({c}, '[^A-Za-z]', '', 'g'))"
+    whens = " ".join(f"WHEN starts_with({letters}, '{k}') THEN '{k}'" for k in BUSINESS_TYPE_TO_CUSTOMER_GROUP)
+    return f"(CASE {whens} END)"
+
+
+def _customer_group_sql(c: str) -> str:
+    key = _business_type_sql(c)
+    whens = " ".join(f"WHEN {key} = '{k}' THEN '{v}'" for k, v in BUSINESS_TYPE_TO_CUSTOMER_GROUP.items())
+    return f"coalesce(CASE {whens} END, '{DEFAULT_CUSTOMER_GROUP}')"
+
+
+CLASSIFY_REGISTRATIONS_SQL = f"""
+WITH r AS (SELECT name, customer_group, trim(territory) AS city FROM trade_party),
+k AS (SELECT lower(name) AS ck, name AS kt FROM territory),
+root AS (SELECT min(name) AS root FROM territory WHERE parent_territory IS NULL OR trim(parent_territory) = '')
+SELECT r.name, {_business_type_sql('r.customer_group')} AS business_type, {_customer_group_sql('r.customer_group')} AS customer_group,
+       CASE WHEN r.city IS NULL OR r.city = '' THEN '{DEFAULT_TERRITORY}' WHEN k.kt IS NOT NULL THEN k.kt ELSE r.city END AS territory,
+       coalesce(r.city <> '' AND k.kt IS NULL, false) AS new_territory,
+       CASE WHEN r.city <> '' AND k.kt IS NULL THEN coalesce(root.root, '{DEFAULT_TERRITORY}') END AS new_territory_parent
+FROM r LEFT JOIN k ON k.ck = lower(r.city) CROSS JOIN root
+"""
+
+_USER_SQL = ("CASE WHEN regexp_full_match(lower(trim(email)), '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') THEN lower(trim(email)) "
+             "ELSE 'mobile:' || trim(mobile_no) END")
+
+PARTY_GRANTS_SQL = f"""
+WITH p AS (
+  SELECT name, {_USER_SQL} AS usr, {_customer_group_sql('customer_group')} AS grp,
+         CASE WHEN trim(territory) <> '' THEN trim(territory) END AS city
+  FROM trade_party
+)
+SELECT DISTINCT * FROM (
+  SELECT usr AS user, 'role' AS kind, 'Role' AS doctype, 'Customer' AS value FROM p
+  UNION ALL SELECT usr, 'role', 'Role', 'Supplier' FROM p
+  UNION ALL SELECT usr, 'role', 'Role', 'Distributor Admin' FROM p WHERE grp = 'Distributor'
+  UNION ALL SELECT usr, 'permission', 'Customer', 'CUST-' || name FROM p
+  UNION ALL SELECT usr, 'permission', 'Supplier', 'SUPP-' || name FROM p
+  UNION ALL SELECT usr, 'permission', 'Contact', 'CONT-' || name FROM p
+  UNION ALL SELECT usr, 'permission', 'Address', 'ADDR-' || name FROM p WHERE city IS NOT NULL
+)
+"""

@@ -114,3 +114,13 @@ def test_journal_vouchers_balance(spark):
     out = documents.journal_voucher_extract(spark, odd_source())
     assert out.count() > 0
     assert out.where(~F.col("balanced") | (F.col("leg_count") != 2)).count() == 0
+
+
+def test_registration_and_visit_jobs_match_sql(spark):
+    for scale in ("sf0.01", "odd"):
+        src = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+        con = duck(src)
+        assert_same_rows(finance.missing_referral_accounts(spark, src), con, finance.MISSING_REFERRAL_ACCOUNTS_SQL)
+        assert_same_rows(parties.classify_registrations(spark, src), con, parties.CLASSIFY_REGISTRATIONS_SQL)
+        assert_same_rows(parties.party_grants(spark, src), con, parties.PARTY_GRANTS_SQL)
+        assert_same_rows(operations.apply_visit_events(spark, src), con, operations.APPLY_VISIT_EVENTS_SQL)
