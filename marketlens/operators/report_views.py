@@ -28,77 +28,140 @@ def _pct(num: str, den: str, scale: int = 1) -> Column:
 REPORTS = {
     "gmv_commission_summary": (
         reports.gmv_commission_summary,
-        {"invoices": lambda: F.sum("invoice_count"), "gmv": lambda: F.sum("gmv"), "platform_commission": lambda: F.sum("platform_commission"), "referral_commission": lambda: F.sum("referral_commission")},
+        {
+            "invoices": lambda: F.sum("invoice_count"),
+            "gmv": lambda: F.sum("gmv"),
+            "platform_commission": lambda: F.sum("platform_commission"),
+            "referral_commission": lambda: F.sum("referral_commission"),
+        },
         ("gmv", "company", None),
     ),
     "top_customers": (
         reports.top_customers,
-        {"customers": lambda: _count(), "revenue": lambda: F.sum("revenue"), "orders": lambda: F.sum("order_count")},
+        {
+            "customers": lambda: _count(),
+            "revenue": lambda: F.sum("revenue"),
+            "orders": lambda: F.sum("order_count"),
+        },
         ("revenue", "customer", 10),
     ),
     "top_suppliers": (
         reports.top_suppliers,
-        {"suppliers": lambda: _count(), "revenue": lambda: F.sum("revenue"), "orders": lambda: F.sum("order_count")},
+        {
+            "suppliers": lambda: _count(),
+            "revenue": lambda: F.sum("revenue"),
+            "orders": lambda: F.sum("order_count"),
+        },
         ("revenue", "primary_supplier", 10),
     ),
     "territory_performance": (
         reports.territory_performance,
-        {"territories": lambda: _count(), "gmv": lambda: F.sum("gmv"), "net_profit": lambda: F.sum("net_profit"), "open_exceptions": lambda: F.sum("open_exceptions")},
+        {
+            "territories": lambda: _count(),
+            "gmv": lambda: F.sum("gmv"),
+            "net_profit": lambda: F.sum("net_profit"),
+            "open_exceptions": lambda: F.sum("open_exceptions"),
+        },
         ("gmv", "territory", 10),
     ),
     "item_wise_sales": (
         reports.item_wise_sales,
-        {"items": lambda: _count(), "qty": lambda: F.sum("qty"), "revenue": lambda: F.sum("revenue")},
+        {
+            "items": lambda: _count(),
+            "qty": lambda: F.sum("qty"),
+            "revenue": lambda: F.sum("revenue"),
+        },
         ("revenue", lambda: F.coalesce(F.col("item_name"), F.col("item_code")), 10),
     ),
     "best_order_bookers": (
         reports.best_order_bookers,
-        {"pairs": lambda: _count(), "orders": lambda: F.sum("order_count"), "revenue": lambda: F.sum("revenue")},
+        {
+            "pairs": lambda: _count(),
+            "orders": lambda: F.sum("order_count"),
+            "revenue": lambda: F.sum("revenue"),
+        },
         ("revenue", "booked_by", 10),
     ),
     "deal_profitability": (
         reports.deal_profitability,
-        {"deal_value": lambda: F.sum("grand_total"), "commission": lambda: F.sum("platform_commission"), "payout": lambda: F.sum("referral_commission"), "net_profit": lambda: F.sum("net_profit")},
+        {
+            "deal_value": lambda: F.sum("grand_total"),
+            "commission": lambda: F.sum("platform_commission"),
+            "payout": lambda: F.sum("referral_commission"),
+            "net_profit": lambda: F.sum("net_profit"),
+        },
         ("net_profit", "name", 15),
     ),
     "party_profitability": (
         reports.party_profitability,
-        {"customers": lambda: _count(), "revenue": lambda: F.sum("revenue"), "net_profit": lambda: F.sum("net_profit")},
+        {
+            "customers": lambda: _count(),
+            "revenue": lambda: F.sum("revenue"),
+            "net_profit": lambda: F.sum("net_profit"),
+        },
         ("net_profit", "customer", 10),
     ),
     "sku_profitability": (
         reports.sku_profitability,
-        {"items": lambda: _count(), "revenue": lambda: F.sum("revenue"), "net_profit": lambda: F.sum("net_profit")},
+        {
+            "items": lambda: _count(),
+            "revenue": lambda: F.sum("revenue"),
+            "net_profit": lambda: F.sum("net_profit"),
+        },
         ("net_profit", "item_code", 10),
     ),
     "supplier_profitability": (
         reports.supplier_profitability,
-        {"suppliers": lambda: _count(), "revenue": lambda: F.sum("revenue"), "net_profit": lambda: F.sum("net_profit")},
+        {
+            "suppliers": lambda: _count(),
+            "revenue": lambda: F.sum("revenue"),
+            "net_profit": lambda: F.sum("net_profit"),
+        },
         ("net_profit", "supplier", 10),
     ),
     "listing_price_comparison": (
         reports.listing_price_comparison,
-        {"listings": lambda: _count(), "items": lambda: F.countDistinct("item"), "suppliers": lambda: F.countDistinct("supplier")},
+        {
+            "listings": lambda: _count(),
+            "items": lambda: F.countDistinct("item"),
+            "suppliers": lambda: F.countDistinct("supplier"),
+        },
         None,
     ),
     "referral_leaderboard": (
         reports.referral_leaderboard,
-        {"codes": lambda: _count(), "uses": lambda: F.sum("times_used"), "commission": lambda: F.sum("total_commission_earned")},
+        {
+            "codes": lambda: _count(),
+            "uses": lambda: F.sum("times_used"),
+            "commission": lambda: F.sum("total_commission_earned"),
+        },
         ("total_commission_earned", lambda: F.coalesce(F.col("referrer"), F.col("code")), 10),
     ),
     "visit_compliance": (
         reports.visit_compliance,
-        {"planned": lambda: F.sum("planned"), "completed": lambda: F.sum("completed"), "missed": lambda: F.sum("missed"), "compliance": lambda: _pct("completed", "planned")},
+        {
+            "planned": lambda: F.sum("planned"),
+            "completed": lambda: F.sum("completed"),
+            "missed": lambda: F.sum("missed"),
+            "compliance": lambda: _pct("completed", "planned"),
+        },
         ("compliance", "sales_person", 10),
     ),
     "lifecycle_funnel": (
         reports.lifecycle_funnel,
-        {"registered": lambda: F.sum("registered"), "productive": lambda: F.sum("productive"), "conversion": lambda: half_even_ratio(F.sum("productive"), F.sum("registered") + F.sum("productive"), 1, times=100)},
+        {
+            "registered": lambda: F.sum("registered"),
+            "productive": lambda: F.sum("productive"),
+            "conversion": lambda: half_even_ratio(F.sum("productive"), F.sum("registered") + F.sum("productive"), 1, times=100),
+        },
         ("productive", "party_type", None),
     ),
     "sales_trend": (
         reports.sales_trend,
-        {"gmv": lambda: F.sum("gmv"), "invoices": lambda: F.sum("invoice_count")},
+        {
+            "gmv": lambda: F.sum("gmv"),
+            "invoices": lambda: F.sum("invoice_count"),
+        },
         ("gmv", "period", None),
     ),
 }
