@@ -756,12 +756,35 @@ FROM d JOIN f ON f.customer = d.customer AND f.rn = d.rn
 # --- documents, schedules, tasks ---------------------------------------------------------
 
 
+def sequence_within(df: DataFrame, group: str, order: list[str], time_col: str, bucket: str = "hour") -> DataFrame:
+    """Adds ``seq``, 1, 2, ... per ``group`` in ``order`` (whose first key is ``time_col``), without one task per group.
+
+    Rows are numbered inside (group, time bucket) partitions, and each bucket is
+    offset by the row counts of the group's earlier buckets, taken from a small
+    per-bucket count table. Buckets follow the ordering, so the result equals a
+    row_number over the whole group while no task holds more than one bucket.
+    """
+    b = F.date_trunc(bucket, F.col(time_col))
+    keyed = df.withColumn("_bucket", b)
+    counts = keyed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    inner = Window.partitionBy(group, "_bucket").orderBy(*order)
+    return (
+        keyed.withColumn("_rn", F.row_number().over(inner))
+        .join(offsets, [group, "_bucket"], "inner")
+        .withColumn("seq", (F.col("_offset") + F.col("_rn")).cast("long"))
+        .drop("_bucket", "_rn", "_offset")
+    )
+
+
 def document_numbers(spark: SparkSession, source) -> DataFrame:
     """Names '<territory>-SO-<counter>' for new orders (distinct requests), continuing each prefix's counter.
 
     The counter continues after the largest number already used under exactly
     that prefix, in requested_at then request_id order; it is zero-padded to at
-    least five digits and never truncated.
+    least five digits and never truncated. Numbering runs per (prefix, hour),
+    so a busy territory is spread over many tasks.
     """
     t = tables(spark, source)
     reqs = distinct_requests(t.order_request).select("request_id", "requested_at", "customer")
@@ -776,9 +799,8 @@ def document_numbers(spark: SparkSession, source) -> DataFrame:
     used = matched.where(tail.rlike("^[0-9]+$")).groupBy("prefix").agg(
         F.max(tail.cast("decimal(38,0)")).alias("used")
     )
-    w = Window.partitionBy("prefix").orderBy("requested_at", "request_id")
-    numbered = new.join(used, "prefix", "left").withColumn(
-        "counter", F.coalesce("used", F.lit(0)).cast("decimal(38,0)") + F.row_number().over(w)
+    numbered = sequence_within(new, "prefix", ["requested_at", "request_id"], "requested_at").join(used, "prefix", "left").withColumn(
+        "counter", F.coalesce("used", F.lit(0)).cast("decimal(38,0)") + F.col("seq")
     )
     return numbered.select(
         "request_id",

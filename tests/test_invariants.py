@@ -72,3 +72,19 @@ def test_compact_money_matches_decimal(spark):
     df = spark.createDataFrame([(v,) for v in values], "v decimal(18,2)")
     got = [r.label for r in df.select(compact_money("v").alias("label")).collect()]
     assert got == [label(v) for v in values]
+
+
+def test_bucketed_sequence_equals_row_number(spark):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import Window
+
+    from marketlens.operators.booking import sequence_within
+
+    rng = random.Random(3)
+    start = datetime(2025, 1, 1)
+    rows = [(rng.choice(["A", "B", "C"]), start + timedelta(minutes=rng.randint(0, 5000)), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, at timestamp_ntz, id long")
+    got = sequence_within(df, "grp", ["at", "id"], "at").select("id", "seq")
+    want = df.select("id", F.row_number().over(Window.partitionBy("grp").orderBy("at", "id")).cast("long").alias("seq"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
