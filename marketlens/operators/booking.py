@@ -662,13 +662,26 @@ def sequential_credit(orders: DataFrame, order_by: list[str]) -> DataFrame:
     ``available`` is the limit minus outstanding, NULL for no limit. Rows of one
     customer are folded in ``order_by`` order: an order passes when it fits the
     remaining credit, and a passed order that ``consumes`` reduces it. Buyers
-    without a limit pass without entering the fold.
+    without a limit, and rows decided by totals alone, skip the fold.
     """
     unlimited = orders.where(F.col("available").isNull()).select(
         "key", "customer", "amount", "available", "consumes", F.lit(True).alias("passed")
     )
+    # With no negative amounts, remaining credit only shrinks: a buyer whose drafts all fit together passes
+    # them all, and an order above the starting credit never passes. Neither needs the sequential scan.
+    capped = orders.where(F.col("available").isNotNull())
+    stats = capped.groupBy("customer").agg(F.sum("amount").alias("_total"), F.min("amount").alias("_min"))
+    capped = capped.join(stats, "customer")
+    monotone = F.col("_min") >= 0
+    decided = F.coalesce(
+        (monotone & (F.col("_total") <= F.col("available"))) | (monotone & (F.col("amount") > F.col("available"))),
+        F.lit(False),
+    )
+    shortcut = capped.where(decided).select(
+        "key", "customer", "amount", "available", "consumes", (F.col("amount") <= F.col("available")).alias("passed")
+    )
     limited = (
-        orders.where(F.col("available").isNotNull())
+        capped.where(~decided)
         .repartition("customer")
         .sortWithinPartitions("customer", *order_by)
         .select("key", "customer", F.col("amount").cast("decimal(18,2)").alias("amount"),
@@ -694,7 +707,7 @@ def sequential_credit(orders: DataFrame, order_by: list[str]) -> DataFrame:
             yield pdf
 
     folded = limited.mapInPandas(credit_fold, FOLD_SCHEMA)
-    return unlimited.unionByName(folded)
+    return unlimited.unionByName(shortcut.select(*[f.name for f in FOLD_SCHEMA.fields])).unionByName(folded)
 
 
 def customer_credit(t: Tables) -> DataFrame:

@@ -88,3 +88,32 @@ def test_bucketed_sequence_equals_row_number(spark):
     got = sequence_within(df, "grp", ["at", "id"], "at").select("id", "seq")
     want = df.select("id", F.row_number().over(Window.partitionBy("grp").orderBy("at", "id")).cast("long").alias("seq"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sequential_credit_matches_python_fold(spark):
+    from marketlens.operators.booking import sequential_credit
+
+    rng = random.Random(17)
+    rows = []
+    for c in range(40):
+        available = None if c % 7 == 0 else Decimal(rng.randint(0, 5000))
+        negatives = c % 5 == 0
+        for i in range(rng.randint(1, 60)):
+            amount = Decimal(rng.randint(-300 if negatives else 0, 900))
+            rows.append((f"K{c}-{i:03d}", f"C{c}", amount, available, rng.random() > 0.2, i))
+    df = spark.createDataFrame(rows, "key string, customer string, amount decimal(18,2), available decimal(20,2), consumes boolean, seq int")
+    got = {r.key: r.passed for r in sequential_credit(df, ["seq"]).collect()}
+
+    want = {}
+    remaining = {}
+    for key, customer, amount, available, consumes, _ in rows:
+        if available is None:
+            want[key] = True
+            continue
+        left = remaining.get(customer, available)
+        ok = amount <= left
+        if ok and consumes:
+            left -= amount
+        remaining[customer] = left
+        want[key] = ok
+    assert got == want
