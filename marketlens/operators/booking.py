@@ -431,14 +431,24 @@ def visible_listings(spark: SparkSession, source, as_of=params.AS_OF) -> DataFra
         F.col("name").alias("customer"), blank_as_null("territory").alias("buyer_territory"), F.col("party_name")
     )
     with_territory = pairs.join(buyers.select("customer", "buyer_territory"), "customer", "left")
+    # Visibility and rank depend only on (item, buyer territory), so listings are ranked once per such pair
+    # and buyers join the ranking, however many buyers share a territory.
+    classes = with_territory.select("item", "buyer_territory").distinct()
     valid = valid_listings_df(t.listing, as_of).withColumnRenamed("name", "listing")
-    visible = with_territory.join(valid, "item", "inner").where(
+    visible = classes.join(valid, "item", "inner").where(
         F.col("territory").isNull() | F.col("buyer_territory").isNull() | (F.col("territory") == F.col("buyer_territory"))
     )
+    w = Window.partitionBy("item", "buyer_territory").orderBy("rate", "listing")
+    ranked = visible.withColumn("rank", F.row_number().over(w).cast("int"))
     suppliers = buyers.select(F.col("customer").alias("supplier"), F.col("party_name").alias("supplier_name"))
-    w = Window.partitionBy("customer", "item").orderBy("rate", "listing")
-    return visible.join(suppliers, "supplier", "left").select(
-        "customer", "item", "listing", "supplier", "supplier_name", "rate", F.row_number().over(w).cast("int").alias("rank")
+    joined = with_territory.alias("p").join(
+        ranked.alias("r"),
+        (F.col("p.item") == F.col("r.item")) & F.col("p.buyer_territory").eqNullSafe(F.col("r.buyer_territory")),
+        "inner",
+    )
+    return joined.join(suppliers, F.col("r.supplier") == suppliers["supplier"], "left").select(
+        F.col("p.customer").alias("customer"), F.col("p.item").alias("item"), F.col("r.listing").alias("listing"),
+        F.col("r.supplier").alias("supplier"), "supplier_name", F.col("r.rate").alias("rate"), F.col("r.rank").alias("rank"),
     )
 
 
