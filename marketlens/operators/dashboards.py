@@ -70,11 +70,14 @@ def executive_cards(spark: SparkSession, source) -> DataFrame:
     """
     t = tables(spark, source)
     gmv = t.sales_invoice.where(F.col("docstatus") == 1).agg(F.sum("grand_total").alias("total_gmv"))
-    orders = t.sales_order.where(F.col("docstatus") == 1).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.countDistinct("customer").alias("active_customers"),
-        F.countDistinct(F.when(not_blank("primary_supplier"), F.col("primary_supplier"))).alias("active_suppliers"),
-    )
+    submitted = t.sales_order.where(F.col("docstatus") == 1)
+    # Distinct parties are counted from one grouped row per party, not with several distinct aggregates at once
+    # (which would replicate every order row once per distinct column).
+    buyers = submitted.select("customer").distinct().agg(F.count(F.lit(1)).alias("active_customers"))
+    sellers = submitted.where(not_blank("primary_supplier")).select("primary_supplier").distinct().agg(
+        F.count(F.lit(1)).alias("active_suppliers")
+    )
+    orders = submitted.agg(F.count(F.lit(1)).alias("total_orders")).crossJoin(buyers).crossJoin(sellers)
     tickets = t.support_ticket.agg(
         F.count_if(F.col("workflow_state").isin("Open", "In Progress")).alias("open_tickets")
     )
@@ -103,17 +106,20 @@ def card_monthly_change(spark: SparkSession, source, as_of=params.AS_OF) -> Data
         F.sum("grand_total").alias("total_gmv_cur"),
         F.sum(F.when(F.col("posting_date") <= prev, F.col("grand_total"))).alias("total_gmv_prev"),
     )
-    supplier = F.when(not_blank("primary_supplier"), F.col("primary_supplier"))
     is_prev = F.col("transaction_date") <= prev
-    orders = t.sales_order.where((F.col("docstatus") == 1) & (F.col("transaction_date") <= F.lit(as_of))).agg(
-        F.count(F.lit(1)).alias("total_orders_cur"),
-        F.count_if(is_prev).alias("total_orders_prev"),
-        F.countDistinct("customer").alias("active_customers_cur"),
-        F.countDistinct(F.when(is_prev, F.col("customer"))).alias("active_customers_prev"),
-        F.countDistinct(supplier).alias("active_suppliers_cur"),
-        F.countDistinct(F.when(is_prev, supplier)).alias("active_suppliers_prev"),
-    )
-    values = inv.crossJoin(orders)
+    submitted = t.sales_order.where((F.col("docstatus") == 1) & (F.col("transaction_date") <= F.lit(as_of)))
+    counts = submitted.agg(F.count(F.lit(1)).alias("total_orders_cur"), F.count_if(is_prev).alias("total_orders_prev"))
+
+    def active(parties: DataFrame, key: str, card: str) -> DataFrame:
+        # A party was active by a date when its first submitted order is on or before it.
+        first = parties.groupBy(key).agg(F.min("transaction_date").alias("first"))
+        return first.agg(
+            F.count(F.lit(1)).alias(f"{card}_cur"), F.count_if(F.col("first") <= prev).alias(f"{card}_prev")
+        )
+
+    buyers = active(submitted, "customer", "active_customers")
+    sellers = active(submitted.where(not_blank("primary_supplier")), "primary_supplier", "active_suppliers")
+    values = inv.crossJoin(counts).crossJoin(buyers).crossJoin(sellers)
     cards = ["total_gmv", "total_orders", "active_customers", "active_suppliers"]
     long = values.select(
         F.inline(
