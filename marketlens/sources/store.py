@@ -63,9 +63,17 @@ def append_if_absent(
 
     ``rows`` must already hold one row per key. Rerunning with the same input
     appends nothing, and so does a repeated delivery of already-written keys.
-    The new rows are materialised once, then appended, so the anti join against
-    the target is not re-evaluated after the target has grown.
+    Against an existing target the new rows are materialised once, then
+    appended, so the anti join is not re-evaluated after the target has grown;
+    a target that does not exist yet is written directly.
     """
+    if not path_exists(spark, target):
+        # A new target has no keys to exclude: write the rows straight into it.
+        writer = rows.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        return spark.read.parquet(target)
     existing = read_or_empty(spark, target, rows.schema)
     fresh = rows.join(existing.select(*keys), keys, "left_anti")
     staging = f"{target}__staging/{uuid.uuid4().hex}"
