@@ -117,3 +117,30 @@ def test_sequential_credit_matches_python_fold(spark):
         remaining[customer] = left
         want[key] = ok
     assert got == want
+
+
+def _scan_lines(df):
+    """Each Parquet scan of the plan as one text block with its full pushed filters and read schema."""
+    jvm = df.sparkSession.sparkContext._jvm
+    mode = jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    blocks = text.split("\n\n")
+    return [b for b in blocks if "Scan parquet" in b and "ReadSchema" in b]
+
+
+def test_line_reports_do_not_read_descriptions(spark):
+    for df in (reports.sku_profitability(spark, src()), reports.item_wise_sales(spark, src()),
+               reports.supplier_profitability(spark, src())):
+        scans = [s for s in _scan_lines(df) if "sales_invoice" in s]
+        assert scans and all("description" not in s for s in scans)
+    from marketlens.operators import documents
+
+    printed = [s for s in _scan_lines(documents.trade_document_extract(spark, src())) if "sales_invoice" in s]
+    assert printed and all("description" in s for s in printed)
+
+
+def test_date_ranges_reach_the_scan(spark):
+    df = reports.sku_profitability(spark, src(), from_date="2025-01-01", to_date="2025-03-31")
+    scans = [s for s in _scan_lines(df) if "sales_invoice" in s]
+    assert any("GreaterThanOrEqual(posting_date,2025-01-01)" in s and "LessThanOrEqual(posting_date,2025-03-31)" in s
+               for s in scans)
