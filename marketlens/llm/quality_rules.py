@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm.wordhash import Texts, hash_spans, mix, slices
 
@@ -25,7 +26,7 @@ MAX_SYMBOLS_PER_WORD = 0.10
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 IS_NEWLINE = np.arange(256) == 10
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-SCHEMA = ", ".join(f"{c} long" for c in MEASURES) + ", dup_line_chars long, " + ", ".join(f"repeat_chars_{n} long" for n in MAX_REPEATED)
+ALL_MEASURES = [*MEASURES, "dup_line_chars", *(f"repeat_chars_{n}" for n in MAX_REPEATED)]
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -89,7 +90,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
 
 
 def repetition_measures(docs: DataFrame) -> DataFrame:
-    """Add the measures of ``SCHEMA`` to every row; columns of the same names are replaced.
+    """Add ``ALL_MEASURES`` to every row; columns of the same names are replaced.
 
     Words stand between white space; a null text has none. ``n_dup_lines``
     counts the lines with a word that equal an earlier line of their text, and
@@ -97,7 +98,7 @@ def repetition_measures(docs: DataFrame) -> DataFrame:
     ``repeat_chars_N`` holds the characters of the words inside N-grams found
     twice or more, first occurrence included.
     """
-    names = [f.split()[0] for f in SCHEMA.split(", ")]
+    names = ALL_MEASURES
     docs = docs.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +107,7 @@ def repetition_measures(docs: DataFrame) -> DataFrame:
                 found = measure(part.column("text"))
                 yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(found[n]) for n in names)], [*part.schema.names, *names])
 
-    schema = docs.schema
-    for n in names:
-        schema = schema.add(n, "long")
+    schema = StructType([*docs.schema, *(StructField(n, LongType()) for n in names)])
     return docs.mapInArrow(run, schema)
 
 

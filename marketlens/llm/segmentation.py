@@ -4,8 +4,8 @@ A forward Viterbi pass over the lattice of pieces gives the best score up to
 every character. A backward A-star search takes these as its heuristic; since
 they are exact, complete segmentations come out in order of score and no path
 is followed in vain. No piece reaches over the end of a word into the blanks
-before the next one, so the lattice falls apart into words: each distinct word
-is searched once, and the best segmentations of the whole text combine those of
+before the next one, nor over a newline that only bytes can give, so the
+lattice falls apart into words: each distinct word is searched once, and the best segmentations of the whole text combine those of
 its words.
 
 Scores are those of the model file. A byte-pair model scores a piece by its
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm.wordhash import Texts, hash_spans, slices
@@ -51,6 +52,7 @@ class Pieces:
         self.scores = {model.id_to_piece(i).replace("▁", " "): (i, model.get_score(i)) for i in plain}
         if any(re.search("[^ ] ", p) for p in self.scores):
             raise ValueError(f"{path} has pieces that reach over the end of a word")
+        self.newlines = any("\n" in p for p in self.scores)
         self.unknown = min(s for _, s in self.scores.values()) - UNKNOWN_PENALTY
         self.bytes = [b""] * size
         for piece, (i, _) in self.scores.items():
@@ -195,6 +197,10 @@ class Segmenter:
         blank = texts.data == 0x20
         begins = blank.copy()
         begins[1:] &= ~blank[:-1]
+        if not self.pieces.newlines:
+            newline = texts.data == 0x0A
+            begins |= newline
+            begins[1:] |= newline[:-1]
         begins[texts.bounds[texts.bounds < len(begins)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(begins)) if len(starts) else starts
@@ -273,10 +279,8 @@ def segmented(docs: DataFrame, model: str | None = None, best: int = BEST) -> Da
                 found = [lists, pa.array(scores, mask=missing), pa.array([None if m else o for m, o in zip(missing, others)], ALTERNATIVES), same]
                 yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, *names])
 
-    schema = docs.schema
-    for field in from_arrow_schema(pa.schema(zip(names, [pa.list_(pa.int32()), pa.float64(), ALTERNATIVES, pa.bool_()]))):
-        schema = schema.add(field)
-    return docs.mapInArrow(run, schema)
+    added = from_arrow_schema(pa.schema(list(zip(names, [pa.list_(pa.int32()), pa.float64(), ALTERNATIVES, pa.bool_()]))))
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "ids") -> DataFrame:
