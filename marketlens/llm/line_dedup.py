@@ -52,24 +52,27 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     lines = docs.where(F.length("text") > 0).select(*row_key(), F.split("text", "\n", -1).alias("lines"))
     hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
     rolled = hashed.withColumn("rolling", F.zip_with("hashes", shifted(F.col("hashes"), 1), lambda a, b: F.xxhash64(b, a))).drop("hashes")
-    cuts = rolled.select(*KEY, F.explode(F.concat(*(marked_chunks(F.col("lines"), F.col("rolling"), low) for low in (True, False)))).alias("cut"))
+    cut = F.posexplode(F.array(*(marked_chunks(F.col("lines"), F.col("rolling"), low) for low in (True, False)))).alias("second", "cuts")
+    cuts = rolled.select(*KEY, cut).select(*KEY, "second", F.explode("cuts").alias("cut"))
     chunks = cuts.select(
         *KEY,
+        "second",
         F.substring_index("cut", ":", 1).cast("int").alias("line"),
         F.expr("substring(cut, locate(':', cut) + 1)").alias("chunk"),
     ).withColumn("lines", F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"))) + 1)
-    return chunks.where((F.length("chunk") >= LONG_LINE_CHARS) | (F.col("lines") > 1) & (F.length(F.trim(F.replace("chunk", F.lit(SAME_CHUNK)))) > 0))
+    # A long line is the same chunk in either cut, so the first one alone gives it.
+    several = (F.col("lines") > 1) & (F.length(F.trim(F.replace("chunk", F.lit(SAME_CHUNK)))) > 0)
+    return chunks.where(several | (F.col("second") == 0) & (F.length("chunk") >= LONG_LINE_CHARS)).drop("second")
 
 
 def removed_lines(docs: DataFrame, folder: str) -> DataFrame:
     """Keys of documents and ``gone``, the sorted numbers of the lines that repeat an earlier document's or place's chunk."""
-    chunks = line_chunks(docs).withColumn("hash", F.xxhash64("chunk"))
-    frequent = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeated = stage(docs.sparkSession, chunks.join(frequent, "hash", "left_semi"), folder)
-    place = F.struct(*KEY, "line")
-    # The chunk itself is a grouping and joining key: equal hashes of different bytes stay apart.
-    first = stage(docs.sparkSession, repeated.groupBy("hash", "chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), folder)
-    again = repeated.join(first, ["hash", "chunk"]).where(place > F.col("first"))
+    # 128 bits name a chunk. Its bytes are compared all the same: where the least and the greatest are equal, all are.
+    names, place = ["hash", "check"], F.struct(*KEY, "line")
+    chunks = line_chunks(docs).withColumns({"hash": F.xxhash64("chunk"), "check": F.xxhash64(F.lit(1), "chunk")})
+    groups = chunks.groupBy(*names).agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+    first = stage(docs.sparkSession, groups.where("n > 1 AND least = greatest").select(*names, "first"), folder)
+    again = chunks.drop("chunk").join(first, names).where(place > F.col("first"))
     numbers = again.select(*KEY, F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("number"))
     return numbers.distinct().groupBy(*KEY).agg(F.sort_array(F.collect_list("number")).alias("gone"))
 
@@ -82,7 +85,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame
     removed. Null and empty texts stay as they are; a text whose lines are all
     repeats becomes empty. Rows that repeat an id are treated as one document:
     they lose the lines that any of them repeats from elsewhere. Rows without an
-    id count as the last. Candidates are written under ``folder``, or else under
+    id count as the last. Repeated chunks' hashes are written under ``folder``, or else under
     the session's shared checkpoint folder.
     """
     folder = folder or new_run_dir(docs.sparkSession, "line_dedup")
