@@ -5,7 +5,8 @@ at its local minima, and in a second cut at its local maxima. A shared passage
 is thus cut alike wherever it stands in a document, and what one cut misses at
 the passage's ends the other often finds. A long line is a chunk of its own.
 Chunks that occur more than once in the whole collection are compared byte for
-byte; every occurrence but the first is removed. Everything is built from
+byte; every occurrence but the first is removed. A boundary depends on the lines around
+it, so the first and last few short lines of a passage may stay. Everything is built from
 DataFrame functions, and each step is linear in the length of a text.
 """
 

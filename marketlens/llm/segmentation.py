@@ -20,6 +20,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -288,7 +289,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "ids") -> Data
     pieces = rows.sparkSession.sparkContext.broadcast(load_pieces(model))
 
     @F.pandas_udf("string")
-    def decode(batches: Iterator) -> Iterator:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for column in batches:
             yield column.map(lambda i: None if i is None else pieces.value.decode(i).decode(errors="replace"))
 
