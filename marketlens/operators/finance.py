@@ -264,6 +264,15 @@ def referral_journal_legs(settled: DataFrame) -> DataFrame:
     return settled.select(F.col("invoice").alias("voucher"), "payment", "posting_date", F.inline(legs))
 
 
+def settlement_dependents(ledger: str) -> list[tuple]:
+    """What is written with settlements: their journal legs and the invoices' settled flags."""
+    flags = lambda settled: settled.select("invoice", F.lit(True).alias("referral_payable_posted"))
+    return [
+        (referral_journal_legs, f"{ledger}/journal", ["voucher", "leg"]),
+        (flags, f"{ledger}/invoice_flags", ["invoice"]),
+    ]
+
+
 def referral_settlement(spark: SparkSession, source, ledger: str | None = None) -> DataFrame:
     """Each eligible invoice's whole referral commission, settled on its first receipt.
 
@@ -273,16 +282,12 @@ def referral_settlement(spark: SparkSession, source, ledger: str | None = None)
     across runs. The ledger is a fresh folder when omitted; the call returns the
     settlements newly written.
     """
-    from marketlens.sources.store import append_if_absent, new_run_dir
+    from marketlens.sources.store import append_with_dependents, new_run_dir
 
     t = tables(spark, source)
     ledger = ledger or new_run_dir(spark, "referral_settlement")
     settled = referral_settlement_rows(t)
-    fresh = append_if_absent(spark, settled, f"{ledger}/settlements", ["invoice"])
-    append_if_absent(spark, referral_journal_legs(fresh), f"{ledger}/journal", ["voucher", "leg"])
-    flags = fresh.select("invoice", F.lit(True).alias("referral_payable_posted"))
-    append_if_absent(spark, flags, f"{ledger}/invoice_flags", ["invoice"])
-    return fresh
+    return append_with_dependents(spark, settled, f"{ledger}/settlements", ["invoice"], settlement_dependents(ledger))
 
 
 FIRST_RECEIPT_CTE_SQL = """

@@ -86,16 +86,16 @@ def trust_scores_df(t: Tables, invoice_weight=2, on_time_weight=200, ticket_pena
 
 def trust_scores(spark: SparkSession, source, snapshot: str | None = None) -> DataFrame:
     """Monthly trust scores for productive buyers, written onto a new party snapshot (``snapshot`` or a fresh folder)."""
-    from marketlens.sources.store import new_run_dir, write_snapshot
+    from marketlens.sources.store import new_run_dir, stage, write_snapshot
 
     t = tables(spark, source)
-    scores = trust_scores_df(t)
+    snapshot = snapshot or new_run_dir(spark, "trust_scores")
+    scores = stage(spark, trust_scores_df(t), f"{snapshot}__scores")
     parties = t.trade_party.join(
         scores.select(F.col("customer").alias("name"), "trust_score"), "name", "left"
     )
-    written = write_snapshot(parties, snapshot or new_run_dir(spark, "trust_scores"))
-    scored = written.where(F.col("trust_score").isNotNull()).select(F.col("name").alias("customer"))
-    return scores.join(scored, "customer", "left_semi")
+    write_snapshot(parties, snapshot)
+    return scores
 
 
 TRUST_SCORES_CTE_SQL = f"""

@@ -16,7 +16,7 @@ from marketlens import params
 from marketlens.functions.exprs import MONEY, blank_as_null
 from marketlens.operators.finance import commission_legs, journal_accounts, with_commissions
 from marketlens.operators.territory import TERRITORY_COORDINATOR_CTE_SQL, territory_coordinator_df
-from marketlens.sources.store import append_if_absent, new_run_dir
+from marketlens.sources.store import append_if_absent, append_with_dependents, new_run_dir
 from marketlens.sources.tables import Tables, tables
 
 INVOICE_KEY = ["sales_order"]
@@ -117,10 +117,12 @@ def commissioned_new_invoices(t: Tables, orders: DataFrame, invoices: DataFrame,
 
 def post_order_to_cash(spark: SparkSession, t: Tables, new: DataFrame, out_dir: str) -> DataFrame:
     """Appends invoices and their commission legs; returns the invoices newly written."""
-    written = append_if_absent(spark, new, f"{out_dir}/invoices", INVOICE_KEY)
-    legs = commission_legs(written.withColumnRenamed("invoice", "name"), journal_accounts(spark, t.sales_invoice))
-    append_if_absent(spark, legs, f"{out_dir}/journal", ["voucher", "leg"])
-    return written
+
+    def legs(fresh: DataFrame) -> DataFrame:
+        # A company's first invoices have accounts too.
+        return commission_legs(fresh.withColumnRenamed("invoice", "name"), journal_accounts(spark, fresh))
+
+    return append_with_dependents(spark, new, f"{out_dir}/invoices", INVOICE_KEY, [(legs, f"{out_dir}/journal", ["voucher", "leg"])])
 
 
 def order_to_cash(spark: SparkSession, source, out_dir: str | None = None, rate=params.PLATFORM_RATE) -> DataFrame:

@@ -13,9 +13,9 @@ duplicating rows. A snapshot never overwrites the path it reads from.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +42,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether Spark would find ``path``: a path without a scheme belongs to the default file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -86,6 +85,32 @@ def append_if_absent(
     return staged
 
 
+def append_with_dependents(
+    spark: SparkSession,
+    rows: DataFrame,
+    target: str,
+    keys: list[str],
+    dependents: list[tuple[Callable[[DataFrame], DataFrame], str, list[str]]],
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Append rows whose key is new, after all the rows that follow from them; returns the new rows.
+
+    Each dependent is a function of the new rows, a target and its keys. The
+    rows themselves are written last, so a run that stops between two writes
+    finds them still missing when it is repeated, and completes the others.
+    """
+    if path_exists(spark, target):
+        rows = rows.join(spark.read.parquet(target).select(*keys), keys, "left_anti")
+    fresh = stage(spark, rows, f"{target}__staging")
+    for derive, path, own_keys in dependents:
+        append_if_absent(spark, derive(fresh), path, own_keys)
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return fresh
+
+
 def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Materialise ``df`` once in a fresh sub-folder of ``folder`` and return it read back.
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import finance
@@ -53,3 +54,52 @@ def test_report_extracts_rewrite_their_partition(spark):
     assert other == {"gmv_commission_summary"}
     kept = spark.read.parquet(os.path.join(out, "gmv_commission_summary")).select("as_of").distinct().count()
     assert kept == 2
+
+
+def test_jobs_stopped_between_two_writes_complete_when_repeated(spark, monkeypatch):
+    from marketlens.plans import booking
+    from marketlens.sources import store
+
+    jobs = [
+        (order_to_cash.order_to_cash, "out_dir", ["invoices", "journal"]),
+        (finance.referral_settlement, "ledger", ["settlements", "journal", "invoice_flags"]),
+        (booking.book_orders, "out_dir", ["decisions", "order_lines", "tasks"]),
+    ]
+    write = store.append_if_absent
+    for job, argument, targets in jobs:
+        whole, broken = tempfile.mkdtemp(prefix="whole-"), tempfile.mkdtemp(prefix="broken-")
+        job(spark, src(), **{argument: whole})
+        for stop in range(1, len(targets)):
+            left = [stop]
+
+            def stopping(*args, **kwargs):
+                written = write(*args, **kwargs)
+                left[0] -= 1
+                if not left[0]:
+                    raise InterruptedError("stopped after a write")
+                return written
+
+            monkeypatch.setattr(store, "append_if_absent", stopping)
+            with pytest.raises(InterruptedError):
+                job(spark, src(), **{argument: f"{broken}/{stop}"})
+            monkeypatch.setattr(store, "append_if_absent", write)
+            job(spark, src(), **{argument: f"{broken}/{stop}"})
+            for target in targets:
+                assert spark.read.parquet(f"{broken}/{stop}/{target}").count() == spark.read.parquet(f"{whole}/{target}").count()
+
+
+def test_appending_to_a_file_uri_again_adds_nothing(spark):
+    from marketlens.sources.store import append_if_absent
+
+    target = "file:" + tempfile.mkdtemp(prefix="uri-") + "/rows"
+    rows = spark.range(5)
+    append_if_absent(spark, rows, target, ["id"])
+    append_if_absent(spark, rows, target, ["id"])
+    assert spark.read.parquet(target).count() == 5
+
+
+def test_latest_version_of_a_document_wins(spark):
+    from marketlens.streaming.jobs import latest_versions
+
+    batch = spark.createDataFrame([("SO-1", 0, 1), ("SO-1", 1, 2), ("SO-2", 0, 1)], "name string, docstatus int, modified int")
+    assert {tuple(r) for r in latest_versions(batch).select("name", "docstatus").toLocalIterator()} == {("SO-1", 1), ("SO-2", 0)}
