@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketlens.llm.wordhash import Texts, hash_spans, slices
+from marketlens.sources.store import new_run_dir, stage
 
 DECAY = 0.6
 MAX_STRING = 16
@@ -95,7 +96,7 @@ class Machine:
         for n, word in enumerate(words):
             groups.setdefault(len(word), []).append(n)
         for size, own in groups.items():
-            at_once = max(1, min(4096, 80_000 // out.shape[1]))
+            at_once = max(1, min(4096, 8_000 // out.shape[1]))
             for part in (own[a : a + at_once] for a in range(0, len(own), at_once)) if size else ():
                 codes, weights = subsequences([words[n] for n in part])
                 at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
@@ -223,5 +224,7 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source}/labels.parquet").select("doc_id", "toxic").where(~held_out("doc_id", 3, 1))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    scores = toxicity_scores(docs, train(docs.join(sample, "doc_id")))
+    # At most MAX_LABELLED rows of two numbers are broadcast; the few labelled texts are written once for all rounds.
+    labelled = stage(spark, docs.join(F.broadcast(sample), "doc_id"), new_run_dir(spark, "toxicity"))
+    scores = toxicity_scores(docs, train(labelled))
     return scores.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
