@@ -52,12 +52,15 @@ def merge_taxonomy_df(taxonomy: DataFrame, groups: DataFrame, attributes: DataFr
     """What a catalog taxonomy adds: missing item groups, attributes (with coded values) and group-attribute pairs.
 
     ``taxonomy`` has parent_group, item_group, attribute and values (array of
-    strings). An attribute that already exists is skipped whole, values
-    included. Returns (kind, name, parent, detail) rows.
+    strings). Parent groups are added too where they are missing; one that is
+    nowhere a child has no parent itself. An attribute that already exists is
+    skipped whole, values included. Returns (kind, name, parent, detail) rows.
     """
-    new_groups = taxonomy.select(F.col("item_group").alias("name"), F.col("parent_group").alias("parent")).distinct().join(
-        groups.select("name"), "name", "left_anti"
-    ).select(F.lit("item_group").alias("kind"), "name", "parent", F.lit(None).cast("string").alias("detail"))
+    children = taxonomy.select(F.col("item_group").alias("name"), F.col("parent_group").alias("parent"))
+    parents = taxonomy.select(F.col("parent_group").alias("name"), F.lit(None).cast("string").alias("parent"))
+    named = children.unionByName(parents).where(F.col("name").isNotNull())
+    wanted = named.groupBy("name").agg(F.min(F.when(F.col("parent") != F.col("name"), F.col("parent"))).alias("parent"))
+    new_groups = wanted.join(groups.select("name"), "name", "left_anti").select(F.lit("item_group").alias("kind"), "name", "parent", F.lit(None).cast("string").alias("detail"))
     attr_values = taxonomy.select(F.col("attribute").alias("name"), F.posexplode("values").alias("pos", "value")).groupBy("name").agg(
         F.sort_array(F.collect_set(F.struct("pos", "value"))).alias("vals")
     )

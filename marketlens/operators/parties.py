@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import blank_as_null, not_blank
 from marketlens.operators.documents import EMAIL_PATTERN
-from marketlens.sources.tables import tables
+from marketlens.sources.tables import Tables, tables
 
 # Declared business type (lower-cased) -> customer group; anything else is a Retailer.
 BUSINESS_TYPE_TO_CUSTOMER_GROUP = {
@@ -29,11 +29,11 @@ DEFAULT_TERRITORY = "All Territories"
 
 
 def business_type(c) -> F.Column:
-    """The declared type's key: letters only, lower-cased, matched by prefix against the known types."""
-    letters = F.lower(F.regexp_replace(c, "[^A-Za-z]", ""))
+    """The declared type's key. Without regard to case, the value is the type itself or the name of its customer group."""
+    value = F.lower(F.trim(c))
     out = None
-    for key in BUSINESS_TYPE_TO_CUSTOMER_GROUP:
-        cond = letters.startswith(key)
+    for key, group in BUSINESS_TYPE_TO_CUSTOMER_GROUP.items():
+        cond = value.isin(key, group.lower())
         out = F.when(cond, F.lit(key)) if out is None else out.when(cond, F.lit(key))
     return out
 
@@ -46,41 +46,45 @@ def customer_group_for(c) -> F.Column:
     return F.coalesce(group, F.lit(DEFAULT_CUSTOMER_GROUP))
 
 
+def located_registrations(t: Tables) -> DataFrame:
+    """Party rows with ``city`` (NULL if blank), the ``resolved_territory`` and whether that is a ``new_territory``.
+
+    Cities match territory names without case. An unknown city becomes one new
+    territory, however many ways it is spelled; a blank one takes the default.
+    """
+    parties = t.trade_party.withColumn("city", blank_as_null(F.trim("territory"))).withColumn("city_key", F.lower("city"))
+    known = t.territory.groupBy(F.lower("name").alias("city_key")).agg(F.min("name").alias("known_territory"))
+    leaves = parties.where(F.col("city_key").isNotNull()).groupBy("city_key").agg(F.min("city").alias("leaf"))
+    names = leaves.join(known, "city_key", "left")
+    return parties.join(names, "city_key", "left").withColumns({
+        "resolved_territory": F.coalesce("known_territory", "leaf", F.lit(DEFAULT_TERRITORY)),
+        "new_territory": F.col("city").isNotNull() & F.col("known_territory").isNull(),
+    })
+
+
 def classify_registrations(spark: SparkSession, source) -> DataFrame:
     """Customer group from the business type, territory from the city (a new town leaf for an unknown city).
 
-    Cities match territory names without case; a blank city takes the default
-    territory. Unknown cities become new leaves under the tree's root.
+    New leaves hang under the territory tree's root.
     """
     t = tables(spark, source)
-    known = t.territory.select(F.lower(F.col("name")).alias("city_key"), F.col("name").alias("known_territory"))
     root = t.territory.where(F.col("parent_territory").isNull() | ~not_blank("parent_territory")).agg(
         F.min("name").alias("root")
     )
-    regs = t.trade_party.select(
-        "name", "customer_group", F.trim(F.col("territory")).alias("city")
-    ).withColumn("city_key", F.lower("city"))
-    joined = regs.join(known, "city_key", "left").crossJoin(F.broadcast(root))
-    territory = (
-        F.when(~not_blank("city"), F.lit(DEFAULT_TERRITORY))
-        .when(F.col("known_territory").isNotNull(), F.col("known_territory"))
-        .otherwise(F.col("city"))
-    )
-    return joined.select(
+    return located_registrations(t).crossJoin(F.broadcast(root)).select(
         "name",
         business_type(F.col("customer_group")).alias("business_type"),
         customer_group_for(F.col("customer_group")).alias("customer_group"),
-        territory.alias("territory"),
-        (not_blank("city") & F.col("known_territory").isNull()).alias("new_territory"),
-        F.when(not_blank("city") & F.col("known_territory").isNull(), F.coalesce("root", F.lit(DEFAULT_TERRITORY))).alias(
-            "new_territory_parent"
-        ),
+        F.col("resolved_territory").alias("territory"),
+        "new_territory",
+        F.when(F.col("new_territory"), F.coalesce("root", F.lit(DEFAULT_TERRITORY))).alias("new_territory_parent"),
     )
 
 
 def _user_id(email, mobile) -> F.Column:
+    """A valid email, else the mobile number; NULL without either, since such a party cannot sign in."""
     clean = F.lower(F.trim(email))
-    return F.when(clean.rlike(EMAIL_PATTERN), clean).otherwise(F.concat(F.lit("mobile:"), F.trim(mobile)))
+    return F.when(clean.rlike(EMAIL_PATTERN), clean).otherwise(F.concat(F.lit("mobile:"), blank_as_null(F.trim(mobile))))
 
 
 def onboard_parties(spark: SparkSession, source) -> DataFrame:
@@ -88,17 +92,17 @@ def onboard_parties(spark: SparkSession, source) -> DataFrame:
 
     One row per document: customer, supplier, the link between them, the
     contact, the address when a city is given, and one primary coverage row per
-    role. ``document`` keys are deterministic, so a rerun produces the same keys.
+    role, in the territory that the city resolves to. ``document`` keys are deterministic, so a rerun produces the same keys.
     """
     t = tables(spark, source)
-    p = t.trade_party.select(
+    p = located_registrations(t).select(
         "name", F.trim("party_name").alias("party_name"), F.trim("mobile_no").alias("mobile_no"),
-        F.lower(F.trim("email")).alias("email"), blank_as_null(F.trim("territory")).alias("city"), "is_brand_owner",
+        F.lower(F.trim("email")).alias("email"), "city", "resolved_territory", "is_brand_owner",
         customer_group_for(F.col("customer_group")).alias("customer_group"),
     )
     docs = F.array(
         F.struct(F.lit("Customer").alias("doctype"), F.concat(F.lit("CUST-"), F.col("name")).alias("document"),
-                 F.to_json(F.struct("party_name", "customer_group", F.col("city").alias("territory"),
+                 F.to_json(F.struct("party_name", "customer_group", F.col("resolved_territory").alias("territory"),
                                     F.lit("Registered").alias("lifecycle_status"))).alias("detail")),
         F.struct(F.lit("Supplier").alias("doctype"), F.concat(F.lit("SUPP-"), F.col("name")).alias("document"),
                  F.to_json(F.struct("party_name", F.col("is_brand_owner").alias("manufacturer"),
@@ -112,10 +116,10 @@ def onboard_parties(spark: SparkSession, source) -> DataFrame:
                  F.when(F.col("city").isNotNull(), F.concat(F.lit("ADDR-"), F.col("name"))).alias("document"),
                  F.to_json(F.struct("city")).alias("detail")),
         F.struct(F.lit("Territory Coverage").alias("doctype"), F.concat(F.lit("COV-C-"), F.col("name")).alias("document"),
-                 F.to_json(F.struct(F.lit("Customer").alias("party_type"), F.col("city").alias("territory"),
+                 F.to_json(F.struct(F.lit("Customer").alias("party_type"), F.col("resolved_territory").alias("territory"),
                                     F.lit(True).alias("is_primary"))).alias("detail")),
         F.struct(F.lit("Territory Coverage").alias("doctype"), F.concat(F.lit("COV-S-"), F.col("name")).alias("document"),
-                 F.to_json(F.struct(F.lit("Supplier").alias("party_type"), F.col("city").alias("territory"),
+                 F.to_json(F.struct(F.lit("Supplier").alias("party_type"), F.col("resolved_territory").alias("territory"),
                                     F.lit(True).alias("is_primary"))).alias("detail")),
     )
     return p.select(F.col("name").alias("registration"), F.inline(docs)).where(F.col("document").isNotNull())
@@ -125,13 +129,14 @@ def party_grants(spark: SparkSession, source) -> DataFrame:
     """Portal roles and per-document permissions for each registered user.
 
     Roles Customer and Supplier, plus Distributor Admin for distributors; one
-    permission per own customer, supplier, contact and address.
+    permission per own customer, supplier, contact and address. Parties with
+    neither a valid email nor a mobile number have no user and get no grants.
     """
     t = tables(spark, source)
     p = t.trade_party.select(
         "name", _user_id(F.col("email"), F.col("mobile_no")).alias("user"),
         customer_group_for(F.col("customer_group")).alias("customer_group"), blank_as_null(F.trim("territory")).alias("city"),
-    )
+    ).where(F.col("user").isNotNull())
     roles = F.array(F.lit("Customer"), F.lit("Supplier"))
     roles = F.when(F.col("customer_group") == "Distributor", F.array_append(roles, F.lit("Distributor Admin"))).otherwise(roles)
     role_rows = p.select("user", F.lit("role").alias("kind"), F.lit("Role").alias("doctype"), F.explode(roles).alias("value"))
@@ -158,15 +163,14 @@ def user_context(spark: SparkSession, source) -> DataFrame:
     people = t.trade_party.select(
         _user_id(F.col("email"), F.col("mobile_no")).alias("user"), F.trim("party_name").alias("full_name"),
         F.trim("mobile_no").alias("mobile_no"), "creation", "name",
-    ).groupBy("user").agg(
+    ).where(F.col("user").isNotNull()).groupBy("user").agg(
         F.min_by(F.struct("full_name", "mobile_no"), F.struct("creation", "name")).alias("p")
     ).select("user", F.col("p.full_name").alias("full_name"), F.col("p.mobile_no").alias("mobile_no"))
     return people.join(roles, "user", "left").join(links, "user", "left")
 
 
 def _business_type_sql(c: str) -> str:
-    letters = f"lower(regexp_replace({c}, '[^A-Za-z]', '', 'g'))"
-    whens = " ".join(f"WHEN starts_with({letters}, '{k}') THEN '{k}'" for k in BUSINESS_TYPE_TO_CUSTOMER_GROUP)
+    whens = " ".join(f"WHEN lower(trim({c})) IN ('{k}', '{v.lower()}') THEN '{k}'" for k, v in BUSINESS_TYPE_TO_CUSTOMER_GROUP.items())
     return f"(CASE {whens} END)"
 
 
@@ -178,17 +182,18 @@ def _customer_group_sql(c: str) -> str:
 
 CLASSIFY_REGISTRATIONS_SQL = f"""
 WITH r AS (SELECT name, customer_group, trim(territory) AS city FROM trade_party),
-k AS (SELECT lower(name) AS ck, name AS kt FROM territory),
+k AS (SELECT lower(name) AS ck, min(name) AS kt FROM territory GROUP BY 1),
+leaf AS (SELECT lower(city) AS lk, min(city) AS leaf FROM r GROUP BY 1),
 root AS (SELECT min(name) AS root FROM territory WHERE parent_territory IS NULL OR trim(parent_territory) = '')
 SELECT r.name, {_business_type_sql('r.customer_group')} AS business_type, {_customer_group_sql('r.customer_group')} AS customer_group,
-       CASE WHEN r.city IS NULL OR r.city = '' THEN '{DEFAULT_TERRITORY}' WHEN k.kt IS NOT NULL THEN k.kt ELSE r.city END AS territory,
+       CASE WHEN r.city IS NULL OR r.city = '' THEN '{DEFAULT_TERRITORY}' WHEN k.kt IS NOT NULL THEN k.kt ELSE leaf.leaf END AS territory,
        coalesce(r.city <> '' AND k.kt IS NULL, false) AS new_territory,
        CASE WHEN r.city <> '' AND k.kt IS NULL THEN coalesce(root.root, '{DEFAULT_TERRITORY}') END AS new_territory_parent
-FROM r LEFT JOIN k ON k.ck = lower(r.city) CROSS JOIN root
+FROM r LEFT JOIN k ON k.ck = lower(r.city) LEFT JOIN leaf ON leaf.lk = lower(r.city) CROSS JOIN root
 """
 
 _USER_SQL = ("CASE WHEN regexp_full_match(lower(trim(email)), '[^@\\s]+@[^@\\s]+\\.[^@\\s]+') THEN lower(trim(email)) "
-             "ELSE 'mobile:' || trim(mobile_no) END")
+             "ELSE 'mobile:' || nullif(trim(mobile_no), '') END")
 
 PARTY_GRANTS_SQL = f"""
 WITH p AS (
@@ -197,12 +202,12 @@ WITH p AS (
   FROM trade_party
 )
 SELECT DISTINCT * FROM (
-  SELECT usr AS user, 'role' AS kind, 'Role' AS doctype, 'Customer' AS value FROM p
+  SELECT usr AS "user", 'role' AS kind, 'Role' AS doctype, 'Customer' AS value FROM p
   UNION ALL SELECT usr, 'role', 'Role', 'Supplier' FROM p
   UNION ALL SELECT usr, 'role', 'Role', 'Distributor Admin' FROM p WHERE grp = 'Distributor'
   UNION ALL SELECT usr, 'permission', 'Customer', 'CUST-' || name FROM p
   UNION ALL SELECT usr, 'permission', 'Supplier', 'SUPP-' || name FROM p
   UNION ALL SELECT usr, 'permission', 'Contact', 'CONT-' || name FROM p
   UNION ALL SELECT usr, 'permission', 'Address', 'ADDR-' || name FROM p WHERE city IS NOT NULL
-)
+) WHERE "user" IS NOT NULL
 """
