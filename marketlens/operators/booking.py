@@ -277,18 +277,18 @@ FROM listing l LEFT JOIN f USING (supplier)
 """
 
 
-# Validity intervals live on a day axis of 2**16 days from 1970-01-01; an
-# interval is covered by at most two aligned blocks per level, and a day
+# Validity intervals live on a day axis of 2**22 days from 0001-01-01, which
+# holds every date that Spark supports; an interval is covered by at most two aligned blocks per level, and a day
 # belongs to exactly one block per level.
-DAY_LEVELS = 16
+DAY_LEVELS = 22
 DAY_MAX = (1 << DAY_LEVELS) - 1
 
 
-def _day_number(c) -> F.Column:
-    return F.datediff(c, F.lit("1970-01-01").cast("date"))
+def day_number(c) -> F.Column:
+    return F.datediff(c, F.lit("0001-01-01").cast("date"))
 
 
-def _interval_blocks(lo: F.Column, hi: F.Column) -> F.Column:
+def interval_blocks(lo: F.Column, hi: F.Column) -> F.Column:
     """Canonical dyadic cover of [lo, hi] as an array of (level, block) structs."""
 
     def level_blocks(k):
@@ -310,7 +310,7 @@ def _interval_blocks(lo: F.Column, hi: F.Column) -> F.Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(DAY_LEVELS)), level_blocks))
 
 
-def _day_blocks(day: F.Column) -> F.Column:
+def day_blocks(day: F.Column) -> F.Column:
     """The block holding ``day`` at every level."""
     return F.transform(
         F.sequence(F.lit(0), F.lit(DAY_LEVELS)),
@@ -325,8 +325,8 @@ def offer_blocks(listings: DataFrame) -> DataFrame:
     validity interval (open bounds reach the ends of the axis); a grouped
     minimum on (rate, name) keeps one offer per block.
     """
-    lo = F.greatest(F.lit(0), F.coalesce(_day_number(F.col("valid_from")), F.lit(0)))
-    hi = F.least(F.lit(DAY_MAX), F.coalesce(_day_number(F.col("valid_upto")), F.lit(DAY_MAX)))
+    lo = F.coalesce(day_number(F.col("valid_from")), F.lit(0))
+    hi = F.coalesce(day_number(F.col("valid_upto")), F.lit(DAY_MAX))
     offers = listings.where(F.col("is_active")).select(
         "item",
         F.coalesce(blank_as_null("territory"), F.lit("")).alias("tkey"),
@@ -336,7 +336,7 @@ def offer_blocks(listings: DataFrame) -> DataFrame:
             F.col("rate").cast(MONEY).alias("rate"), "name", "supplier", "uom", F.col("min_order_qty").cast(QTY).alias("min_order_qty")
         ).alias("offer"),
     ).where(F.col("lo") <= F.col("hi"))
-    blocks = offers.select("item", "tkey", "offer", F.inline(_interval_blocks(F.col("lo"), F.col("hi"))))
+    blocks = offers.select("item", "tkey", "offer", F.inline(interval_blocks(F.col("lo"), F.col("hi"))))
     return blocks.groupBy("item", "tkey", "level", "block").agg(F.min("offer").alias("offer"))
 
 
@@ -344,10 +344,10 @@ def resolve_offers(requests: DataFrame, listings: DataFrame) -> DataFrame:
     """Cheapest offer valid on each request's day: (rid, item, tkey, day) -> offer (NULL when none).
 
     A day sits in one block per level, so the winner is the minimum over the
-    blocks of its 17 levels: equi-joins and grouped minimums only.
+    blocks of its levels: equi-joins and grouped minimums only.
     """
     blocks = offer_blocks(listings)
-    probes = requests.select("rid", "item", "tkey", F.inline(_day_blocks(_day_number(F.col("day")))))
+    probes = requests.select("rid", "item", "tkey", F.inline(day_blocks(day_number(F.col("day")))))
     hits = probes.join(blocks, ["item", "tkey", "level", "block"], "inner")
     best = hits.groupBy("rid").agg(F.min("offer").alias("offer"))
     return requests.join(best, "rid", "left")
@@ -815,13 +815,10 @@ def document_numbers(spark: SparkSession, source) -> DataFrame:
     new = reqs.join(parties, "customer", "left").select(
         "request_id", "requested_at", F.concat(F.coalesce("territory", F.lit("")), F.lit("-SO-")).alias("prefix")
     )
-    existing = t.sales_order.select("name")
-    prefixes = new.select("prefix").distinct()
-    matched = existing.join(F.broadcast(prefixes), F.col("name").startswith(F.col("prefix")), "inner")
-    tail = F.expr("substring(name, length(prefix) + 1)")
-    used = matched.where(tail.rlike("^[0-9]+$")).groupBy("prefix").agg(
-        F.max(tail.cast("decimal(38,0)")).alias("used")
-    )
+    # Digits hold no '-SO-', so a name splits into prefix and counter in one way only.
+    part = lambda k: F.regexp_extract("name", r"(?s)^(.*-SO-)([0-9]+)\z", k)
+    numbers = t.sales_order.select(part(1).alias("prefix"), part(2).alias("number")).where(F.col("number") != "")
+    used = numbers.groupBy("prefix").agg(F.max(F.col("number").cast("decimal(38,0)")).alias("used"))
     numbered = sequence_within(new, "prefix", ["requested_at", "request_id"], "requested_at").join(used, "prefix", "left").withColumn(
         "counter", F.coalesce("used", F.lit(0)).cast("decimal(38,0)") + F.col("seq")
     )

@@ -24,7 +24,8 @@ def _pct(num: str, den: str, scale: int = 1) -> Column:
     return half_even_ratio(F.sum(num), F.sum(den), scale, times=100)
 
 
-# report -> (query, summary metrics as column builders, series (measure, label, top k or None for all rows))
+# report -> (query, summary metrics as column builders, series (measure, label, top k or None for all rows, and an order
+# other than the highest measure first))
 REPORTS = {
     "gmv_commission_summary": (
         reports.gmv_commission_summary,
@@ -90,7 +91,7 @@ REPORTS = {
             "payout": lambda: F.sum("referral_commission"),
             "net_profit": lambda: F.sum("net_profit"),
         },
-        ("net_profit", "name", 15),
+        ("net_profit", "name", 15, lambda: [F.desc("posting_date"), F.col("name")]),
     ),
     "party_profitability": (
         reports.party_profitability,
@@ -162,7 +163,7 @@ REPORTS = {
             "gmv": lambda: F.sum("gmv"),
             "invoices": lambda: F.sum("invoice_count"),
         },
-        ("gmv", "period", None),
+        ("gmv", "period", None, lambda: [F.col("period")]),
     ),
 }
 
@@ -180,14 +181,14 @@ def report_summary_df(name: str, rows: DataFrame) -> DataFrame:
 
 
 def report_series_df(name: str, rows: DataFrame) -> DataFrame:
-    """Chart data: a report's leading rows by its measure, as (report, position, label, series, value)."""
+    """Chart data: a report's first rows in its chart's order, as (report, position, label, series, value)."""
     spec = REPORTS[name][2]
     if spec is None:
         return rows.sparkSession.createDataFrame([], "report string, position int, label string, series string, value decimal(20,3)")
-    measure, label, top = spec
+    measure, label, top, *order = spec
     label_col = F.col(label) if isinstance(label, str) else label()
     ordered = rows.withColumn("_label", label_col.cast("string"))
-    w = Window.orderBy(F.desc(measure), F.col("_label"))
+    w = Window.orderBy(*(order[0]() if order else [F.desc(measure), F.col("_label")]))
     ranked = ordered.withColumn("position", F.row_number().over(w).cast("int"))
     if top is not None:
         ranked = ranked.where(F.col("position") <= top)
@@ -217,23 +218,34 @@ def report_series(spark: SparkSession, source) -> DataFrame:
     return out
 
 
-def with_total_row(rows: DataFrame, key: str, additive: list[str], ratios: dict[str, Column] | None = None) -> DataFrame:
-    """Appends a 'Total' row: additive columns summed, ratio columns recomputed from the sums, other columns NULL."""
+def with_total_row(
+    rows: DataFrame, key: str, additive: list[str], ratios: dict[str, Column] | None = None, counted: DataFrame | None = None,
+    order: list[Column] | None = None,
+) -> DataFrame:
+    """Appends a 'Total' row: additive columns summed, ratio columns recomputed from the sums, other columns NULL.
+
+    ``counted`` is a one-row frame of totals that are not sums, such as distinct
+    counts. Rows come in ``order`` (by ``key`` when omitted), the total last.
+    """
     ratios = ratios or {}
     sums = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(rows.schema[c].dataType).alias(c) for c in additive])
+    given = list(additive)
+    if counted is not None:
+        sums, given = sums.crossJoin(counted), given + counted.columns
     total_cols = []
     for field in rows.schema.fields:
         c = field.name
         if c == key:
             total_cols.append(F.lit("Total").alias(c))
-        elif c in additive:
-            total_cols.append(F.col(c))
+        elif c in given:
+            total_cols.append(F.col(c).cast(field.dataType).alias(c))
         elif c in ratios:
             total_cols.append(ratios[c].cast(field.dataType).alias(c))
         else:
             total_cols.append(F.lit(None).cast(field.dataType).alias(c))
     total = sums.select(*total_cols)
-    return rows.withColumn("_total", F.lit(0)).unionByName(total.withColumn("_total", F.lit(1))).orderBy("_total").drop("_total")
+    both = rows.withColumn("_total", F.lit(0)).unionByName(total.withColumn("_total", F.lit(1)))
+    return both.orderBy("_total", *(order or [F.col(key)])).drop("_total")
 
 
 def visit_compliance_totals(spark: SparkSession, source) -> DataFrame:
@@ -246,8 +258,9 @@ def visit_compliance_totals(spark: SparkSession, source) -> DataFrame:
 def item_wise_sales_totals(spark: SparkSession, source) -> DataFrame:
     """The item-wise sales report with its total row; the average rate is recomputed from total revenue and quantity.
 
-    The invoice count of the total row is the sum of the rows' counts (an invoice
-    with several items counts once per item, as in the rows).
+    An invoice with several items counts once in the total.
     """
-    rows = reports.item_wise_sales(spark, source)
-    return with_total_row(rows, "item_code", ["order_count", "qty", "revenue"], {"avg_rate": half_even_ratio("revenue", "qty", 2)})
+    t = tables(spark, source)
+    invoices = t.sales_invoice.where((F.col("docstatus") == 1) & (F.size("items") > 0)).agg(F.countDistinct("name").alias("order_count"))
+    return with_total_row(reports.item_wise_sales(spark, t), "item_code", ["qty", "revenue"], {"avg_rate": half_even_ratio("revenue", "qty", 2)},
+                          invoices, [F.desc("revenue"), F.col("item_code")])
