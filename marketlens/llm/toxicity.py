@@ -62,6 +62,7 @@ class Machine:
 
     def __init__(self, toxic: list[str], clean: list[str]):
         self.codes, self.weights, self.offset, self.slope, self.middle = np.zeros(1, np.int64), np.zeros((1, 1)), -1.0, 4.0, 0.0
+        self.known: dict[int, float] = {}  # values of words by their hash, kept between the tasks of one Python worker
         if not toxic:
             return  # nothing to tell toxic texts by: every string counts as clean
         landmarks = toxic[: LANDMARKS // 2]
@@ -128,7 +129,7 @@ def worst_strings(docs: DataFrame, machine: Machine) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, float] = {}
+        known = shared.value.known
 
         def values(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             distinct, first, inverse = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
