@@ -8,7 +8,7 @@ issuing per-party lookups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import params
@@ -135,19 +135,21 @@ SELECT * FROM scores
 """
 
 
-def overdue_days_df(t: Tables, as_of=params.AS_OF) -> DataFrame:
+def with_overdue_days(t: Tables, as_of=params.AS_OF) -> DataFrame:
+    """Every party row with ``payment_overdue_days``, in place of an earlier value."""
     inv = t.sales_invoice.where(
         (F.col("docstatus") == 1)
         & (F.col("outstanding_amount") > 0)
         & F.col("due_date").isNotNull()
         & (F.col("due_date") < F.lit(as_of))
     )
-    oldest = inv.groupBy(F.col("customer").alias("party")).agg(F.min("due_date").alias("oldest_due"))
-    parties = t.trade_party.select(F.col("name").alias("party"))
-    return parties.join(oldest, "party", "left").select(
-        "party",
-        F.coalesce(F.datediff(F.lit(as_of), F.col("oldest_due")), F.lit(0)).cast("int").alias("payment_overdue_days"),
-    )
+    oldest = inv.groupBy(F.col("customer").alias("name")).agg(F.min("due_date").alias("_oldest_due"))
+    days = F.coalesce(F.datediff(F.lit(as_of), F.col("_oldest_due")), F.lit(0)).cast("int")
+    return t.trade_party.join(oldest, "name", "left").withColumn("payment_overdue_days", days).drop("_oldest_due")
+
+
+def overdue_days_df(t: Tables, as_of=params.AS_OF) -> DataFrame:
+    return with_overdue_days(t, as_of).select(F.col("name").alias("party"), "payment_overdue_days")
 
 
 def overdue_days(spark: SparkSession, source, as_of=params.AS_OF) -> DataFrame:
@@ -188,33 +190,36 @@ FROM support_ticket
 """
 
 
+def sla_due(hours=params.TICKET_SLA_HOURS) -> Column:
+    return F.col("raised_on") + F.make_dt_interval(hours=F.lit(hours))
+
+
+def past_sla(now=params.NOW, hours=params.TICKET_SLA_HOURS) -> Column:
+    """Whether a ticket is open or in progress and its deadline, counted from a stored raise time, is strictly before ``now``."""
+    return F.col("workflow_state").isin(*OPEN_STATES) & F.col("raised_on").isNotNull() & (sla_due(hours) < ntz_literal(now))
+
+
 def escalations_df(tickets: DataFrame, now=params.NOW, hours=params.TICKET_SLA_HOURS) -> DataFrame:
-    """Open or in-progress tickets with a stored raise time whose deadline is strictly before ``now``."""
-    due = F.col("raised_on") + F.make_dt_interval(hours=F.lit(hours))
-    return tickets.where(
-        F.col("workflow_state").isin(*OPEN_STATES)
-        & F.col("raised_on").isNotNull()
-        & (due < ntz_literal(now))
-    ).select("name", due.alias("sla_due_on"))
+    """The tickets past their deadline, with that deadline."""
+    return tickets.where(past_sla(now, hours)).select("name", sla_due(hours).alias("sla_due_on"))
+
+
+def with_escalations(tickets: DataFrame, now=params.NOW) -> DataFrame:
+    """All tickets, those past their deadline in state Escalated."""
+    return tickets.withColumn("workflow_state", F.when(past_sla(now), F.lit("Escalated")).otherwise(F.col("workflow_state")))
 
 
 def escalate_tickets(spark: SparkSession, source, now=params.NOW, snapshot: str | None = None) -> DataFrame:
     """Tickets past their deadline, moved straight to Escalated (Open ones included).
 
     The whole ticket table is written with the new states to ``snapshot`` (a
-    fresh folder when omitted); the escalated rows are read back from it.
+    fresh folder when omitted).
     """
     from marketlens.sources.store import new_run_dir, write_snapshot
 
     t = tables(spark, source)
-    escalated = escalations_df(t.support_ticket, now)
-    snapshot = snapshot or new_run_dir(spark, "ticket_snapshot")
-    marked = t.support_ticket.join(escalated.withColumn("_escalated", F.lit(True)), "name", "left").withColumn(
-        "workflow_state",
-        F.when(F.col("_escalated"), F.lit("Escalated")).otherwise(F.col("workflow_state")),
-    )
-    written = write_snapshot(marked, snapshot)
-    return written.where(F.col("_escalated")).select("name", "sla_due_on")
+    write_snapshot(with_escalations(t.support_ticket, now), snapshot or new_run_dir(spark, "ticket_snapshot"))
+    return escalations_df(t.support_ticket, now)
 
 
 ESCALATE_TICKETS_SQL = """
@@ -225,8 +230,12 @@ WHERE workflow_state IN ('Open', 'In Progress') AND raised_on IS NOT NULL
 """
 
 
+def missed(as_of=params.AS_OF) -> Column:
+    return (F.col("status") == "Planned") & (F.col("visit_date") == F.lit(as_of))
+
+
 def missed_visits_df(visits: DataFrame, as_of=params.AS_OF) -> DataFrame:
-    return visits.where((F.col("status") == "Planned") & (F.col("visit_date") == F.lit(as_of))).select(
+    return visits.where(missed(as_of)).select(
         "name", "sales_person", F.lit("Missed").alias("status")
     )
 

@@ -24,8 +24,8 @@ def _pct(num: str, den: str, scale: int = 1) -> Column:
     return half_even_ratio(F.sum(num), F.sum(den), scale, times=100)
 
 
-# report -> (query, summary metrics as column builders, series (measure, label, top k or None for all rows, and an order
-# other than the highest measure first))
+# report -> (query, summary metrics as column builders, series (measure or several drawn side by side, label, top k or None
+# for all rows, and an order other than the highest first measure first))
 REPORTS = {
     "gmv_commission_summary": (
         reports.gmv_commission_summary,
@@ -127,7 +127,7 @@ REPORTS = {
             "items": lambda: F.countDistinct("item"),
             "suppliers": lambda: F.countDistinct("supplier"),
         },
-        None,
+        ("listings", "supplier", 10),
     ),
     "referral_leaderboard": (
         reports.referral_leaderboard,
@@ -155,7 +155,7 @@ REPORTS = {
             "productive": lambda: F.sum("productive"),
             "conversion": lambda: half_even_ratio(F.sum("productive"), F.sum("registered") + F.sum("productive"), 1, times=100),
         },
-        ("productive", "party_type", None),
+        (("productive", "registered"), "party_type", None),
     ),
     "sales_trend": (
         reports.sales_trend,
@@ -168,6 +168,12 @@ REPORTS = {
 }
 
 
+# Reports whose chart shows groups of their rows.
+CHART_ROWS = {
+    "listing_price_comparison": lambda rows: rows.groupBy("supplier").agg(_count().alias("listings")),
+}
+
+
 def report_summary_df(name: str, rows: DataFrame) -> DataFrame:
     """One row per headline value of a report: (report, metric, value)."""
     metrics = REPORTS[name][1]
@@ -182,20 +188,16 @@ def report_summary_df(name: str, rows: DataFrame) -> DataFrame:
 
 def report_series_df(name: str, rows: DataFrame) -> DataFrame:
     """Chart data: a report's first rows in its chart's order, as (report, position, label, series, value)."""
-    spec = REPORTS[name][2]
-    if spec is None:
-        return rows.sparkSession.createDataFrame([], "report string, position int, label string, series string, value decimal(20,3)")
-    measure, label, top, *order = spec
+    measures, label, top, *order = REPORTS[name][2]
+    measures = [measures] if isinstance(measures, str) else measures
     label_col = F.col(label) if isinstance(label, str) else label()
-    ordered = rows.withColumn("_label", label_col.cast("string"))
-    w = Window.orderBy(*(order[0]() if order else [F.desc(measure), F.col("_label")]))
+    ordered = CHART_ROWS.get(name, lambda r: r)(rows).withColumn("_label", label_col.cast("string"))
+    w = Window.orderBy(*(order[0]() if order else [F.desc(measures[0]), F.col("_label")]))
     ranked = ordered.withColumn("position", F.row_number().over(w).cast("int"))
     if top is not None:
         ranked = ranked.where(F.col("position") <= top)
-    return ranked.select(
-        F.lit(name).alias("report"), "position", F.col("_label").alias("label"), F.lit(measure).alias("series"),
-        F.col(measure).cast("decimal(20,3)").alias("value"),
-    )
+    values = [F.struct(F.lit(m).alias("series"), F.col(m).cast("decimal(20,3)").alias("value")) for m in measures]
+    return ranked.select(F.lit(name).alias("report"), "position", F.col("_label").alias("label"), F.inline(F.array(*values)))
 
 
 def report_summary(spark: SparkSession, source) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import calendar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import params
@@ -28,35 +28,19 @@ def daily_sweeps(spark: SparkSession, source, as_of=params.AS_OF, now=params.NOW
     t = tables(spark, source)
     out_dir = out_dir or new_run_dir(spark, "daily_sweeps")
 
-    missed = operations.missed_visits_df(t.visit, as_of).select("name", F.lit(True).alias("_changed"))
-    visits = t.visit.join(missed, "name", "left").withColumn(
-        "status", F.when(F.col("_changed"), F.lit("Missed")).otherwise(F.col("status"))
-    )
-    visits = write_snapshot(visits, f"{out_dir}/visit")
-
-    overdue = operations.overdue_days_df(t, as_of).withColumnRenamed("party", "name")
-    parties = t.trade_party.join(overdue, "name", "left")
-    parties = write_snapshot(parties, f"{out_dir}/trade_party")
+    status = F.when(operations.missed(as_of), F.lit("Missed")).otherwise(F.col("status"))
+    write_snapshot(t.visit.withColumn("status", status), f"{out_dir}/visit")
+    parties = write_snapshot(operations.with_overdue_days(t, as_of), f"{out_dir}/trade_party")
+    write_snapshot(operations.with_escalations(t.support_ticket, now), f"{out_dir}/support_ticket")
 
-    escalated = operations.escalations_df(t.support_ticket, now).select("name", "sla_due_on", F.lit(True).alias("_changed"))
-    tickets = t.support_ticket.join(escalated, "name", "left").withColumn(
-        "workflow_state", F.when(F.col("_changed"), F.lit("Escalated")).otherwise(F.col("workflow_state"))
-    )
-    tickets = write_snapshot(tickets, f"{out_dir}/support_ticket")
+    def changes(sweep: str, rows: DataFrame, value: Column) -> DataFrame:
+        return rows.select(F.lit(sweep).alias("sweep"), F.col("name").alias("record"), value.alias("new_value"))
 
+    overdue = parties.where(F.col("payment_overdue_days") != 0)
     return (
-        visits.where(F.col("_changed")).select(F.lit("missed_visit").alias("sweep"), F.col("name").alias("record"),
-                                               F.lit("Missed").alias("new_value"))
-        .unionByName(
-            parties.where(F.col("payment_overdue_days") != 0).select(
-                F.lit("overdue").alias("sweep"), F.col("name").alias("record"),
-                F.col("payment_overdue_days").cast("string").alias("new_value"),
-            )
-        )
-        .unionByName(
-            tickets.where(F.col("_changed")).select(F.lit("escalation").alias("sweep"), F.col("name").alias("record"),
-                                                    F.lit("Escalated").alias("new_value"))
-        )
+        changes("missed_visit", operations.missed_visits_df(t.visit, as_of), F.lit("Missed"))
+        .unionByName(changes("overdue", overdue, F.col("payment_overdue_days").cast("string")))
+        .unionByName(changes("escalation", operations.escalations_df(t.support_ticket, now), F.lit("Escalated")))
     )
 
 

@@ -24,6 +24,16 @@ def test_summary_and_series_agree(spark):
     assert rows_of_spark(series.orderBy("position")) == rows_of_spark(specific.orderBy("position"))
 
 
+def test_charts_of_groups_and_of_two_measures(spark):
+    listings = reports.listing_price_comparison(spark, src())
+    counts = sorted((-r["count"], r.supplier) for r in listings.groupBy("supplier").count().collect())[:10]
+    chart = report_views.report_series_df("listing_price_comparison", listings).orderBy("position").collect()
+    assert [(-r.value, r.label) for r in chart] == counts
+    funnel = reports.lifecycle_funnel(spark, src())
+    drawn = {(r.label, r.series): r.value for r in report_views.report_series_df("lifecycle_funnel", funnel).collect()}
+    assert drawn == {(r.party_type, s): r[s] for r in funnel.collect() for s in ("registered", "productive")}
+
+
 def test_total_row_matches_party_profitability_totals(spark):
     rows = reports.party_profitability(spark, src())
     net = F.col("commission") - F.col("referral_payout")

@@ -94,7 +94,7 @@ def test_half_even_ratio_and_iso_week(spark):
     assert (row.pct, row.avg, row.zero, row.week) == (D("6.2"), D("617.28"), 0, "1998-W53")
 
 
-def test_overdue_days_and_escalation_boundaries(spark):
+def test_overdue_days_and_escalation_boundaries(spark, tmp_path):
     as_of = date(2025, 6, 30)
     now = datetime(2025, 6, 30, 12, 0, 0)
     src = make_source(spark, {
@@ -117,8 +117,12 @@ def test_overdue_days_and_escalation_boundaries(spark):
     })
     days = {r.party: r.payment_overdue_days for r in operations.overdue_days(spark, src, as_of=as_of).collect()}
     assert days == {"TP-A": 10, "TP-B": 0, "TP-C": 0}
-    escalated = [r.name for r in operations.escalate_tickets(spark, src, now=now).collect()]
+    snapshot = str(tmp_path / "snapshot")
+    escalated = [r.name for r in operations.escalate_tickets(spark, src, now=now, snapshot=snapshot).collect()]
     assert escalated == ["T2"]
+    written = spark.read.parquet(snapshot)
+    assert {r.name: r.workflow_state for r in written.collect()} == {"T1": "Open", "T2": "Escalated", "T3": "Resolved", "T4": "Open"}
+    assert not [c for c in written.columns if c.startswith("_")]
 
 
 def test_visit_compliance_rounds_half_even(spark):
