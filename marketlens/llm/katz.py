@@ -1,16 +1,14 @@
 """Language-model scores with a Katz backoff model of word pairs.
 
-Spark counts every word and every pair of neighbouring words of the training
-texts and keeps the counts as tables. Small counts are discounted by Good and
-Turing's rule. The mass that a context's known followers leave goes to all other
-words, in proportion to their own probability, with a weight that makes each
-context's probabilities sum to exactly one.
-
-Words below a relative frequency of ``SHARE`` share a class: a pair tells how
-likely such a word is at all, the word's own count which one it is. Pairs below
-that frequency are left to the backoff weight. So at most 1 / ``SHARE`` words
-and as many pairs are broadcast, however large the corpus; the counts of all
-other words reach the texts by a join.
+Every word and every pair of neighbouring words of the training texts is
+counted, however rare, and the counts stay in tables. Small counts are
+discounted by Good and Turing's rule. The mass that a context's known followers
+leave goes to all other words, in proportion to their own probability, with a
+weight that makes each context's probabilities sum to exactly one.
+
+Texts are handled in blocks. A block asks for each of its distinct words and
+pairs once, and gets the counts back by joins; so a common pair costs one row a
+block, and no machine holds the model as a whole.
 """
 
 from __future__ import annotations
@@ -20,18 +18,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.toxicity import held_out
 from marketlens.llm.wordhash import Texts, hash_spans, slices
 from marketlens.sources.store import new_run_dir, stage
 
-SHARE = 1e-6
 DISCOUNTED = 5
 LEFT_OVER = 0.5  # of a count, for what a context has never been followed by
-GATHERED = 2_000_000
-END = np.int64(0)  # stands for the end of a text among word hashes
+BLOCK_TOKENS = 2_000_000
+END = np.int64(0)  # stands for the end of a text among word hashes, and as a context for the begin of the next
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -46,32 +43,67 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, at, END), np.insert(text, at, np.arange(len(texts)))
 
 
-def counted(docs: DataFrame, keys) -> DataFrame:
-    """Sum of occurrences of each ``key`` that ``keys`` finds in a text column; each task adds up its own first."""
+def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
+    """One row per block of texts: their ids, whether each is learnt from, its number of tokens, and all tokens as places in ``words``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def added(parts: list) -> tuple[np.ndarray, np.ndarray]:
-            key, inverse = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            return key, np.bincount(inverse, np.concatenate([p[1] for p in parts])).astype(np.int64)
-
-        parts, fresh = [], 0
+        def block() -> pa.RecordBatch:
+            ids, learnt, sizes, hashes = zip(*parts)
+            words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            columns = [pa.concat_arrays(ids), pa.concat_arrays(learnt), pa.array(np.concatenate(sizes)), pa.array(words), pa.array(places.astype(np.int32))]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "ids", "learnt", "sizes", "words", "tokens"])
+
+        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for part in slices(batch):
-                parts.append(np.unique(keys(part.column("text")), return_counts=True))
-                fresh += len(parts[-1][0])
-                if fresh > GATHERED:
-                    parts, fresh = [added(parts)], 0
-                    if len(parts[0][0]) > GATHERED:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts.pop()], ["key", "n"])
+                hashes, text = tokens(part.column("text"))
+                parts.append((part.column("doc_id"), part.column("learn"), np.bincount(text, minlength=part.num_rows), hashes))
+                held += len(hashes)
+                if held >= BLOCK_TOKENS:
+                    yield block()
+                    number, parts, held = number + 1, [], 0
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in added(parts)], ["key", "n"])
+            yield block()
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    return rows.mapInArrow(run, f"block long, ids array<{kind}>, learnt array<boolean>, sizes array<long>, words array<long>, tokens array<int>")
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def block_pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and words of a block's distinct pairs, as places in ``words``, and each token's pair."""
+    before = np.append(np.searchsorted(words, END), places[:-1]).astype(np.int64)
+    pairs, inverse = np.unique(before * len(words) + places, return_inverse=True)
+    return pairs // len(words), pairs % len(words), inverse
+
+
+def counted(blocks: DataFrame) -> DataFrame:
+    """What each block asks for, with its count ``n`` in all training texts.
+
+    Pairs have a ``context`` and their place ``at`` among the block's pairs;
+    single words have none, and places from -1 downwards. ``first`` holds for
+    one row of each word or pair.
+    """
 
-def discounts(counts: DataFrame) -> np.ndarray:
-    """Good and Turing's factors for counts of 1 to ``DISCOUNTED``, at index 0 and for all larger ones 1."""
-    found = dict(counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                learnt, sizes, words, places = (batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in ("learnt", "sizes", "words", "tokens"))
+                context, word, inverse = block_pairs(words, places)
+                weights = np.repeat(learnt, sizes)
+                own, n = (np.bincount(x, weights, size).astype(np.int64) for x, size in ((places, len(words)), (inverse, len(word))))
+                for columns in ([pa.nulls(len(words), pa.int64()), words, -1 - np.arange(len(words)), own], [words[context], words[word], np.arange(len(word)), n]):
+                    arrays = [pa.array(np.full(len(columns[1]), batch.column("block")[k].as_py())), *map(pa.array, columns)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["block", "context", "word", "at", "own"])
+
+    asked = blocks.select("block", "learnt", "sizes", "words", "tokens").mapInArrow(run, "block long, context long, word long, at long, own long")
+    same = Window.partitionBy("context", "word")
+    return asked.select("block", "context", "word", F.col("at").cast("int").alias("at"), F.sum("own").over(same).alias("n"), (F.min("block").over(same) == F.col("block")).alias("first"))
+
+
+def discounts(found: dict[int, int]) -> np.ndarray:
+    """Good and Turing's factors for counts of 1 to ``DISCOUNTED``, at index 0 and for all larger ones 1; from how many have each count."""
     n = np.array([0] + [found.get(r, 0) for r in range(1, DISCOUNTED + 2)], float)
     out = np.ones(DISCOUNTED + 2)
     if n[1] and n[DISCOUNTED + 1]:
@@ -82,62 +114,18 @@ def discounts(counts: DataFrame) -> np.ndarray:
     return out
 
 
-class Model:
-    """What is broadcast: frequent words and pairs with their log10 probabilities, and each context's backoff weight."""
-
-    def __init__(self, words: DataFrame, total: int, distinct: int):
-        """From the counts of all words. The pairs are added later."""
-        self.total, self.distinct, self.factors = total, distinct, discounts(words)
-        table = words.where((F.col("n") >= SHARE * total) | (F.col("key") == int(END))).orderBy("key").toArrow()
-        self.words, self.counts = (table[c].to_numpy() for c in ("key", "n"))
-        own = self.probability(self.counts)
-        self.rare = len(self.words)  # the class of all other words, unseen ones too; contexts also know the begin of a text
-        self.begin = self.rare + 1
-        self.own = np.append(own, max(1 - own.sum(), 1e-12))
-
-    def probability(self, counts: np.ndarray) -> np.ndarray:
-        return counts * self.factors[np.minimum(counts, DISCOUNTED + 1)] / (self.total + LEFT_OVER)
-
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-        return np.where(self.words[at] == hashes, at, self.rare) if len(self.words) else np.full(len(hashes), self.rare)
-
-    def pairs(self, hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Each token with the one before it, as context << 32 | word."""
-        kinds = self.classes(hashes)
-        before = np.append(self.begin, kinds[:-1])
-        before[np.diff(text, prepend=-1) != 0] = self.begin
-        return before << 32 | kinds
-
-    def add_pairs(self, counts: DataFrame) -> None:
-        """Set the probabilities of frequent pairs and the backoff weights from the counts of all pairs."""
-        factors = discounts(counts)
-        context = F.shiftright("key", 32)
-        sums = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("n")).toArrow()
-        totals = np.zeros(self.begin + 1)
-        totals[sums["context"].to_numpy()] = sums["n"].to_numpy()
-        table = counts.where(F.col("n") >= SHARE * self.total).orderBy("key").toArrow()
-        self.known, n = (table[c].to_numpy() for c in ("key", "n"))
-        before, word = self.known >> 32, self.known & 0xFFFFFFFF
-        likely = n * factors[np.minimum(n, DISCOUNTED + 1)] / (totals[before] + LEFT_OVER)
-        left = 1 - np.bincount(before, likely, len(totals))
-        open_mass = 1 - np.bincount(before, self.own[word], len(totals))
-        followed = open_mass < 1e-9  # by every class: nothing is left to back off to
-        likely /= np.where(followed, 1 - left, 1.0)[before]
-        self.backoff = np.log10(np.where(followed, 1.0, left / np.where(followed, 1.0, open_mass)))
-        self.likely, self.log_own = np.log10(likely), np.log10(self.own)
-
-    def log_probability(self, pairs: np.ndarray) -> np.ndarray:
-        """Of the pair where it is known; else the context's weight and the word's own."""
-        at = np.minimum(np.searchsorted(self.known, pairs), max(0, len(self.known) - 1))
-        backed = self.backoff[pairs >> 32] + self.log_own[pairs & 0xFFFFFFFF]
-        return np.where(self.known[at] == pairs, self.likely[at], backed) if len(self.known) else backed
-
-
-def discounted(n: str, model: Model) -> Column:
+def discounted(n: str, factors: np.ndarray) -> Column:
     """A column of counts times their factors."""
-    factors = F.array(*map(F.lit, model.factors.tolist()))
-    return F.col(n) * F.element_at(factors, (F.least(n, F.lit(DISCOUNTED + 1)) + 1).cast("int"))
+    return F.col(n) * F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least(n, F.lit(DISCOUNTED + 1)) + 1).cast("int"))
+
+
+def backoff_weights(words: DataFrame, pairs: DataFrame, word_factors: np.ndarray, pair_factors: np.ndarray, total: int, unseen: float) -> DataFrame:
+    """``word``, its count ``n`` and, as a context, the log10 ``weight`` of the words that never followed it."""
+    own = words.select("word", (discounted("n", word_factors) / (total + LEFT_OVER)).alias("likely"))
+    followers = pairs.join(own, "word").groupBy(F.col("context").alias("word")).agg(F.sum(discounted("n", pair_factors)).alias("kept"), F.sum("likely").alias("likely"))
+    # The word that stands for all unseen ones never follows, so some mass is always open.
+    weight = (1 - F.col("kept") / (F.col("n") + LEFT_OVER)) / F.greatest(1 - F.col("likely"), F.lit(unseen / (total + LEFT_OVER)))
+    return words.join(followers, "word").select("word", "n", F.log10(weight).alias("weight"))
 
 
 def katz_scores(docs: DataFrame, learn: Column, folder: str | None = None) -> DataFrame:
@@ -151,50 +139,41 @@ def katz_scores(docs: DataFrame, learn: Column, folder: str | None = None) -> Da
     under ``folder``, or else under the session's shared checkpoint folder.
     """
     spark, folder = docs.sparkSession, folder or new_run_dir(docs.sparkSession, "katz")
-    training = docs.where(learn)
-    words = stage(spark, counted(training, lambda column: tokens(column)[0]), folder)
+    blocks = stage(spark, in_blocks(docs, learn), folder)
+    grams = stage(spark, counted(blocks), folder)
+    seen = grams.where("first AND n > 0")
+    words, pairs = seen.where("context IS NULL").select("word", "n"), seen.where("context IS NOT NULL").select("context", "word", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = Model(words, total, distinct)
-    first = spark.sparkContext.broadcast(model)
-    model.add_pairs(stage(spark, counted(training, lambda column: first.value.pairs(*tokens(column))), folder))
-    full = spark.sparkContext.broadcast(model)
+    few = seen.where(F.col("n") <= DISCOUNTED + 1).groupBy(F.col("context").isNull().alias("single"), "n").count().collect()
+    word_factors, pair_factors = (discounts({r["n"]: r["count"] for r in few if r["single"] == single}) for single in (True, False))
     # What discounting leaves is the probability of one more word, that stands for all unseen ones.
-    mass = words.agg(F.coalesce(F.sum(discounted("n", model)), F.lit(0.0))).first()[0]
-    unseen = total + LEFT_OVER - mass
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, row = full.value, TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for part in slices(batch):
-                hashes, text = tokens(part.column("text"))
-                pairs = own.pairs(hashes, text)
-                kinds = pairs & 0xFFFFFFFF
-                rare, size = kinds == own.rare, part.num_rows
-                add = lambda x: np.bincount(text, x, size)
-                offsets = np.concatenate([[0], np.cumsum(add(rare))]).astype(np.int32)
-                logs = np.log10(np.append(own.counts, 0) + 1.0)
-                columns = [
-                    part.column("doc_id"), pa.array(np.arange(row, row + size)), pa.array(np.bincount(text, minlength=size)), pa.array(add(~rare).astype(np.int64)),
-                    pa.array(add(logs[kinds])), pa.array(add(own.log_probability(pairs))), pa.ListArray.from_arrays(offsets, hashes[rare]),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_tokens", "n_known", "plus_one", "score", "rare"])
-                row += size
+    unseen = LEFT_OVER + float(sum(r["count"] * r["n"] * (1 - word_factors[r["n"]]) for r in few if r["single"]))
+    model = stage(spark, backoff_weights(words, pairs, word_factors, pair_factors, total, unseen), folder)
+    of_words = grams.where("context IS NULL AND n > 0").select("block", "at", "word").join(model, "word").select("block", "at", "n", "weight")
+    of_pairs = grams.where("context IS NOT NULL AND n > 0").select("block", "at", "n", F.lit(0.0).alias("weight"))
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        ids, sizes, words, places = (block.column(c).combine_chunks()[0].values for c in ("ids", "sizes", "words", "tokens"))
+        sizes, words, places = (x.to_numpy() for x in (sizes, words, places))
+        context, word, inverse = block_pairs(words, places)
+        at, n, weight = (found.column(c).to_numpy() for c in ("at", "n", "weight"))
+        own, weights, both = np.zeros(len(words)), np.zeros(len(words)), np.zeros(len(word))
+        single = at < 0
+        own[-1 - at[single]], weights[-1 - at[single]], both[at[~single]] = n[single], weight[single], n[~single]
+        kept = lambda n, factors: n * factors[np.minimum(n, DISCOUNTED + 1).astype(int)]
+        alone = np.log10(np.where(own > 0, kept(own, word_factors), unseen) / (total + LEFT_OVER))
+        known = np.log10(np.where(both > 0, kept(both, pair_factors), 1.0) / (own[context] + LEFT_OVER))
+        likely = np.where(both > 0, known, weights[context] + alone[word])
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        add = lambda x: np.bincount(text, x, len(sizes))
+        base = add(np.log10(own + 1)[places]) - sizes * np.log10(total + distinct + 1)
+        columns = [ids, sizes, add((own > 0)[places]).astype(np.int64), np.full(len(sizes), total), base, add(likely[inverse])]
+        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, row long, n_tokens long, n_known long, plus_one double, score double, rare array<long>")
-    texts = stage(spark, texts, folder)
-    rare = texts.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < SHARE * total), "key", "left")
-    of_class = F.log10(F.coalesce(discounted("n", model), F.lit(unseen)) / float(model.own[model.rare] * (total + LEFT_OVER)))
-    logs = F.log10(F.coalesce("n", F.lit(0)) + 1.0)
-    added = rare.groupBy("row").agg(F.count("n").alias("seen"), F.sum(logs).alias("logs"), F.sum(of_class).alias("shares"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return texts.join(added, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + zero("seen")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("plus_one") + zero("logs") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + zero("shares")).alias("score"),
+    texts = blocks.select("block", "ids", "sizes", "words", "tokens").groupBy("block")
+    return texts.cogroup(of_words.union(of_pairs).groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -146,14 +146,34 @@ def test_search_finds_the_best_of_all_ways():
         assert top[0] == -every[0] and behind[0] == every[1] - every[0] and sizes[0] == len(ids)
 
 
-def test_katz_probabilities_sum_to_one(spark, docs):
-    training = docs.where("text IS NOT NULL")
-    words = katz.counted(training, lambda c: katz.tokens(c)[0]).cache()
-    model = katz.Model(words, words.agg(F.sum("n")).first()[0], words.count())
-    model.add_pairs(katz.counted(training, lambda c: model.pairs(*katz.tokens(c))).cache())
-    kinds = np.arange(model.rare + 1)
-    for context in range(model.begin + 1):
-        assert np.isclose((10 ** model.log_probability(context << 32 | kinds)).sum(), 1)
+def test_katz_scores_match_a_plain_model_that_sums_to_one(spark, docs):
+    rare = [(100 + i, " ".join(f"w{int(random.paretovariate(0.7))}" for _ in range(40)), "made up", i) for i in range(60)]
+    docs = docs.where("doc_id IS NOT NULL AND doc_id != 5").union(spark.createDataFrame(rare, docs.schema))
+    split = lambda text: [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w] + [None]
+    texts = {r.doc_id: split(r.text) for r in docs.collect()}
+    training = [t for i, t in texts.items() if i % 3]
+    words, pairs = Counter(w for t in training for w in t), Counter(p for t in training for p in zip([None, *t], t))
+    factors = [katz.discounts(Counter(c.values())) for c in (words, pairs)]
+    assert all((f[1:6] < 1).any() for f in factors)
+    total = sum(words.values()) + 0.5
+    own = {w: n * factors[0][min(n, 6)] / total for w, n in words.items()}
+    unseen = 1 - sum(own.values())
+    known = {(c, w): n * factors[1][min(n, 6)] / (words[c] + 0.5) for (c, w), n in pairs.items()}
+    weight = {}
+    for c in words:
+        after = [w for w in words if (c, w) in known]
+        weight[c] = (1 - sum(known[c, w] for w in after)) / (1 - sum(own[w] for w in after))
+        assert np.isclose(sum(known.get((c, w), weight[c] * own[w]) for w in words) + weight[c] * unseen, 1)
+    for r in katz.katz_scores(docs, F.col("doc_id") % 3 != 0).collect():
+        text = texts[r.doc_id]
+        expected = sum(np.log10(known.get((c, w), weight.get(c, 1) * own.get(w, unseen))) for c, w in zip([None, *text], text))
+        assert np.isclose(r.score, expected) and (r.n_tokens, r.n_known) == (len(text), sum(w in words for w in text))
+
+
+def test_katz_knows_pairs_that_are_rare_in_a_large_collection(spark):
+    rows = [(0, "a b " * 2_000_000), (1, "green ideas sleep"), (2, "green ideas sleep"), (3, "loud songs end"), (4, "loud songs end"), (5, "green ideas"), (6, "green songs")]
+    found = {r.doc_id: r.score for r in katz.katz_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 5).collect()}
+    assert found[5] > found[6] + 3
 
 
 def test_katz_scores_cover_every_text(docs):
