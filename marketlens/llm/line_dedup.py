@@ -6,8 +6,10 @@ is thus cut alike wherever it stands in a document, and what one cut misses at
 the passage's ends the other often finds. A long line is a chunk of its own.
 Chunks that occur more than once in the whole collection are compared byte for
 byte; every occurrence but the first is removed. A boundary depends on the lines around
-it, so the first and last few short lines of a passage may stay. Everything is built from
-DataFrame functions, and each step is linear in the length of a text.
+it, so chunks may miss the short lines at a passage's ends, or a passage of few lines. Hence
+the shortest run of lines with ``RUN_WORDS`` words from each short line on, and up to each, is
+compared too: one of the two lies inside any passage of twice as many words, so such passages
+go whole. Everything is built from DataFrame functions, and each step is linear in the length of a text.
 """
 
 from __future__ import annotations
@@ -21,6 +23,12 @@ from marketlens.sources.store import new_run_dir, stage
 LONG_LINE_CHARS = 150
 # Lines hold no newline, so these two marks cannot occur in a text by chance.
 NEW_CHUNK, SAME_CHUNK = "\nB", "\nI"
+RUN_WORDS = 25
+# Six characters count as a word, for scripts without blanks. A line with enough words of its own takes the next one along.
+RUN = rf"(?:[^\S\n]*+\S{{1,6}}+){{{RUN_WORDS}}}[^\n]*+\n[^\n]*+|(?:\s*+\S{{1,6}}+){{{RUN_WORDS}}}[^\n]*+"
+# One match per line, with the run that starts there as its group; long lines start none.
+RUN_OF_EACH_LINE = rf"(?:(?![^\n]{{{LONG_LINE_CHARS}}})(?=({RUN})))?+[^\n]*+\n?+"
+KEPT_CHARS = 300
 
 
 def shifted(values: Column, by: int) -> Column:
@@ -66,11 +74,24 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     return chunks.where(several | (F.col("second") == 0) & (F.length("chunk") >= LONG_LINE_CHARS)).drop("second")
 
 
+def line_runs(docs: DataFrame) -> DataFrame:
+    """The shortest runs of lines with enough words from each short line on and up to each, in the columns of ``line_chunks``."""
+    texts = docs.where(F.length("text") > 0).select(*row_key(), "text", F.size(F.split("text", "\n", -1)).alias("size"))
+    # Runs up to a line are those from it on in the reversed text, and stay reversed.
+    both = F.array(*(F.regexp_extract_all(text, F.lit(RUN_OF_EACH_LINE), F.lit(1)) for text in (F.col("text"), F.reverse("text"))))
+    runs = texts.select(*KEY, "size", F.posexplode(both).alias("back", "runs")).select(*KEY, "size", "back", F.posexplode("runs").alias("at", "chunk"))
+    runs = runs.withColumn("lines", F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"))) + 1).where("lines > 1")
+    line = F.when(F.col("back") == 1, F.col("size") - F.col("at") - F.col("lines")).otherwise(F.col("at"))
+    # A run may end in a very long line, which a digest stands for.
+    short = F.when(F.length("chunk") > 2 * KEPT_CHARS, F.concat(F.substring("chunk", 1, KEPT_CHARS), F.sha2("chunk", 256))).otherwise(F.col("chunk"))
+    return runs.select(*KEY, line.alias("line"), short.alias("chunk"), "lines")
+
+
 def removed_lines(docs: DataFrame, folder: str) -> DataFrame:
     """Keys of documents and ``gone``, the sorted numbers of the lines that repeat an earlier document's or place's chunk."""
     # 128 bits name a chunk. Its bytes are compared all the same: where the least and the greatest are equal, all are.
     names, place = ["hash", "check"], F.struct(*KEY, "line")
-    chunks = line_chunks(docs).withColumns({"hash": F.xxhash64("chunk"), "check": F.xxhash64(F.lit(1), "chunk")})
+    chunks = line_chunks(docs).unionByName(line_runs(docs)).withColumns({"hash": F.xxhash64("chunk"), "check": F.xxhash64(F.lit(1), "chunk")})
     groups = chunks.groupBy(*names).agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
     first = stage(docs.sparkSession, groups.where("n > 1 AND least = greatest").select(*names, "first"), folder)
     again = chunks.drop("chunk").join(first, names).where(place > F.col("first"))

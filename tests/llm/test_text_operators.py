@@ -60,9 +60,8 @@ def test_shared_passages_go_and_every_line_survives_somewhere(spark, docs):
     after = {r.doc_id: r for r in line_dedup.drop_repeated_lines(before).collect()}
     assert after[0].lines_removed == 0 and after[0].text == rows[0][1]
     for i in (1, 2, 3):
-        # Up to three short lines at either end of the passage may stay; the long line always goes.
         assert long_line not in after[i].text
-        assert not any(f"short line {k} of" in after[i].text for k in range(3, 9))
+        assert not any(f"short line {k} of" in after[i].text for k in range(12))
         assert {f"own start {i}", f"own middle {i}", f"own end {i}"} <= set(after[i].text.split("\n"))
     assert [after[i].text for i, _ in enumerate(ODD, 100)] == ODD
     cut = line_dedup.drop_repeated_lines(docs)
@@ -70,6 +69,19 @@ def test_shared_passages_go_and_every_line_survives_somewhere(spark, docs):
     assert lines(docs.collect()) <= lines(cut.collect()) and cut.count() == docs.count()
 
 
+def test_shared_passages_of_few_short_lines_go_whole(spark):
+    # Made-up passages of 3 to 6 lines and at least 50 words, each between other short lines in two texts.
+    word = lambda: "".join(random.choices("abcdefgh", k=4))
+    line = lambda n: " ".join(word() for _ in range(n))
+    passages = [[line(n) for n in sizes] for sizes in ([20, 20, 20], [3, 27, 22], [24, 24, 3], [13] * 4, [2, 15, 15, 18, 2], [9] * 6) for _ in range(10)]
+    passages += [["日本語" * 20 + str(k), "", "文章" * 30 + str(k), "終" * 40] for k in range(5)]
+    rows = [(2 * k + i, "\n".join([line(5), line(6), *p, line(4), line(7)])) for k, p in enumerate(passages) for i in (0, 1)]
+    after = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, text in rows:
+        lines = text.split("\n")
+        assert after[k] == (lines[:2] + lines[-2:] if k % 2 else lines)
+
+
 def test_simhash_groups_match_all_pairs(docs):
     def fingerprint(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))))
