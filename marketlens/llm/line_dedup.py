@@ -56,7 +56,7 @@ def marked_chunks(lines: Column, rolling: Column, lowest: bool) -> Column:
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk that may be removed: ``no_id``, ``id``, ``line`` (its first), ``lines`` and ``chunk``."""
+    """One row per chunk that may be removed: the row key, ``line`` (its first), ``lines`` and ``chunk``."""
     # The arrays are made in steps, each used more than once in the next, so that none is computed anew per line.
     lines = docs.where(F.length("text") > 0).select(*row_key(), F.split("text", "\n", -1).alias("lines"))
     hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
@@ -105,9 +105,8 @@ def drop_repeated_lines(docs: DataFrame, folder: str | None = None) -> DataFrame
     The first occurrence, by document id and then by line, stays; so each line
     of the collection survives somewhere. Chunks of one short line are never
     removed. Null and empty texts stay as they are; a text whose lines are all
-    repeats becomes empty. Rows that repeat an id are treated as one document:
-    they lose the lines that any of them repeats from elsewhere. Rows without an
-    id count as the last. Repeated chunks' hashes are written under ``folder``, or else under
+    repeats becomes empty. Rows that repeat both id and text are treated as one
+    document; those that repeat an id alone are not. Rows without an id count as the last. Repeated chunks' hashes are written under ``folder``, or else under
     the session's shared checkpoint folder.
     """
     folder = folder or new_run_dir(docs.sparkSession, "line_dedup")

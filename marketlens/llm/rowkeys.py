@@ -1,17 +1,17 @@
-"""Keys that name a document's row, also where its id is missing."""
+"""Keys that name a document's row, also where its id is missing or repeated."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY = ["no_id", "id"]
+KEY = ["no_id", "id", "text_hash"]
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
-    """``no_id`` and ``id``: the document's id, or a hash of its text where the id is null.
+    """``no_id``, ``id`` and ``text_hash``: the document's id, or a hash of its text where the id is null, and that hash for every row.
 
-    Neither is ever null, and rows with an id sort before those without one.
-    Rows that repeat an id share a key.
+    None is ever null, and rows with an id sort before those without one.
+    Rows that repeat an id share a key only where their texts are equal.
     """
-    return [F.col(doc_id).isNull().alias("no_id"), F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)).alias("id")]
+    return [F.col(doc_id).isNull().alias("no_id"), F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)).alias("id"), F.xxhash64(text).alias("text_hash")]

@@ -50,15 +50,15 @@ def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``no_id``, ``id`` and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """The row key and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             prints = np.fromiter((fingerprint(t.as_py(), size) for t in texts), np.uint64, len(texts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("no_id"), batch.column("id"), pa.array(prints)], [*KEY, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, KEY), pa.array(prints)], [*KEY, "fingerprint"])
 
-    return docs.select(*row_key(), "text").mapInArrow(run, "no_id boolean, id long, fingerprint long")
+    return docs.select(*row_key(), "text").mapInArrow(run, "no_id boolean, id long, text_hash long, fingerprint long")
 
 
 def forest(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +152,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: in
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row of each group of near-duplicates: that with the least id, or of rows repeating it, the first by text."""
+    """One row of each group of near-duplicates: that with the least id, or of rows repeating it, the one with the least hash of its text."""
     folder = new_run_dir(docs.sparkSession, "simhash")
     prints = stage(docs.sparkSession, fingerprints(docs, size), folder)
     chosen = fingerprint_classes(prints, radius, folder).select("first.*").distinct()

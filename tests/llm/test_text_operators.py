@@ -82,6 +82,15 @@ def test_shared_passages_of_few_short_lines_go_whole(spark):
         assert after[k] == (lines[:2] + lines[-2:] if k % 2 else lines)
 
 
+def test_different_texts_of_one_id_are_different_documents(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in ("first", "second", "third")]
+    rows = spark.createDataFrame([(1, t) for t in texts] + [(1, texts[0]), (2, texts[1])], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one_of_each_group(rows).collect()) == [(1, t) for t in texts]
+    shared = "a long line that two texts share " * 8
+    rows = spark.createDataFrame([(0, f"start\n{shared}"), (1, f"own\n{shared}"), (1, "other\nunique line")], "doc_id long, text string")
+    assert {r.text for r in line_dedup.drop_repeated_lines(rows).collect()} == {f"start\n{shared}", "own", "other\nunique line"}
+
+
 def test_simhash_groups_match_all_pairs(docs):
     def fingerprint(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))))
