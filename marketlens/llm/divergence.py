@@ -12,6 +12,7 @@ integers, so results are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +20,32 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.wordhash import slices
 from marketlens.sources.store import new_run_dir, stage
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms are runs of letters and of characters beyond ASCII; A-Z become lower case, all other bytes separate terms.
+TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 SCALE = 1_000_000_000
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 MOST_TERMS = (1 << 31) - 1
-SHARD_TERMS = 1_000_000  # terms of one vocabulary, which its vectorizer keeps on the driver and on each executor
+SHARD_TERMS = 4_000_000  # terms at most of one vocabulary, which its vectorizer keeps on the driver and on each executor
 PAIRS_AT_ONCE = 1 << 18
 
 
 def term_lists(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and ``terms`` of every document, each term led by its language and a zero character."""
-    lang, source, text = (F.coalesce(c, F.lit("")) for c in ("lang", "source", "text"))
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(TERM), 0)
-    return docs.select(lang.alias("lang"), source.alias("source"), F.transform(found, lambda t: F.concat(lang, F.lit("\0"), t)).alias("terms"))
+    """``lang``, ``source`` and ``terms`` of every document, each term led by its quoted language and a zero character."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+            leads = [quote(lang).encode() + b"\0" for lang in batch.column("lang").to_pylist()]
+            joined = [b" ".join([lead + t for t in text.translate(TERM_BYTES).split()]) for lead, text in zip(leads, texts)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ["lang", "source"]), pa.array(joined, pa.string())], ["lang", "source", "terms"])
+
+    rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    joined = rows.mapInArrow(run, "lang string, source string, terms string")
+    return joined.withColumn("terms", F.when(F.col("terms") == "", F.array().cast("array<string>")).otherwise(F.split("terms", " ")))
 
 
 def vocabulary_shards(rows: DataFrame, folder: str, most: int) -> list[DataFrame]:
@@ -55,24 +65,24 @@ def vocabulary_shards(rows: DataFrame, folder: str, most: int) -> list[DataFrame
     return [whole.where(F.col("shard") == k).select("lang", "source", "terms") for k in range(shards)]
 
 
-def source_counts(rows: DataFrame, min_documents: int, folder: str, most: int) -> DataFrame:
-    """``count`` of every kept ``term`` that a ``source`` of a ``lang`` holds."""
+def source_counts(rows: DataFrame, min_documents: int, folder: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """``count`` of every kept term that a ``source`` of a ``lang`` holds, by ``word``, its number; and the ``term`` of each number."""
     spark = rows.sparkSession
-    parts = []
-    for shard in vocabulary_shards(rows, folder, most):
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MOST_TERMS).fit(shard) if shard.take(1) else None
-        if not model:
+    counts = spark.createDataFrame([], "lang string, source string, word long, count long")
+    terms = spark.createDataFrame([], "word long, term string")
+    for k, shard in enumerate(vocabulary_shards(rows, folder, most)):
+        if not shard.take(1):
             continue
+        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MOST_TERMS).fit(shard)
         vector = F.unwrap_udt("vector")
-        entries = F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("n")))
-        summed = model.transform(shard).select("lang", "source", entries.alias("index", "n")).groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("count"))
-        words = pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "term": pa.array(model.vocabulary, pa.string())})
-        term = F.substring_index("term", "\0", -1).alias("term")
-        parts.append(stage(spark, summed.join(spark.createDataFrame(words), "index").select("lang", "source", term, "count"), folder))
-    whole = spark.createDataFrame([], "lang string, source string, term string, count long")
-    for part in parts:
-        whole = whole.union(part)
-    return whole
+        entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("index", "n")
+        word = F.col("index") + F.lit(k << 32)
+        summed = model.transform(shard).select("lang", "source", entries).groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("count"))
+        counts = counts.union(stage(spark, summed.select("lang", "source", word.alias("word"), "count"), folder))
+        numbers = np.arange(len(model.vocabulary)) + (k << 32)
+        named = spark.createDataFrame(pa.table({"word": numbers, "term": pa.array(model.vocabulary, pa.string())}))
+        terms = terms.union(stage(spark, named.select("word", F.substring_index("term", "\0", -1).alias("term")), folder))
+    return counts, terms
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -115,7 +125,7 @@ def shared_terms(held: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(names)]), pa.array(names[pairs % len(names)]), pa.array(sums)], ["a", "b", "value"])
                 start = stop
 
-    lists = held.groupBy("lang", "term").agg(F.collect_list(F.struct("id", "p", "p0")).alias("held"))
+    lists = held.groupBy("word").agg(F.collect_list(F.struct("id", "p", "p0")).alias("held"))
     return lists.select("held").mapInArrow(run, "a long, b long, value long").groupBy("a", "b").agg(F.sum("value").alias("value"))
 
 
@@ -148,21 +158,21 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "divergence")
     rows = stage(spark, term_lists(docs), folder)
-    counts = stage(spark, source_counts(rows, min_documents, folder, shard_terms), folder)
-    by_lang = stage(spark, counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")), folder)
+    counts, names = source_counts(rows, min_documents, folder, shard_terms)
+    by_lang = stage(spark, counts.groupBy("lang", "word").agg(F.sum("count").alias("lang_count")), folder)
     langs = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("held_terms"))
     groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     missing = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(1)
     groups = stage(spark, groups.withColumns({"id": F.monotonically_increasing_id(), "p0": missing}), folder)
     held = counts.join(groups, ["lang", "source"]).withColumn("p", share(F.col("count"), F.col("total"), F.col("terms")))
-    held = stage(spark, held.select("lang", "source", "id", "term", "p", "p0", "terms", "lang_total"), folder)
+    held = stage(spark, held.select("lang", "source", "id", "word", "p", "p0", "terms", "lang_total"), folder)
 
-    names = groups.select("id", "lang", "source")
-    pairs = source_pairs(held, groups).join(names.withColumnRenamed("id", "a"), "a").join(names.select(F.col("id").alias("b"), F.col("source").alias("item")), "b")
+    sources = groups.select("id", "lang", "source")
+    pairs = source_pairs(held, groups).join(sources.withColumnRenamed("id", "a"), "a").join(sources.select(F.col("id").alias("b"), F.col("source").alias("item")), "b")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
-    terms = held.join(by_lang, ["lang", "term"]).withColumn("q", share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))).where("p > q")
-    terms = terms.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
+    above = held.join(by_lang.drop("lang"), "word").withColumn("q", share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))).where("p > q")
+    terms = above.join(names, "word").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).union(terms.withColumn("rank", rank).where(F.col("rank") <= top))
 

@@ -13,7 +13,6 @@ to all tasks in rounds of bounded size.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,8 @@ from marketlens.sources.store import new_run_dir, stage
 
 POSITIVES, NEGATIVES = 5, 3
 LOW, HIGH = 50, 95  # negatives score between these percentages of the positive
-LEAF_ROWS = 64
+LEAF_ROWS = 256
+FIRST_PART = 8  # one of so many leaves is searched before the others
 CHILDREN = 16
 ANCHORS_AT_ONCE = 20_000
 SCORES_AT_ONCE = 1 << 21
@@ -34,32 +34,28 @@ SLACK = 1e-6  # relative; bounds are computed in floating point, scores in whole
 
 
 class CoverTree:
-    """Nodes over rows of equal length; ``members`` holds the rows of each node in one run."""
+    """Nodes over rows of equal length, by levels; ``members`` holds the rows of each node in one run."""
 
     def __init__(self, vectors: np.ndarray):
         squares = (vectors**2).sum(axis=1)
         self.square = squares.max()
         points = np.column_stack([vectors, np.sqrt(self.square - squares)])
         self.members = np.arange(len(points))
-        self.centers, self.radii, self.spans, self.children = [], [], [], []
-        self.add(0, 0, len(points), points)
-        waiting = [0]
-        while waiting:
-            node = waiting.pop()
-            start, stop = self.spans[node]
-            if stop - start <= LEAF_ROWS or self.radii[node] == 0:
-                continue
-            for center, low, high in self.cover(points, self.centers[node], start, stop, self.radii[node] / 2):
-                self.children[node].append(len(self.radii))
-                waiting.append(len(self.radii))
-                self.add(center, low, high, points)
-        self.centers, self.radii = np.array(self.centers), np.array(self.radii)
-
-    def add(self, center: int, start: int, stop: int, points: np.ndarray) -> None:
-        self.centers.append(center)
-        self.radii.append(np.sqrt(((points[self.members[start:stop]] - points[center]) ** 2).sum(axis=1).max()))
-        self.spans.append((start, stop))
-        self.children.append([])
+        nodes = [(0, -1, 0, len(points), self.radius(points, 0, 0, len(points)))]
+        self.levels, done = [0], 0
+        while done < len(nodes):
+            self.levels.append(len(nodes))
+            for parent in range(done, len(nodes)):
+                center, _, start, stop, radius = nodes[parent]
+                if stop - start > LEAF_ROWS and radius > 0:
+                    for child, low, high in self.cover(points, center, start, stop, radius / 2):
+                        nodes.append((child, parent, low, high, self.radius(points, child, low, high)))
+            done = self.levels[-1]
+        self.centers, self.parents, self.starts, self.stops, self.radii = map(np.array, zip(*nodes))
+        self.leaves = np.setdiff1d(np.arange(len(nodes)), self.parents)
+
+    def radius(self, points: np.ndarray, center: int, start: int, stop: int) -> float:
+        return np.sqrt(((points[self.members[start:stop]] - points[center]) ** 2).sum(axis=1).max())
 
     def cover(self, points: np.ndarray, center: int, start: int, stop: int, radius: float) -> Iterator[tuple[int, int, int]]:
         """Deal a node's rows to centers that lie far apart, until all are within the radius or there are ``CHILDREN``."""
@@ -77,13 +73,16 @@ class CoverTree:
         bounds = start + np.searchsorted(owner[order], np.arange(len(centers) + 1))
         return ((c, a, b) for c, a, b in zip(centers, bounds.tolist(), bounds[1:].tolist()) if a < b)
 
-    def bounds(self, queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and greatest inner product that each query (rows) can have with the rows of each node (columns)."""
+    def reached(self, queries: np.ndarray, vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each query (rows) and leaf (columns): whether a descent with scores from low to high gets there, and the greatest score in the leaf."""
         both = (queries**2).sum(axis=1)[:, None] + self.square
         apart = np.sqrt(np.maximum(both - 2 * queries @ vectors[self.centers].T, 0))
         slack = SLACK * both + 1
-        low, high = (both - (apart + self.radii) ** 2) / 2, (both - np.maximum(apart - self.radii, 0) ** 2) / 2
-        return low - slack, high + slack
+        greatest = (both - np.maximum(apart - self.radii, 0) ** 2) / 2 + slack
+        open_ = (greatest >= low[:, None]) & ((both - (apart + self.radii) ** 2) / 2 - slack <= high[:, None])
+        for a, b in zip(self.levels[1:], self.levels[2:]):
+            open_[:, a:b] &= open_[:, self.parents[a:b]]
+        return open_[:, self.leaves], greatest[:, self.leaves]
 
 
 @dataclass
@@ -93,61 +92,53 @@ class Searches:
     ids: np.ndarray
     labels: np.ndarray
     vectors: np.ndarray
-    anchor: np.ndarray  # of each window: its anchor's place above
+    anchor: np.ndarray  # of each window: its anchor's place above; in order
     low: np.ndarray
     high: np.ndarray
     same_label: bool
     keep: int
 
 
-def best_first(tree: CoverTree, bounds: tuple[list[float], list[float]], window: tuple[float, float], best: list, keep: int, leaf) -> None:
-    """Bring ``best``, the ``keep`` best (score, -id) so far as a heap, up to date with the rows of a tree."""
-    least, greatest = bounds
-    low, high = window
-    waiting = [(-greatest[0], 0)]
-    while waiting:
-        bound, node = heapq.heappop(waiting)
-        if len(best) == keep and -bound < best[0][0]:
-            return
-        if tree.children[node]:
-            for child in tree.children[node]:
-                if greatest[child] >= low and least[child] <= high:
-                    heapq.heappush(waiting, (-min(greatest[child], high), child))
-            continue
-        for found in leaf(node, low, high):
-            if len(best) < keep:
-                heapq.heappush(best, found)
-            elif found > best[0]:
-                heapq.heapreplace(best, found)
-
-
-def search_batch(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, searches: Searches, best: list[list]) -> None:
-    """Bring the best rows of all windows up to date with one batch of rows."""
+def search_batch(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, searches: Searches, best: list[list[tuple[int, int]]]) -> None:
+    """Bring ``best``, the (-score, id) of the best rows of each window, up to date with one batch of rows."""
     tree = CoverTree(vectors)
     ids, labels, members = ids[tree.members], labels[tree.members], vectors[tree.members]
-    starts = np.searchsorted(searches.anchor, np.arange(len(searches.ids) + 1)).tolist()
-    step = max(1, SCORES_AT_ONCE // len(tree.radii))
-    for first in range(0, len(searches.ids), step):
-        least, greatest = tree.bounds(searches.vectors[first : first + step], vectors)
-        for k in range(len(least)):
-            anchor, known = first + k, {}
-            own_id, own_label, query = searches.ids[anchor], searches.labels[anchor], searches.vectors[anchor]
-
-            def leaf(node: int, low: float, high: float) -> Iterator[tuple[int, int]]:
-                if node not in known:
-                    a, b = tree.spans[node]
-                    fit = ((labels[a:b] == own_label) == searches.same_label) & (ids[a:b] != own_id)
-                    scores, names = (members[a:b][fit] @ query).astype(np.int64), ids[a:b][fit]
-                    order = np.lexsort((names, -scores))
-                    known[node] = scores[order], names[order]
-                scores, names = known[node]
-                a = np.searchsorted(-scores, -high, "left")
-                b = min(np.searchsorted(-scores, -low, "right"), a + searches.keep)
-                return zip(scores[a:b].tolist(), (-names[a:b]).tolist())
-
-            bounds = least[k].tolist(), greatest[k].tolist()
-            for w in range(starts[anchor], starts[anchor + 1]):
-                best_first(tree, bounds, (searches.low[w], searches.high[w]), best[w], searches.keep, leaf)
+    first_window = np.searchsorted(searches.anchor, np.arange(len(searches.ids) + 1))
+    wanted = np.flatnonzero(np.diff(first_window))
+    step = max(1, SCORES_AT_ONCE // len(ids))
+    for block in (wanted[i : i + step] for i in range(0, len(wanted), step)):
+        windows = [range(a, b) for a, b in zip(first_window[block].tolist(), first_window[block + 1].tolist())]
+        high = np.array([max(searches.high[w] for w in own) for own in windows])
+        queries, todo = searches.vectors[block], None
+        for last in (False, True):
+            # The best leaves come first; what they hold raises the least score that is still of use.
+            low = np.array([min(-best[w][-1][0] if len(best[w]) == searches.keep else searches.low[w] for w in own) for own in windows])
+            reached, greatest = tree.reached(queries, vectors, low, high)
+            if last:
+                reached &= todo
+            else:
+                promising = np.where(reached, greatest, -np.inf)
+                part = min(len(tree.leaves), max(1, len(tree.leaves) // FIRST_PART))
+                now = reached & (promising >= -np.partition(-promising, part - 1, axis=1)[:, part - 1 : part])
+                reached, todo = now, reached & ~now
+            scores = np.full((len(block), len(ids)), -np.inf)
+            for leaf, rows in zip(tree.leaves, reached.T):
+                a, b = tree.starts[leaf], tree.stops[leaf]
+                if rows.all():
+                    scores[:, a:b] = queries @ members[a:b].T
+                elif rows.any():
+                    scores[rows, a:b] = queries[rows] @ members[a:b].T
+            for k, anchor in enumerate(block.tolist()):
+                fit = (scores[k] >= low[k]) & (scores[k] <= high[k]) & (scores[k] > -np.inf)
+                fit &= ((labels == searches.labels[anchor]) == searches.same_label) & (ids != searches.ids[anchor])
+                found = np.flatnonzero(fit)
+                order = np.lexsort((ids[found], -scores[k][found]))
+                costs, names = -scores[k][found][order], ids[found][order]
+                for w in windows[k]:
+                    a = np.searchsorted(costs, -searches.high[w])
+                    b = min(a + searches.keep, np.searchsorted(costs, -searches.low[w], "right"))
+                    if a < b:
+                        best[w] = sorted([*best[w], *zip(costs[a:b].tolist(), names[a:b].tolist())])[: searches.keep]
 
 
 def search(rows: DataFrame, searches: Searches) -> DataFrame:
@@ -161,7 +152,7 @@ def search(rows: DataFrame, searches: Searches) -> DataFrame:
             if batch.num_rows:
                 ids, labels = (np.asarray(batch.column(c)) for c in ("id", "label"))
                 search_batch(ids, labels, matrix(batch.column("vector"), wanted.vectors.shape[1]), wanted, best)
-        found = [(w, -name, score) for w, rows in enumerate(best) for score, name in rows]
+        found = [(w, name, -int(cost)) for w, rows in enumerate(best) for cost, name in rows]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["window", "id", "score"])
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ END = 2
 PACKET = 64
 UNIT = 1 << 16  # deficits are counted in so many parts of a token
 QUEUES = 256
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 19
 IDS = ArrayType(IntegerType())
 
 
@@ -41,12 +42,26 @@ class WordIds(dict):
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of whole texts. New words are encoded in one call, which costs far less than one for each."""
+        words = [t.split() for t in texts]
+        ids = [[*map(self.get, text)] for text in words]
+        new = list({w for text, known in zip(words, ids) for w, i in zip(text, known) if i is None})
+        if not new:
+            return [*map(b"".join, ids)]
+        encoded = self.tokenizer.encode([w.decode(errors="replace") for w in new], is_pretokenized=True, add_special_tokens=False)
+        data, ends = np.array(encoded.ids, "<u4").tobytes(), 4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)))
+        found = {w: data[a:b] for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist())}
+        if len(self) + len(found) > KNOWN_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
+        self.update(found)
+        return [b"".join([found[w] if i is None else i for w, i in zip(text, known)]) for text, known in zip(words, ids)]
+
+
+@lru_cache(maxsize=1)
+def word_ids(model: str) -> WordIds:
+    """The words known to this Python process, kept for its later tasks."""
+    return WordIds(model)
 
 
 def tokenized(docs: DataFrame, model: str, end: int) -> DataFrame:
@@ -56,11 +71,11 @@ def tokenized(docs: DataFrame, model: str, end: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = WordIds(model), {}
+        words, before = word_ids(model), {}
         last = np.array([end], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
             texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-            ids = [b"".join([*map(words.__getitem__, t.as_py().split()), last]) for t in texts]
+            ids = [found + last for found in words.encode(texts.to_pylist())]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             places = []
             for source, n in zip(batch.column("source").to_pylist(), sizes.tolist()):
