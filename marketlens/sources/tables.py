@@ -24,6 +24,10 @@ TABLE_NAMES = (
     "visit",
     "support_ticket",
     "territory_exception",
+    "setup_record",
+    "delivery_note",
+    "document_request",
+    "portal_user",
 )
 
 

@@ -24,6 +24,10 @@ TABLES = (
     "visit",
     "support_ticket",
     "territory_exception",
+    "setup_record",
+    "delivery_note",
+    "document_request",
+    "portal_user",
 )
 
 
