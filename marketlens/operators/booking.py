@@ -853,6 +853,54 @@ SELECT request_id, prefix || CASE WHEN length(counter::VARCHAR) >= 5 THEN counte
 FROM c
 """
 
+# What the names of each kind of document consist of before the counter; a NULL part counts as empty.
+NAME_PREFIXES = {"Delivery Note": ("delivery_note", "territory", "-DN-"), "Item Listing": ("listing", "LST-", "item", "-"), "Support Ticket": ("support_ticket", "TKT-")}
+
+
+def document_numbers_other_kinds(spark: SparkSession, source) -> DataFrame:
+    """Names for delivery notes, listings and tickets entered in the field, continuing each prefix's largest counter.
+
+    A repeated request counts once. Numbering runs per prefix and hour, so the
+    one prefix of all tickets is spread over many tasks.
+    """
+    t = tables(spark, source)
+    prefix, used = F.lit(None).cast("string"), None
+    for kind, (table, *parts) in NAME_PREFIXES.items():
+        named = F.concat(*(F.coalesce(p, F.lit("")) if p in ("territory", "item") else F.lit(p) for p in parts))
+        prefix = F.when(F.col("kind") == kind, named).otherwise(prefix)
+        part = lambda k: F.regexp_extract("name", r"(?s)^(.*-)([0-9]+)\z", k)
+        numbers = t.read(table).select(F.lit(kind).alias("kind"), part(1).alias("prefix"), part(2).alias("number")).where(F.col("number") != "")
+        largest = numbers.groupBy("kind", "prefix").agg(F.max(F.col("number").cast("decimal(38,0)")).alias("used"))
+        used = largest if used is None else used.union(largest)
+    first = t.document_request.groupBy("request_id").agg(F.min(F.struct("requested_at", "kind", "territory", "item")).alias("r")).select("request_id", "r.*")
+    new = first.where(F.col("kind").isin(*NAME_PREFIXES)).select("request_id", "kind", "requested_at", prefix.alias("prefix"))
+    numbered = sequence_within(new, "prefix", ["requested_at", "request_id"], "requested_at").join(used, ["kind", "prefix"], "left")
+    counter = (F.coalesce("used", F.lit(0)).cast("decimal(38,0)") + F.col("seq")).cast("string")
+    padded = F.when(F.length(counter) < 5, F.lpad(counter, 5, "0")).otherwise(counter)
+    return numbered.select("request_id", "kind", F.concat("prefix", padded).alias("name"))
+
+
+DOCUMENT_NUMBERS_OTHER_KINDS_SQL = """
+WITH n AS (
+  SELECT DISTINCT request_id, kind, requested_at,
+         CASE kind WHEN 'Delivery Note' THEN coalesce(territory, '') || '-DN-' WHEN 'Item Listing' THEN 'LST-' || coalesce(item, '') || '-' ELSE 'TKT-' END AS prefix
+  FROM document_request WHERE kind IN ('Delivery Note', 'Item Listing', 'Support Ticket')
+),
+taken AS (
+  SELECT 'Delivery Note' AS kind, name FROM delivery_note UNION ALL SELECT 'Item Listing', name FROM listing UNION ALL SELECT 'Support Ticket', name FROM support_ticket
+),
+used AS (
+  SELECT x.kind, x.prefix, max(CAST(substr(t.name, length(x.prefix) + 1) AS HUGEINT)) AS used
+  FROM (SELECT DISTINCT kind, prefix FROM n) x JOIN taken t ON t.kind = x.kind AND starts_with(t.name, x.prefix)
+  WHERE regexp_full_match(substr(t.name, length(x.prefix) + 1), '[0-9]+') GROUP BY 1, 2
+),
+c AS (
+  SELECT n.*, (coalesce(u.used, 0) + row_number() OVER (PARTITION BY n.prefix ORDER BY n.requested_at, n.request_id))::VARCHAR AS counter
+  FROM n LEFT JOIN used u USING (kind, prefix)
+)
+SELECT request_id, kind, prefix || CASE WHEN length(counter) < 5 THEN lpad(counter, 5, '0') ELSE counter END AS name FROM c
+"""
+
 FREQUENCY_STEPS = {
     "Daily": ("day", 1),
     "Weekly": ("day", 7),

@@ -226,10 +226,10 @@ FROM inv i JOIN acc a USING (company) WHERE i.platform_commission <> 0
 """
 
 
-def first_receipts(payments: DataFrame) -> DataFrame:
-    """Per invoice, the first submitted Receive payment referencing it (posting_date, then name)."""
+def first_receipts(payments: DataFrame, arrival: str = "posting_date") -> DataFrame:
+    """Per invoice, the first submitted Receive payment referencing it, by the column ``arrival``, then name."""
     refs = payments.select(
-        F.col("name").alias("payment"), "payment_type", "docstatus", "posting_date",
+        F.col("name").alias("payment"), "payment_type", "docstatus", "posting_date", F.col(arrival).alias("arrival"),
         child_fields("references", ["reference_doctype", "reference_name"]),
     ).where(
         (F.col("payment_type") == "Receive")
@@ -237,16 +237,16 @@ def first_receipts(payments: DataFrame) -> DataFrame:
         & (F.col("reference_doctype") == "Sales Invoice")
     )
     return refs.groupBy(F.col("reference_name").alias("invoice")).agg(
-        F.min(F.struct("posting_date", "payment")).alias("first")
+        F.min(F.struct("arrival", "payment", "posting_date")).alias("first")
     ).select("invoice", F.col("first.payment").alias("payment"), F.col("first.posting_date").alias("posting_date"))
 
 
-def referral_settlement_rows_for(t: Tables, payments: DataFrame) -> DataFrame:
+def referral_settlement_rows_for(t: Tables, payments: DataFrame, arrival: str = "posting_date") -> DataFrame:
     """Settlements of eligible invoices (submitted, with a code and a non-zero referral amount) by ``payments``."""
     inv = with_commissions(submitted_invoices(t), t.referral_code).where(
         not_blank("referral_code") & (F.col("referral_commission") != 0)
     )
-    first = first_receipts(payments)
+    first = first_receipts(payments, arrival)
     eligible = inv.select(F.col("name").alias("invoice"), F.col("referral_commission").alias("amount"))
     return eligible.join(first, "invoice", "inner").select("invoice", "payment", "posting_date", "amount")
 
@@ -310,6 +310,19 @@ WHERE i.referral_code IS NOT NULL AND trim(i.referral_code) <> '' AND i.referral
 """
 
 
+STREAMED_SETTLEMENT_SQL = f"""
+WITH {COMMISSION_CTE_SQL},
+firstpay AS (
+  SELECT r.reference_name AS invoice, arg_min((p.name, p.posting_date), (p.modified, p.name)) AS first
+  FROM payment p, unnest(p."references") AS u(r)
+  WHERE p.payment_type = 'Receive' AND p.docstatus = 1 AND r.reference_doctype = 'Sales Invoice' GROUP BY 1
+)
+SELECT i.name AS invoice, f.first[1] AS payment, f.first[2] AS posting_date, i.referral_commission AS amount
+FROM inv i JOIN firstpay f ON f.invoice = i.name
+WHERE i.referral_code IS NOT NULL AND trim(i.referral_code) <> '' AND i.referral_commission <> 0
+"""
+
+
 def referral_counters_df(t: Tables) -> DataFrame:
     codes = t.referral_code.select("code")
     registrations = t.trade_party.groupBy(F.col("referral_code_used").alias("code")).agg(
@@ -391,49 +404,53 @@ PRICE_CEILING_VIOLATIONS_SQL = f"WITH {INVOICE_LINE_CEILING_CTE_SQL} SELECT * FR
 
 
 # Referral accounts every company needs: (account name, account type, parent group of the default account).
+# Each company's referral accounts: name, type, and the default account that they stand beside.
 REFERRAL_ACCOUNTS = (
-    ("Referral Commission Payable", "Payable", "Accounts Payable"),
-    ("Referral Commission Expense", "Expense Account", "Indirect Expenses"),
+    ("Referral Commission Payable", "Payable", "default_payable_account"),
+    ("Referral Commission Expense", "Expense Account", "default_expense_account"),
 )
 
 
-def missing_referral_accounts(spark: SparkSession, source, existing: DataFrame | None = None) -> DataFrame:
-    """Per company, the referral payable and expense accounts still to create, named '<account> - <abbr>'.
+def absent_referral_accounts(t: Tables) -> DataFrame:
+    """The referral accounts that companies lack, with the default account beside which each belongs and that one's parent."""
+    companies, accounts = (t.setup_record.where(F.col("kind") == k) for k in ("Company", "Account"))
+    needed = F.array(*(
+        F.struct(
+            F.concat(F.lit(f"{name} - "), F.coalesce("abbr", F.lit(""))).alias("account"), F.lit(kind).alias("account_type"),
+            blank_as_null(default).alias("default_account"),
+        )
+        for name, kind, default in REFERRAL_ACCOUNTS
+    ))
+    wanted = companies.select(F.col("name").alias("company"), F.inline(needed)).join(accounts.select(F.col("name").alias("account")), "account", "left_anti")
+    parents = accounts.select(F.col("name").alias("default_account"), blank_as_null("parent_account").alias("parent_account"))
+    return wanted.join(parents, "default_account", "left")
 
-    ``existing`` is a one-column frame of account names already in the chart
-    (none by default). Each account goes under the parent of the company's
-    default account of its kind.
-    """
-    t = tables(spark, source)
-    companies = journal_accounts(spark, t.sales_invoice).select(
-        "company", F.regexp_extract("receivable_account", r" - (.*)$", 1).alias("abbr")
-    )
-    wanted = companies.select(
-        "company",
-        F.inline(
-            F.array(*[
-                F.struct(
-                    F.concat(F.lit(f"{name} - "), F.col("abbr")).alias("account"),
-                    F.lit(kind).alias("account_type"),
-                    F.concat(F.lit(f"{parent} - "), F.col("abbr")).alias("parent_account"),
-                )
-                for name, kind, parent in REFERRAL_ACCOUNTS
-            ])
-        ),
-    )
-    if existing is not None:
-        wanted = wanted.join(existing.toDF("account"), "account", "left_anti")
-    return wanted.select("company", "account", "account_type", "parent_account")
+
+def missing_referral_accounts(spark: SparkSession, source) -> DataFrame:
+    """Per company, the referral accounts still to create, each under the parent group of the company's default account."""
+    found = absent_referral_accounts(tables(spark, source)).where(F.col("parent_account").isNotNull())
+    return found.select("company", "account", "account_type", "parent_account")
 
 
-MISSING_REFERRAL_ACCOUNTS_SQL = r"""
-WITH c AS (
-  SELECT DISTINCT company,
-         upper(array_to_string(list_transform(regexp_split_to_array(trim(company), '\s+'), lambda w: substr(w, 1, 1)), '')) AS abbr
-  FROM sales_invoice
+def referral_account_warnings(spark: SparkSession, source) -> DataFrame:
+    """The missing referral accounts that cannot be created, as their default account is absent or has no parent group."""
+    return absent_referral_accounts(tables(spark, source)).where(F.col("parent_account").isNull()).select("company", "account", "default_account")
+
+
+_ABSENT_ACCOUNTS_CTE_SQL = """
+WITH w AS (
+  SELECT name AS company, 'Referral Commission Payable - ' || coalesce(abbr, '') AS account, 'Payable' AS account_type, default_payable_account AS d
+  FROM setup_record WHERE kind = 'Company'
+  UNION ALL
+  SELECT name, 'Referral Commission Expense - ' || coalesce(abbr, ''), 'Expense Account', default_expense_account FROM setup_record WHERE kind = 'Company'
+),
+m AS (
+  SELECT w.company, w.account, w.account_type, CASE WHEN trim(w.d) <> '' THEN w.d END AS default_account,
+         (SELECT CASE WHEN trim(a.parent_account) <> '' THEN a.parent_account END FROM setup_record a WHERE a.kind = 'Account' AND a.name = w.d) AS parent_account
+  FROM w WHERE w.account NOT IN (SELECT name FROM setup_record WHERE kind = 'Account')
 )
-SELECT company, 'Referral Commission Payable - ' || abbr AS account, 'Payable' AS account_type,
-       'Accounts Payable - ' || abbr AS parent_account FROM c
-UNION ALL
-SELECT company, 'Referral Commission Expense - ' || abbr, 'Expense Account', 'Indirect Expenses - ' || abbr FROM c
 """
+
+MISSING_REFERRAL_ACCOUNTS_SQL = _ABSENT_ACCOUNTS_CTE_SQL + "SELECT company, account, account_type, parent_account FROM m WHERE parent_account IS NOT NULL"
+
+REFERRAL_ACCOUNT_WARNINGS_SQL = _ABSENT_ACCOUNTS_CTE_SQL + "SELECT company, account, default_account FROM m WHERE parent_account IS NULL"

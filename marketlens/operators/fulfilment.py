@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.exprs import blank_as_null, half_even_ratio, in_date_range
+from marketlens import params
+from marketlens.functions.exprs import QTY, blank_as_null, half_even_ratio, in_date_range
+from marketlens.sources.tables import Tables, child_fields, tables
 
 BOOKING_COLUMNS = ["delivery_note", "sales_order", "customer", "territory", "courier_partner", "status", "warning", "booked_on"]
 
@@ -64,7 +66,11 @@ def courier_performance_df(bookings: DataFrame, from_date=None, to_date=None, co
     b = bookings.where(F.col("courier_partner").isNotNull() & in_date_range("booked_on", from_date, to_date))
     if courier_partner is not None:
         b = b.where(F.col("courier_partner") == courier_partner)
-    agg = b.groupBy("courier_partner").agg(
+    return outcomes_by_courier(b).orderBy(F.desc("delivered_pct"), "courier_partner")
+
+
+def outcomes_by_courier(bookings: DataFrame) -> DataFrame:
+    agg = bookings.groupBy("courier_partner").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(F.col("status") == "Delivered").alias("delivered"),
         F.count_if(F.col("status") == "Failed").alias("failed"),
@@ -73,9 +79,67 @@ def courier_performance_df(bookings: DataFrame, from_date=None, to_date=None, co
     return agg.select(
         "courier_partner", "bookings", "delivered", "failed", "returned",
         half_even_ratio("delivered", "bookings", 1, times=100).cast("decimal(5,1)").alias("delivered_pct"),
-    ).orderBy(F.desc("delivered_pct"), "courier_partner")
+    )
 
 
 def assign_couriers(spark: SparkSession, notes: DataFrame, parties: DataFrame, couriers: DataFrame, coverage: DataFrame,
                     booked: DataFrame | None = None) -> DataFrame:
     return assign_couriers_df(notes, parties, preferred_couriers(couriers, coverage), booked)
+
+
+def note_bookings(t: Tables) -> DataFrame:
+    """The courier bookings of all delivery notes."""
+    return t.delivery_note.select(F.col("name").alias("delivery_note"), child_fields("bookings", ["courier_partner", "status", "booked_on", "cost"]))
+
+
+def courier_performance(spark: SparkSession, source, from_date=None, to_date=None, courier_partner=None) -> DataFrame:
+    """Per courier partner, the bookings of a date range and what became of them."""
+    return courier_performance_df(note_bookings(tables(spark, source)), from_date, to_date, courier_partner)
+
+
+def courier_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Like ``courier_performance`` over all dates, with the bookings that name no courier as a row of their own."""
+    return outcomes_by_courier(note_bookings(tables(spark, source)))
+
+
+COURIER_PERFORMANCE_SQL = """
+WITH b AS (SELECT b.* FROM delivery_note d, unnest(d.bookings) AS u(b) WHERE b.courier_partner IS NOT NULL)
+SELECT courier_partner, count(*)::BIGINT AS bookings, count(*) FILTER (status = 'Delivered') AS delivered,
+       count(*) FILTER (status = 'Failed') AS failed, count(*) FILTER (status = 'Returned') AS returned,
+       round_even(100.0 * count(*) FILTER (status = 'Delivered') / count(*), 1)::DECIMAL(5,1) AS delivered_pct
+FROM b GROUP BY 1
+"""
+
+
+def delivery_backlog(spark: SparkSession, source, as_of=params.AS_OF) -> DataFrame:
+    """Goods ordered but not yet delivered, per open order and item, with the days they are late at ``as_of``."""
+    t = tables(spark, source)
+    orders = t.sales_order.where((F.col("docstatus") == 1) & ~F.col("status").isin("Closed", "Completed"))
+    late = F.greatest(F.coalesce(F.datediff(F.lit(as_of), "delivery_date"), F.lit(0)), F.lit(0))
+    lines = orders.select(F.col("name").alias("sales_order"), "customer", late.alias("days_late"), child_fields("items", ["item_code", "qty"]))
+    ordered = lines.where("item_code IS NOT NULL").groupBy("sales_order", "item_code", "customer", "days_late").agg(F.sum(F.coalesce("qty", F.lit(0))).alias("ordered"))
+    notes = t.delivery_note.where(F.col("docstatus") == 1).select(child_fields("items", ["sales_order", "item_code", "qty", "rejected_qty"]))
+    accepted = F.coalesce("qty", F.lit(0)) - F.coalesce("rejected_qty", F.lit(0))
+    delivered = notes.groupBy("sales_order", "item_code").agg(F.sum(accepted).alias("delivered"))
+    rows = ordered.join(delivered, ["sales_order", "item_code"], "left").withColumn("delivered", F.coalesce("delivered", F.lit(0)))
+    remaining = F.col("ordered") - F.col("delivered")
+    return rows.where(remaining > 0).select(
+        "sales_order", "item_code", "customer", F.col("ordered").cast(QTY).alias("ordered"), F.col("delivered").cast(QTY).alias("delivered"),
+        remaining.cast(QTY).alias("remaining"), "days_late",
+    )
+
+
+DELIVERY_BACKLOG_SQL = """
+WITH o AS (
+  SELECT s.name, x.item_code, any_value(s.customer) AS customer, sum(coalesce(x.qty, 0)) AS ordered, any_value(s.delivery_date) AS due
+  FROM sales_order s, unnest(s.items) AS u(x)
+  WHERE s.docstatus = 1 AND s.status NOT IN ('Closed', 'Completed') AND x.item_code IS NOT NULL GROUP BY 1, 2
+),
+d AS (
+  SELECT x.sales_order, x.item_code, sum(coalesce(x.qty, 0) - coalesce(x.rejected_qty, 0)) AS delivered
+  FROM delivery_note n, unnest(n.items) AS u(x) WHERE n.docstatus = 1 GROUP BY 1, 2
+)
+SELECT o.name AS sales_order, o.item_code, o.customer, o.ordered::DECIMAL(18,3) AS ordered, coalesce(d.delivered, 0)::DECIMAL(18,3) AS delivered,
+       (o.ordered - coalesce(d.delivered, 0))::DECIMAL(18,3) AS remaining, greatest(coalesce(DATE '2025-12-31' - o.due, 0), 0)::INTEGER AS days_late
+FROM o LEFT JOIN d ON d.sales_order = o.name AND d.item_code = o.item_code WHERE o.ordered > coalesce(d.delivered, 0)
+"""

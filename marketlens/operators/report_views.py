@@ -8,11 +8,14 @@ recomputed from the summed parts, never summed themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import half_even_ratio
-from marketlens.operators import reports
+from marketlens.functions.sqltext import half_even_div
+from marketlens.operators import fulfilment, reports
 from marketlens.sources.tables import tables
 
 
@@ -266,3 +269,51 @@ def item_wise_sales_totals(spark: SparkSession, source) -> DataFrame:
     invoices = t.sales_invoice.where((F.col("docstatus") == 1) & (F.size("items") > 0)).agg(F.countDistinct("name").alias("order_count"))
     return with_total_row(reports.item_wise_sales(spark, t), "item_code", ["qty", "revenue"], {"avg_rate": half_even_ratio("revenue", "qty", 2)},
                           invoices, [F.desc("revenue"), F.col("item_code")])
+
+
+# Reports with a line of grand totals: their query, the columns that add up, and the ratios recomputed from the
+# totals as (100 or 1 times) one total by another, rounded to some decimals.
+TOTALLED = {
+    "gmv_commission_summary": (reports.gmv_commission_summary, ("invoice_count", "gmv", "platform_commission", "referral_commission"), {}),
+    "sales_trend": (reports.sales_trend, ("invoice_count", "gmv"), {"avg_value": (1, "gmv", "invoice_count", 2)}),
+    "top_customers": (reports.top_customers, ("order_count", "qty", "revenue"), {}),
+    "top_suppliers": (reports.top_suppliers, ("order_count", "revenue", "active_listings"), {}),
+    "territory_performance": (reports.territory_performance, ("order_count", "gmv", "net_profit", "open_exceptions"), {}),
+    "best_order_bookers": (reports.best_order_bookers, ("order_count", "revenue"), {}),
+    "deal_profitability": (
+        reports.deal_profitability, ("grand_total", "platform_commission", "referral_commission", "net_profit"), {"margin_pct": (100, "net_profit", "grand_total", 2)},
+    ),
+    "sku_profitability": (reports.sku_profitability, ("qty", "revenue", "net_profit"), {"margin_pct": (100, "net_profit", "revenue", 2)}),
+    "supplier_profitability": (reports.supplier_profitability, ("order_count", "revenue", "net_profit"), {"margin_pct": (100, "net_profit", "revenue", 2)}),
+    "referral_leaderboard": (reports.referral_leaderboard, ("times_used", "total_commission_earned"), {}),
+    "courier_performance": (fulfilment.courier_outcomes, ("bookings", "delivered", "failed", "returned"), {"delivered_pct": (100, "delivered", "bookings", 1)}),
+}
+
+
+def report_totals(spark: SparkSession, source) -> DataFrame:
+    """The grand totals of every report in ``TOTALLED``, one row per report and column; 0 where a report has no rows."""
+    t = tables(spark, source)
+    parts = []
+    for name, (query, sums, ratios) in TOTALLED.items():
+        totals = query(spark, t).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+        values = {c: F.col(c) for c in sums} | {c: half_even_ratio(num, den, scale, times=times) for c, (times, num, den, scale) in ratios.items()}
+        rows = F.array(*(F.struct(F.lit(c).alias("measure"), v.cast("decimal(18,3)").alias("value")) for c, v in values.items()))
+        parts.append(totals.select(F.lit(name).alias("report"), F.inline(rows)))
+    return reduce(DataFrame.union, parts)
+
+
+def _report_totals_sql() -> str:
+    couriers = """SELECT count(*) AS bookings, count(*) FILTER (b.status = 'Delivered') AS delivered, count(*) FILTER (b.status = 'Failed') AS failed,
+                  count(*) FILTER (b.status = 'Returned') AS returned FROM delivery_note d, unnest(d.bookings) AS u(b)"""
+    parts = []
+    for name, (_, sums, ratios) in TOTALLED.items():
+        rows = couriers if name == "courier_performance" else getattr(reports, f"{name.upper()}_SQL")
+        scale = lambda c: 0 if c in ("invoice_count", "bookings", "delivered") else 2
+        values = {c: f"coalesce(sum({c}), 0)" for c in sums}
+        values |= {c: half_even_div(f"{times} * sum({num})", scale(num), f"sum({den})", scale(den), digits) for c, (times, num, den, digits) in ratios.items()}
+        cells = ", ".join(f"{{'measure': '{c}', 'value': ({v})::DECIMAL(18,3)}}" for c, v in values.items())
+        parts.append(f"SELECT '{name}' AS report, m.measure, m.value FROM (SELECT unnest([{cells}]) AS m FROM ({rows}))")
+    return " UNION ALL ".join(parts)
+
+
+REPORT_TOTALS_SQL = _report_totals_sql()

@@ -99,13 +99,12 @@ def test_registration_classification_and_fan_out(spark):
     assert ctx["alpha@example.com"] == ("CUST-TP-1", "SUPP-TP-1", "0300 1234567")
 
 
-def test_missing_referral_accounts(spark):
+def test_every_company_has_creates_or_warns_of_its_referral_accounts(spark):
     src = odd_source()
-    out = finance.missing_referral_accounts(spark, src)
-    companies = spark.read.parquet(os.path.join(src, "sales_invoice.parquet")).select("company").distinct().count()
-    assert out.count() == 2 * companies
-    one = out.limit(1).select("account")
-    assert finance.missing_referral_accounts(spark, src, existing=one).count() == 2 * companies - 1
+    setup = spark.read.parquet(os.path.join(src, "setup_record.parquet"))
+    present = setup.where("kind = 'Account' AND name LIKE 'Referral Commission %'").count()
+    found = finance.missing_referral_accounts(spark, src).count() + finance.referral_account_warnings(spark, src).count()
+    assert present + found == 2 * setup.where("kind = 'Company'").count()
 
 
 def test_journal_vouchers_balance(spark):
