@@ -99,12 +99,18 @@ def test_registration_classification_and_fan_out(spark):
     assert ctx["alpha@example.com"] == ("CUST-TP-1", "SUPP-TP-1", "0300 1234567")
 
 
-def test_every_company_has_creates_or_warns_of_its_referral_accounts(spark):
+def test_every_company_has_both_referral_accounts_or_is_told_of(spark):
     src = odd_source()
     setup = spark.read.parquet(os.path.join(src, "setup_record.parquet"))
-    present = setup.where("kind = 'Account' AND name LIKE 'Referral Commission %'").count()
-    found = finance.missing_referral_accounts(spark, src).count() + finance.referral_account_warnings(spark, src).count()
-    assert present + found == 2 * setup.where("kind = 'Company'").count()
+    present = {r.name for r in setup.where("kind = 'Account'").collect()}
+    created = finance.missing_referral_accounts(spark, src).collect()
+    warned = finance.referral_account_warnings(spark, src).collect()
+    assert {r.parent_account for r in created} and not {r.account for r in [*created, *warned]} & present
+    found = {(r.company, r.account) for r in [*created, *warned]}
+    for company in setup.where("kind = 'Company'").collect():
+        for kind in ("Payable", "Expense"):
+            account = f"Referral Commission {kind} - {company.abbr or ''}"
+            assert account in present or (company.name, account) in found
 
 
 def test_journal_vouchers_balance(spark):
