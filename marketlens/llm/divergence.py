@@ -79,9 +79,10 @@ def source_counts(rows: DataFrame, min_documents: int, folder: str, most: int) -
         word = F.col("index") + F.lit(k << 32)
         summed = model.transform(shard).select("lang", "source", entries).groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("count"))
         counts = counts.union(stage(spark, summed.select("lang", "source", word.alias("word"), "count"), folder))
-        numbers = np.arange(len(model.vocabulary)) + (k << 32)
-        named = spark.createDataFrame(pa.table({"word": numbers, "term": pa.array(model.vocabulary, pa.string())}))
-        terms = terms.union(stage(spark, named.select("word", F.substring_index("term", "\0", -1).alias("term")), folder))
+        # The saved model is one row with all terms in the order of their numbers; Python need not hold them.
+        model.save(f"{folder}/vocabulary/{k}")
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary/{k}/data").select(F.posexplode("vocabulary").alias("index", "term"))
+        terms = terms.union(vocabulary.select(word.alias("word"), F.substring_index("term", "\0", -1).alias("term")))
     return counts, terms
 
 

@@ -32,27 +32,33 @@ END = 2
 PACKET = 64
 UNIT = 1 << 16  # deficits are counted in so many parts of a token
 QUEUES = 256
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 3 << 17
 IDS = ArrayType(IntegerType())
 
 
 class WordIds(dict):
-    """The ids of words as bytes, four to an id; the commonest work is a lookup."""
+    """The ids of words as bytes, four to an id; the commonest work is a lookup.
+
+    When there are ``KNOWN_WORDS``, they become the older ones, and of those only
+    words that are met again are kept.
+    """
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer, self.older = Tokenizer.from_str(model), {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of whole texts. New words are encoded in one call, which costs far less than one for each."""
         words = [t.split() for t in texts]
         ids = [[*map(self.get, text)] for text in words]
-        new = list({w for text, known in zip(words, ids) for w, i in zip(text, known) if i is None})
-        if not new:
-            return [*map(b"".join, ids)]
-        encoded = self.tokenizer.encode([w.decode(errors="replace") for w in new], is_pretokenized=True, add_special_tokens=False)
-        data, ends = np.array(encoded.ids, "<u4").tobytes(), 4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)))
-        found = {w: data[a:b] for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist())}
+        missing = {w for text, known in zip(words, ids) for w, i in zip(text, known) if i is None}
+        found = {w: self.older[w] for w in missing if w in self.older}
+        new = [w for w in missing if w not in found]
+        if new:
+            encoded = self.tokenizer.encode([w.decode(errors="replace") for w in new], is_pretokenized=True, add_special_tokens=False)
+            data, ends = np.array(encoded.ids, "<u4").tobytes(), 4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)))
+            found.update((w, data[a:b]) for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist()))
         if len(self) + len(found) > KNOWN_WORDS:
+            self.older = dict(self)
             self.clear()
         self.update(found)
         return [b"".join([found[w] if i is None else i for w, i in zip(text, known)]) for text, known in zip(words, ids)]
