@@ -152,21 +152,27 @@ def party_grants(spark: SparkSession, source) -> DataFrame:
 
 
 def user_context(spark: SparkSession, source) -> DataFrame:
-    """Per portal user: display name, roles, linked customer and supplier, and the mobile number that signs in as them."""
+    """Per enabled portal user: name, roles, the customer and supplier linked to it, and the mobile number that signs in as it.
+
+    The number is that of the linked business, by its last ten digits. Where
+    several users are linked to businesses with one number, it signs in as the
+    first of them by name, and the others have none.
+    """
     t = tables(spark, source)
-    grants = party_grants(spark, source)
-    roles = grants.where(F.col("kind") == "role").groupBy("user").agg(F.array_sort(F.collect_set("value")).alias("roles"))
-    links = grants.where(F.col("kind") == "permission").groupBy("user").agg(
-        F.min(F.when(F.col("doctype") == "Customer", F.col("value"))).alias("customer"),
-        F.min(F.when(F.col("doctype") == "Supplier", F.col("value"))).alias("supplier"),
+
+    def linked(kind: str) -> F.Column:
+        values = F.transform(F.filter("grants", lambda g: (g["allow"] == kind) & not_blank(g["for_value"])), lambda g: g["for_value"])
+        return F.array_min(values)
+
+    users = t.portal_user.where("enabled").select(
+        F.col("name").alias("user"), F.trim("full_name").alias("full_name"), F.array_sort(F.array_distinct("roles")).alias("roles"),
+        linked("Customer").alias("customer"), linked("Supplier").alias("supplier"),
     )
-    people = t.trade_party.select(
-        _user_id(F.col("email"), F.col("mobile_no")).alias("user"), F.trim("party_name").alias("full_name"),
-        F.trim("mobile_no").alias("mobile_no"), "creation", "name",
-    ).where(F.col("user").isNotNull()).groupBy("user").agg(
-        F.min_by(F.struct("full_name", "mobile_no"), F.struct("creation", "name")).alias("p")
-    ).select("user", F.col("p.full_name").alias("full_name"), F.col("p.mobile_no").alias("mobile_no"))
-    return people.join(roles, "user", "left").join(links, "user", "left")
+    digits = F.regexp_replace("mobile_no", "[^0-9]", "")
+    numbers = t.trade_party.where(F.length(digits) >= 10).select(F.col("name").alias("party"), F.right(digits, F.lit(10)).alias("mobile_no"))
+    owned = users.select("user", F.coalesce("customer", "supplier").alias("party")).join(numbers, "party")
+    sign_in = owned.groupBy("mobile_no").agg(F.min("user").alias("user"))
+    return users.join(sign_in, "user", "left")
 
 
 def _business_type_sql(c: str) -> str:

@@ -43,7 +43,6 @@ def test_a_new_city_is_one_territory_and_every_user_can_sign_in(spark):
         ("A", "NEWTOWN"), ("B", "NEWTOWN"), ("C", "All Territories"), ("D", "All Territories")}
     users = {"a@example.com", "mobile:0311"}
     assert {r.user for r in parties.party_grants(spark, source).collect()} == users
-    assert {r.user for r in parties.user_context(spark, source).collect()} == users
 
 
 def test_taxonomy_adds_missing_parents_once(spark):

@@ -95,8 +95,18 @@ def test_registration_classification_and_fan_out(spark):
     roles = {r.user: sorted(r.roles) for r in grants.where("kind = 'role'").groupBy("user").agg(F.collect_list("value").alias("roles")).collect()}
     assert roles == {"alpha@example.com": ["Customer", "Supplier"], "mobile:0311": ["Customer", "Distributor Admin", "Supplier"],
                      "mobile:0322": ["Customer", "Supplier"]}
-    ctx = {r.user: (r.customer, r.supplier, r.mobile_no) for r in parties.user_context(spark, src).collect()}
-    assert ctx["alpha@example.com"] == ("CUST-TP-1", "SUPP-TP-1", "0300 1234567")
+
+
+def test_a_number_signs_in_the_first_enabled_user_of_its_business(spark):
+    # Made-up users and parties.
+    grants = [{"allow": "Customer", "for_value": "TP-1"}, {"allow": "Supplier", "for_value": "TP-1"}]
+    src = make_source(spark, {
+        "trade_party": [{"name": "TP-1", "mobile_no": "0300-1234567"}],
+        "portal_user": [{"name": n, "enabled": n != "a", "roles": ["Supplier", "Customer"], "grants": grants if n != "d" else []} for n in "abcd"],
+    })
+    found = {r.user: (r.roles, r.customer, r.supplier, r.mobile_no) for r in parties.user_context(spark, src).collect()}
+    both = ["Customer", "Supplier"]
+    assert found == {"b": (both, "TP-1", "TP-1", "3001234567"), "c": (both, "TP-1", "TP-1", None), "d": (both, None, None, None)}
 
 
 def test_every_company_has_both_referral_accounts_or_is_told_of(spark):
