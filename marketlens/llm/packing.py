@@ -32,7 +32,7 @@ END = 2
 PACKET = 64
 UNIT = 1 << 16  # deficits are counted in so many parts of a token
 QUEUES = 256
-KNOWN_WORDS = 3 << 17
+KNOWN_WORDS = 1 << 17
 IDS = ArrayType(IntegerType())
 
 
