@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlens import params
 from marketlens.functions.exprs import QTY, blank_as_null, half_even_ratio, in_date_range
+from marketlens.functions.sqltext import half_even_div
+from marketlens.sources.store import new_run_dir, write_once
 from marketlens.sources.tables import Tables, child_fields, tables
 
 BOOKING_COLUMNS = ["delivery_note", "sales_order", "customer", "territory", "courier_partner", "status", "warning", "booked_on"]
@@ -111,6 +113,13 @@ FROM b GROUP BY 1
 """
 
 
+def delivered_items(t: Tables) -> DataFrame:
+    """``delivered``, the accepted quantity of submitted delivery notes, per ``sales_order`` and ``item_code``."""
+    notes = t.delivery_note.where(F.col("docstatus") == 1).select(child_fields("items", ["sales_order", "item_code", "qty", "rejected_qty"]))
+    accepted = F.coalesce("qty", F.lit(0)) - F.coalesce("rejected_qty", F.lit(0))
+    return notes.groupBy("sales_order", "item_code").agg(F.sum(accepted).alias("delivered"))
+
+
 def delivery_backlog(spark: SparkSession, source, as_of=params.AS_OF) -> DataFrame:
     """Goods ordered but not yet delivered, per open order and item, with the days they are late at ``as_of``."""
     t = tables(spark, source)
@@ -118,10 +127,7 @@ def delivery_backlog(spark: SparkSession, source, as_of=params.AS_OF) -> DataFra
     late = F.greatest(F.coalesce(F.datediff(F.lit(as_of), "delivery_date"), F.lit(0)), F.lit(0))
     lines = orders.select(F.col("name").alias("sales_order"), "customer", late.alias("days_late"), child_fields("items", ["item_code", "qty"]))
     ordered = lines.where("item_code IS NOT NULL").groupBy("sales_order", "item_code", "customer", "days_late").agg(F.sum(F.coalesce("qty", F.lit(0))).alias("ordered"))
-    notes = t.delivery_note.where(F.col("docstatus") == 1).select(child_fields("items", ["sales_order", "item_code", "qty", "rejected_qty"]))
-    accepted = F.coalesce("qty", F.lit(0)) - F.coalesce("rejected_qty", F.lit(0))
-    delivered = notes.groupBy("sales_order", "item_code").agg(F.sum(accepted).alias("delivered"))
-    rows = ordered.join(delivered, ["sales_order", "item_code"], "left").withColumn("delivered", F.coalesce("delivered", F.lit(0)))
+    rows = ordered.join(delivered_items(t), ["sales_order", "item_code"], "left").withColumn("delivered", F.coalesce("delivered", F.lit(0)))
     remaining = F.col("ordered") - F.col("delivered")
     return rows.where(remaining > 0).select(
         "sales_order", "item_code", "customer", F.col("ordered").cast(QTY).alias("ordered"), F.col("delivered").cast(QTY).alias("delivered"),
@@ -143,3 +149,63 @@ SELECT o.name AS sales_order, o.item_code, o.customer, o.ordered::DECIMAL(18,3)
        (o.ordered - coalesce(d.delivered, 0))::DECIMAL(18,3) AS remaining, greatest(coalesce(DATE '2025-12-31' - o.due, 0), 0)::INTEGER AS days_late
 FROM o LEFT JOIN d ON d.sales_order = o.name AND d.item_code = o.item_code WHERE o.ordered > coalesce(d.delivered, 0)
 """
+
+
+def refresh_order_statuses(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """What share of each submitted order is delivered and invoiced, and the status that follows.
+
+    Orders that people put on hold or closed are left alone. All orders are
+    written with their new status to ``sales_order.parquet`` under ``out_dir``,
+    a fresh run folder by default.
+    """
+    t = tables(spark, source)
+    out_dir = out_dir or new_run_dir(spark, "refresh_order_statuses")
+    orders = t.sales_order.where((F.col("docstatus") == 1) & ~F.coalesce("status", F.lit("")).isin("On Hold", "Closed"))
+    between = lambda value, most: F.greatest(F.least(F.coalesce(value, F.lit(0)), most), F.lit(0))
+    total = lambda c: F.sum(F.coalesce(c, F.lit(0)))
+    # Quantities are summed per item, amounts per order, in one pass over the lines.
+    lines = orders.select(F.col("name").alias("sales_order"), child_fields("items", ["item_code", "qty", "amount"]))
+    items = lines.groupBy("sales_order", blank_as_null("item_code").alias("item_code")).agg(total("qty").alias("ordered"), total("amount").alias("amount"))
+    counted = F.col("item_code").isNotNull() & (F.col("ordered") > 0)
+    sums = items.join(delivered_items(t), ["sales_order", "item_code"], "left").groupBy("sales_order").agg(
+        F.sum(F.when(counted, F.col("ordered"))).alias("ordered"), F.sum(F.when(counted, between("delivered", F.col("ordered")))).alias("delivered"), F.sum("amount").alias("total")
+    )
+    billed = t.sales_invoice.where(F.col("docstatus") == 1).select(child_fields("items", ["sales_order", "amount"])).groupBy("sales_order").agg(total("amount").alias("invoiced"))
+    rows = orders.select(F.col("name").alias("sales_order"), F.col("status").alias("old_status")).join(sums, "sales_order", "left").join(billed, "sales_order", "left")
+    rows = rows.withColumn("invoiced", between("invoiced", F.col("total")))
+    share = lambda part, whole: F.when(F.col(whole) > 0, half_even_ratio(part, whole, 1, times=100)).otherwise(100).cast("decimal(5,1)")
+    full = lambda part, whole: ~F.coalesce(F.col(whole) > 0, F.lit(False)) | (F.col(part) == F.col(whole))
+    delivered, invoiced = full("delivered", "ordered"), full("invoiced", "total")
+    status = F.when(delivered & invoiced, "Completed").when(delivered, "To Bill").when(invoiced, "To Deliver").otherwise("To Deliver and Bill")
+    result = write_once(
+        rows.select("sales_order", share("delivered", "ordered").alias("delivered_pct"), share("invoiced", "total").alias("invoiced_pct"), "old_status", status.alias("new_status")),
+        f"{out_dir}/order_progress",
+    )
+    renewed = t.sales_order.join(result.select(F.col("sales_order").alias("name"), "new_status"), "name", "left")
+    write_once(renewed.withColumn("status", F.coalesce("new_status", "status")).select(*t.sales_order.columns), f"{out_dir}/sales_order.parquet")
+    return result
+
+
+REFRESH_ORDER_STATUSES_SQL = f"""
+WITH o AS (SELECT * FROM sales_order WHERE docstatus = 1 AND status NOT IN ('On Hold', 'Closed')),
+d AS (
+  SELECT x.sales_order, x.item_code, sum(coalesce(x.qty, 0) - coalesce(x.rejected_qty, 0)) AS delivered
+  FROM delivery_note n, unnest(n.items) AS u(x) WHERE n.docstatus = 1 GROUP BY 1, 2
+),
+q AS (SELECT o.name, x.item_code, sum(coalesce(x.qty, 0)) AS ordered FROM o, unnest(o.items) AS u(x) WHERE trim(x.item_code) <> '' GROUP BY 1, 2 HAVING ordered > 0),
+g AS (
+  SELECT q.name, sum(ordered) AS ordered, sum(greatest(least(coalesce(delivered, 0), ordered), 0)) AS delivered
+  FROM q LEFT JOIN d ON d.sales_order = q.name AND d.item_code = q.item_code GROUP BY 1
+),
+a AS (SELECT o.name, sum(coalesce(x.amount, 0)) AS total FROM o, unnest(o.items) AS u(x) GROUP BY 1),
+b AS (SELECT x.sales_order AS name, sum(coalesce(x.amount, 0)) AS invoiced FROM sales_invoice i, unnest(i.items) AS u(x) WHERE i.docstatus = 1 GROUP BY 1),
+r AS (
+  SELECT o.name, o.status, coalesce(g.ordered, 0) AS ordered, coalesce(g.delivered, 0) AS delivered, greatest(coalesce(a.total, 0), 0) AS total,
+         greatest(least(coalesce(b.invoiced, 0), coalesce(a.total, 0)), 0) AS invoiced
+  FROM o LEFT JOIN g USING (name) LEFT JOIN a USING (name) LEFT JOIN b USING (name)
+)
+SELECT name AS sales_order, (CASE WHEN ordered > 0 THEN {half_even_div('100 * delivered', 3, 'ordered', 3, 1)} ELSE 100 END)::DECIMAL(5,1) AS delivered_pct,
+       (CASE WHEN total > 0 THEN {half_even_div('100 * invoiced', 2, 'total', 2, 1)} ELSE 100 END)::DECIMAL(5,1) AS invoiced_pct, status AS old_status,
+       CASE WHEN delivered = ordered THEN CASE WHEN invoiced = total THEN 'Completed' ELSE 'To Bill' END WHEN invoiced = total THEN 'To Deliver' ELSE 'To Deliver and Bill' END AS new_status
+FROM r
+"""

@@ -317,3 +317,34 @@ def _report_totals_sql() -> str:
 
 
 REPORT_TOTALS_SQL = _report_totals_sql()
+
+
+def operations_charts(spark: SparkSession, source) -> DataFrame:
+    """Chart points of the listing, courier and lifecycle reports: listings per leading supplier, delivery rates, and registered against productive parties."""
+    t = tables(spark, source)
+    ranked = lambda label: F.row_number().over(Window.orderBy(F.desc("value"), F.asc_nulls_last(label)))
+    point = lambda report, series, position, label: [F.lit(report).alias("report"), F.lit(series).alias("series"), position.cast("int").alias("position"), F.col(label).alias("label"), F.col("value").cast("decimal(18,3)").alias("value")]
+    offers = t.listing.where("is_active").groupBy("supplier").agg(_count().alias("value")).orderBy(F.desc("value"), "supplier").limit(10)
+    couriers = fulfilment.courier_outcomes(spark, t).withColumn("value", F.col("delivered_pct"))
+    funnel = reports.lifecycle_funnel(spark, t)
+    role = F.when(F.col("party_type") == "Customer", 1).otherwise(2)
+    parts = [
+        offers.select(*point("listing_price_comparison", "listings", ranked("supplier"), "supplier")),
+        couriers.select(*point("courier_performance", "delivered_pct", ranked("courier_partner"), "courier_partner")),
+        *(funnel.withColumn("value", F.col(c)).select(*point("lifecycle_funnel", c, role, "party_type")) for c in ("registered", "productive")),
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+OPERATIONS_CHARTS_SQL = f"""
+WITH l AS (SELECT supplier, count(*) AS n FROM listing WHERE is_active GROUP BY 1 ORDER BY n DESC, supplier LIMIT 10),
+c AS (
+  SELECT b.courier_partner AS courier, {half_even_div("100 * count(*) FILTER (b.status = 'Delivered')", 0, "count(*)", 0, 1)} AS pct
+  FROM delivery_note d, unnest(d.bookings) AS u(b) GROUP BY 1
+),
+f AS ({reports.LIFECYCLE_FUNNEL_SQL})
+SELECT 'listing_price_comparison' AS report, 'listings' AS series, row_number() OVER (ORDER BY n DESC, supplier)::INTEGER AS position, supplier AS label, n::DECIMAL(18,3) AS value FROM l
+UNION ALL SELECT 'courier_performance', 'delivered_pct', row_number() OVER (ORDER BY pct DESC, courier NULLS LAST), courier, pct FROM c
+UNION ALL SELECT 'lifecycle_funnel', 'registered', CASE party_type WHEN 'Customer' THEN 1 ELSE 2 END, party_type, registered FROM f
+UNION ALL SELECT 'lifecycle_funnel', 'productive', CASE party_type WHEN 'Customer' THEN 1 ELSE 2 END, party_type, productive FROM f
+"""

@@ -129,3 +129,20 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier attempt of the same run has done so, and return what lies there.
+
+    The rows are written beside it and moved in one step, so a table under
+    ``path`` is always whole and a stopped run can be repeated.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        staging = f"{path}__staging/{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        jvm = spark.sparkContext._jvm
+        source, target = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(path)
+        if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+            raise RuntimeError(f"cannot move the written table to {path}")
+    return spark.read.parquet(path)
