@@ -20,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.rowkeys import unused_name
 from marketlens.llm.wordhash import IS_SPACE, Texts, hash_spans, mix, slices
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 MIN_ITEM_WORDS = 8
+LONG_WORD_BYTES = 24
 BLOCK_CHARS = 16_000_000
 SEPARATORS = IS_SPACE | np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
 MATCHES = "array<struct<item_id: long, covered_words: int, item_words: int, tiles: int, coverage: double>>"
@@ -47,8 +49,14 @@ def runs(words: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np
     return at, keys
 
 
+def words_before(words: np.ndarray, text: np.ndarray, at: np.ndarray, none: int) -> np.ndarray:
+    """The word before each place, or ``none`` at the begin of a text."""
+    before = words[np.maximum(at, 1) - 1] if len(words) else words[at]
+    return np.where((at > 0) & (text[np.maximum(at, 1) - 1] == text[at]), before, np.uint64(none)) if len(at) else before
+
+
 class Items:
-    """A block of benchmark items with an index of their word runs."""
+    """A block of benchmark items with an index of their word runs, sorted by run and by the word before it."""
 
     def __init__(self, ids: list, texts: list[str | None], size: int, least: int):
         self.size = size
@@ -57,75 +65,104 @@ class Items:
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.ids = ids
         at, keys = runs(self.words, text, size)
-        at, keys = at[self.lengths[text[at]] >= least], keys[self.lengths[text[at]] >= least]
-        order = np.argsort(keys, kind="stable")
+        searched = self.lengths[text[at]] >= least
+        at, keys = at[searched], keys[searched]
+        before = words_before(self.words, text, at, 1)
+        order = np.lexsort((before, keys))
         self.at, self.keys, self.item = at[order], keys[order], text[at[order]]
-
-    def seeds(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a position in ``keys`` and a place in the index with the same hash."""
+        # Where the places of each run with the same word before it begin and end.
+        both = (mix(keys) + before)[order]
+        first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])) if len(both) else np.zeros(0, int)
+        end = np.append(first[1:], len(both))
+        by_hash = np.argsort(both[first], kind="stable")
+        self.both, self.first, self.end = both[first][by_hash], first[by_hash], end[by_hash]
+        # Items of few but very long words, as in scripts without blanks, are looked up as a whole.
+        self.whole: dict[int, dict[int, list[int]]] = {}
+        for i, n in enumerate(self.lengths.tolist()):
+            if 0 < n < least and len(texts[i].encode()) >= LONG_WORD_BYTES * n:
+                key = runs(self.words[self.starts[i] : self.starts[i] + n], np.zeros(n, int), n)[1]
+                self.whole.setdefault(n, {}).setdefault(int(key[0]), []).append(i)
+
+    def seeds(self, keys: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a position in ``keys`` and a place in the index where a match begins: the same run after different words.
+
+        A run after the same word continues an earlier match. Leaving those out
+        keeps the pairs few where one word or phrase is repeated many times.
+        """
+        if not len(self.keys):
+            return np.zeros(0, int), np.zeros(0, int)
         first = np.searchsorted(self.keys, keys, "left")
-        hit = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == keys) if len(self.keys) else np.zeros(0, int)
-        first = first[hit]
-        count = np.searchsorted(self.keys, keys[hit], "right") - first
+        hit = np.flatnonzero(self.keys[np.minimum(first, len(self.keys) - 1)] == keys)
+        first, last = first[hit], np.searchsorted(self.keys, keys[hit], "right")
+        both = mix(keys[hit]) + before[hit]
+        group = np.minimum(np.searchsorted(self.both, both), len(self.both) - 1)
+        same = self.both[group] == both
+        low, high = np.where(same, self.first[group], first), np.where(same, self.end[group], first)
+        count = np.concatenate([low - first, last - high])
+        begin, hit = np.concatenate([first, high]), np.concatenate([hit, hit])
         offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        return np.repeat(hit, count), np.repeat(first, count) + offset
+        return np.repeat(hit, count), np.repeat(begin, count) + offset
+
+
+def match_lengths(document: np.ndarray, item: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """How many words agree from each pair of places on."""
+    length, going = np.zeros(len(at), int), np.arange(len(at))
+    while len(going):
+        a, b = at[going] + length[going], to[going] + length[going]
+        inside = (a < len(document)) & (b < len(item))
+        going = going[inside]
+        going = going[document[a[inside]] == item[b[inside]]]
+        length[going] += 1
+    return length
 
 
 def tiles(document: np.ndarray, item: np.ndarray, at: np.ndarray, to: np.ndarray, size: int) -> list[tuple[int, int, int]]:
     """Greedy tiling: (length, start in the document, start in the item), longest first, ties in document order.
 
-    ``at`` and ``to`` pair the places where runs of ``size`` words agree; longer
-    matches are chains of them.
+    ``at`` and ``to`` pair the places where matches begin.
     """
-    equal = (document[at[:, None] + np.arange(size)] == item[to[:, None] + np.arange(size)]).all(axis=1)
-    at, to = at[equal], to[equal]
-    order = np.lexsort((at, at - to))
-    at, to = at[order], to[order]
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(to) != 1)) + 1
-    firsts, lasts = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(at)]])
-    heap = [(-int(e - s + size - 1), int(at[s]), int(to[s])) for s, e in zip(firsts, lasts) if e > s]
+    length = match_lengths(document, item, at, to)
+    heap = [(-n, a, b) for n, a, b in zip(length.tolist(), at.tolist(), to.tolist()) if n >= size]
     heapq.heapify(heap)
-    used_at, used_to, found = set(), np.zeros(len(item), bool), []
-    while heap:
+    used_at, used_to, found = np.zeros(len(document), bool), np.zeros(len(item), bool), []
+    while heap and not used_to.all():
         length, a, b = heapq.heappop(heap)
-        free = [a + k not in used_at and not used_to[b + k] for k in range(-length)]
-        if all(free):
-            used_at.update(range(a, a - length))
-            used_to[b : b - length] = True
+        used = used_at[a : a - length] | used_to[b : b - length]
+        if not used.any():
+            used_at[a : a - length] = used_to[b : b - length] = True
             found.append((-length, a, b))
             continue
-        start = None  # what marked words have left of the match competes again by its own length
-        for k, ok in enumerate([*free, False]):
-            if ok and start is None:
-                start = k
-            elif not ok and start is not None:
-                if k - start >= size:
-                    heapq.heappush(heap, (start - k, a + start, b + start))
-                start = None
+        # What marked words have left of the match competes again by its own length.
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], used, [True]]).astype(np.int8)))
+        for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if end - start >= size:
+                heapq.heappush(heap, (start - end, a + start, b + start))
     return found
 
 
 def matches(texts: pa.Array, items: Items, coverage: float) -> list[list[dict]]:
     """For each text the items of which it holds at least ``coverage``."""
     words, text = word_hashes(texts)
-    at, keys = runs(words, text, items.size)
-    hit, place = items.seeds(keys)
     out: list[list[dict]] = [[] for _ in range(len(texts))]
+    for n, known in items.whole.items():
+        at, keys = runs(words, text, n)
+        hit = np.flatnonzero(np.isin(keys, np.fromiter(known, np.uint64, len(known))))
+        for d, i in sorted({(d, i) for d, key in zip(text[at[hit]].tolist(), keys[hit].tolist()) for i in known[key]}):
+            out[d].append({"item_id": items.ids[i], "covered_words": n, "item_words": n, "tiles": 1, "coverage": 1.0})
+    at, keys = runs(words, text, items.size)
+    hit, place = items.seeds(keys, words_before(words, text, at, 2))
     if not len(hit):
         return out
     at, item = at[hit], items.item[place]
     pair = text[at] * len(items.ids) + item
     order = np.argsort(pair, kind="stable")
     firsts = np.concatenate([[0], np.flatnonzero(np.diff(pair[order])) + 1, [len(order)]])
-    begins = np.searchsorted(text, np.arange(len(texts)))
+    begins = np.searchsorted(text, np.arange(len(texts) + 1))
     for s, e in zip(firsts, firsts[1:]):
         own = order[s:e]
         i, d = int(item[own[0]]), int(text[at[own[0]]])
         length = int(items.lengths[i])
-        if (e - s) + items.size - 1 < coverage * length and (e - s) * items.size < coverage * length:
-            continue  # the seeds cannot cover enough
-        begin, end = begins[d], begins[d + 1] if d + 1 < len(begins) else len(words)
-        found = tiles(words[begin:end], items.words[items.starts[i] : items.starts[i + 1]], at[own] - begin, items.at[place[own]] - items.starts[i], items.size)
+        found = tiles(words[begins[d] : begins[d + 1]], items.words[items.starts[i] : items.starts[i + 1]], at[own] - begins[d], items.at[place[own]] - items.starts[i], items.size)
         covered = sum(t[0] for t in found)
         if covered >= coverage * length:
             out[d].append({"item_id": items.ids[i], "covered_words": covered, "item_words": length, "tiles": len(found), "coverage": covered / length})
@@ -152,24 +189,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = M
     Words are compared in lower case and without ASCII punctuation. Matches
     shorter than ``size`` words don't count, and items of fewer than
     ``MIN_ITEM_WORDS`` words, null ones too, are not searched, since common
-    phrases would fill them. A null or empty text has no matches. An item that
+    phrases would fill them; but where such words are very long, as in scripts
+    without blanks, the item is found as a whole. A null or empty text has no matches. An item that
     is given twice is reported twice. The benchmark is broadcast in blocks of
     bounded size; each further block is another pass over the documents.
     """
     name = "benchmark_matches"
     docs = docs.drop(name).withColumn(name, F.array().cast(MATCHES))
+    fresh = unused_name(docs, "found")
     for ids, texts in benchmark_blocks(benchmark, BLOCK_CHARS):
         items = docs.sparkSession.sparkContext.broadcast(Items(ids, texts, size, MIN_ITEM_WORDS))
 
         def run(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                kind = batch.schema.field("found").type
+                kind = batch.schema.field(fresh).type
                 for part in slices(batch):
                     found = pa.array(matches(part.column("text"), items.value, coverage), kind)
                     yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], part.schema.names)
 
-        schema = docs.withColumn("found", F.col(name)).schema
-        docs = docs.withColumn("found", F.array().cast(MATCHES)).mapInArrow(run, schema).withColumn(name, F.concat(name, "found")).drop("found")
+        schema = docs.withColumn(fresh, F.col(name)).schema
+        docs = docs.withColumn(fresh, F.array().cast(MATCHES)).mapInArrow(run, schema).withColumn(name, F.concat(name, fresh)).drop(fresh)
     return docs
 
 

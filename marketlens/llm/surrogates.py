@@ -66,8 +66,11 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-F.aggregate(F.transform(digits, share), F.lit(0), lambda a, b: a + b), F.lit(10)).cast("string")
 
 
-def surrogate(identity: Column, kind: Column, draw: Column) -> Column:
-    """A surrogate identity: the same length and kinds of characters, chosen by the drawn hexadecimal digits."""
+def surrogate(identity: Column, kind: Column, draw: Column, attempt: int = 0) -> Column:
+    """A surrogate identity: the same length and kinds of characters, chosen by the drawn hexadecimal digits.
+
+    Short names and addresses have few forms, so those of later attempts are longer, and free ones never run out.
+    """
     # No entity's surrogate depends on one place alone, so digits may be used again after 64 characters.
     number = lambda i: F.conv(F.substring(draw, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), number(i) % len(letters) + 1, F.lit(1))
@@ -79,7 +82,8 @@ def surrogate(identity: Column, kind: Column, draw: Column) -> Column:
 
     every = F.transform(chars, replaced)
     domain = F.regexp_extract(identity, r"(\.[^.]+)$", 1)
-    email = F.concat(F.array_join(F.slice(every, 1, F.length(identity) - F.length(domain)), ""), domain)
+    extra = [pick("abcdefghijklmnopqrstuvwxyz", F.lit(40 + k)) for k in range(attempt)]
+    email = F.concat(*extra, F.array_join(F.slice(every, 1, F.length(identity) - F.length(domain)), ""), domain)
     first = F.substring(identity, 1, 1)
     phone = F.concat(first, F.array_join(F.slice(every, 2, F.length(identity)), ""))
     body = F.concat(F.array(first), F.slice(every, 2, F.length(identity) - 2))
@@ -90,7 +94,7 @@ def surrogate(identity: Column, kind: Column, draw: Column) -> Column:
 
     def name(script: str) -> Column:
         consonants, vowels, male, female = SCRIPTS[script]
-        size = F.greatest(F.length(identity) - 2, F.lit(4))
+        size = F.greatest(F.length(identity) - 2, F.lit(4)) + 2 * attempt
         body = F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.when(i % 2 == 1, pick(consonants, i)).otherwise(pick(vowels, i)))
         # Longer names are drawn from more letters; a name of any length ends as its gender does.
         return F.concat(F.substring(identity, 1, 2), F.initcap(F.array_join(body, "")), F.when(identity.startswith("f:"), female).otherwise(male))
@@ -106,7 +110,7 @@ def distinct_surrogates(entities: DataFrame, key: str, folder: str) -> DataFrame
     known = waiting.select("kind", F.lower("identity").alias("taken"))
     while True:
         draw = F.concat(*(F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt + part / 2)), "kind", "identity"), 256) for part in range(2)))
-        drawn = stage(spark, waiting.withColumn("surrogate", surrogate(F.col("identity"), F.col("kind"), draw)).withColumn("taken", F.lower("surrogate")), folder)
+        drawn = stage(spark, waiting.withColumn("surrogate", surrogate(F.col("identity"), F.col("kind"), draw, attempt)).withColumn("taken", F.lower("surrogate")), folder)
         firsts = drawn.groupBy("kind", "taken").agg(F.min("identity").alias("identity"))
         free = drawn.join(firsts, ["kind", "taken", "identity"], "left_semi").join(known, ["kind", "taken"], "left_anti")
         free = stage(spark, free.select("kind", "identity", "surrogate"), folder)
@@ -121,7 +125,7 @@ def rendered(value: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate in the spelling of ``value``: with its punctuation, or with its title."""
     digits = F.zip_with(F.split(value, "[0-9]", -1), F.split(surrogate, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit(""))))
     title = F.regexp_extract(value, r"^(\p{L}+\.? )", 1)
-    return F.when(kind.isin("phone", "card"), F.array_join(digits, "")).when(kind == "name", F.concat(title, F.substring(surrogate, 3, 1000))).otherwise(surrogate)
+    return F.when(kind.isin("phone", "card"), F.array_join(digits, "")).when(kind == "name", F.concat(title, F.substring(surrogate, F.lit(3), F.length(surrogate)))).otherwise(surrogate)
 
 
 def replace_personal_data(docs: DataFrame, key: str, folder: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from marketlens.llm.rowkeys import unused_name
 from marketlens.llm.wordhash import Texts, hash_spans, slices
 from marketlens.sources.store import new_run_dir, stage
 
@@ -121,7 +122,7 @@ class Machine:
         return out
 
 
-def worst_strings(docs: DataFrame, machine: Machine) -> DataFrame:
+def worst_strings(docs: DataFrame, machine: Machine, worst_name: str = "worst", word_name: str = "word") -> DataFrame:
     """``docs`` with ``worst``, the machine's highest value among a text's words, and ``word``, the first with that value.
 
     Three or more single characters in a row are also read as one word. A text without words gets the lowest value, -2.
@@ -157,10 +158,9 @@ def worst_strings(docs: DataFrame, machine: Machine) -> DataFrame:
                 begin, end = begin[end - begin > 1], end[end - begin > 1]
                 if len(begin):
                     np.maximum.at(worst, text[begin], values(texts, starts[begin], ends[end]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(worst), pa.array(spelled, pa.string())], [*part.schema.names, "worst", "word"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(worst), pa.array(spelled, pa.string())], [*part.schema.names, worst_name, word_name])
 
-    docs = docs.drop("worst", "word")
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("worst", DoubleType()), StructField("word", StringType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(worst_name, DoubleType()), StructField(word_name, StringType())]))
 
 
 def train(labelled: DataFrame) -> Machine:
@@ -210,9 +210,10 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
-    """``docs`` with ``score`` from 0 to 1. Null and empty texts get the score of a harmless one."""
-    score = 1 / (1 + F.exp(-F.lit(machine.slope) * (F.col("worst") - F.lit(machine.middle))))
-    return worst_strings(docs, machine).withColumn("score", score).drop("worst", "word")
+    """``docs`` with ``score`` from 0 to 1 (a column of that name is replaced). Null and empty texts get the score of a harmless one."""
+    worst, word = unused_name(docs, "worst"), unused_name(docs, "word")
+    score = 1 / (1 + F.exp(-F.lit(machine.slope) * (F.col(worst) - F.lit(machine.middle))))
+    return worst_strings(docs, machine, worst, word).withColumn("score", score).drop(worst, word)
 
 
 def held_out(doc_id: str, parts: int, part: int) -> Column:
