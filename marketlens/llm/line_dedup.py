@@ -28,7 +28,6 @@ RUN_WORDS = 25
 RUN = rf"(?:[^\S\n]*+\S{{1,6}}+){{{RUN_WORDS}}}[^\n]*+\n[^\n]*+|(?:\s*+\S{{1,6}}+){{{RUN_WORDS}}}[^\n]*+"
 # One match per line, with the run that starts there as its group; long lines start none.
 RUN_OF_EACH_LINE = rf"(?:(?![^\n]{{{LONG_LINE_CHARS}}})(?=({RUN})))?+[^\n]*+\n?+"
-KEPT_CHARS = 300
 
 
 def shifted(values: Column, by: int) -> Column:
@@ -82,19 +81,31 @@ def line_runs(docs: DataFrame) -> DataFrame:
     runs = texts.select(*KEY, "size", F.posexplode(both).alias("back", "runs")).select(*KEY, "size", "back", F.posexplode("runs").alias("at", "chunk"))
     runs = runs.withColumn("lines", F.length("chunk") - F.length(F.replace("chunk", F.lit("\n"))) + 1).where("lines > 1")
     line = F.when(F.col("back") == 1, F.col("size") - F.col("at") - F.col("lines")).otherwise(F.col("at"))
-    # A run may end in a very long line, which a digest stands for.
-    short = F.when(F.length("chunk") > 2 * KEPT_CHARS, F.concat(F.substring("chunk", 1, KEPT_CHARS), F.sha2("chunk", 256))).otherwise(F.col("chunk"))
-    return runs.select(*KEY, line.alias("line"), short.alias("chunk"), "lines")
+    return runs.select(*KEY, line.alias("line"), "chunk", "lines")
+
+
+def chunk_bytes(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` (key, ``line``, ``lines``, ``hash``, ``check``) with ``chunk``, the lines themselves."""
+    by_text = places.groupBy(*KEY).agg(F.collect_list(F.struct("line", "lines", "hash", "check")).alias("places"))
+    texts = docs.select(*row_key(), "text").join(by_text, KEY).select(*KEY, "places", F.split("text", "\n", -1).alias("all_lines"))
+    # The size test makes this the second use of the array, so that Spark splits a text once and not per chunk.
+    cut = lambda p: F.when(F.size("all_lines") > p["line"], F.array_join(F.slice("all_lines", p["line"] + 1, p["lines"]), "\n"))
+    chunks = F.transform("places", lambda p: F.struct(p["line"].alias("line"), p["lines"].alias("lines"), p["hash"].alias("hash"), p["check"].alias("check"), cut(p).alias("chunk")))
+    return texts.select(*KEY, F.inline(chunks))
 
 
 def removed_lines(docs: DataFrame, folder: str) -> DataFrame:
     """Keys of documents and ``gone``, the sorted numbers of the lines that repeat an earlier document's or place's chunk."""
-    # 128 bits name a chunk. Its bytes are compared all the same: where the least and the greatest are equal, all are.
+    # 128 bits name a chunk. The texts are cut once, and only names and places are kept of them.
     names, place = ["hash", "check"], F.struct(*KEY, "line")
-    chunks = line_chunks(docs).unionByName(line_runs(docs)).withColumns({"hash": F.xxhash64("chunk"), "check": F.xxhash64(F.lit(1), "chunk")})
-    groups = chunks.groupBy(*names).agg(F.count("*").alias("n"), F.min(place).alias("first"), F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
-    first = stage(docs.sparkSession, groups.where("n > 1 AND least = greatest").select(*names, "first"), folder)
-    again = chunks.drop("chunk").join(first, names).where(place > F.col("first"))
+    hashes = {"hash": F.xxhash64("chunk"), "check": F.xxhash64(F.lit(1), "chunk")}
+    chunks = stage(docs.sparkSession, line_chunks(docs).unionByName(line_runs(docs)).withColumns(hashes).drop("chunk"), folder)
+    repeated = chunks.groupBy(*names).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    places = stage(docs.sparkSession, chunks.join(repeated, names), folder)
+    # The bytes of repeated chunks are compared all the same: where the least and the greatest are equal, all are.
+    groups = chunk_bytes(docs, places).groupBy(*names).agg(F.min(place).alias("first"), F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+    first = stage(docs.sparkSession, groups.where("least = greatest").select(*names, "first"), folder)
+    again = places.join(first, names).where(place > F.col("first"))
     numbers = again.select(*KEY, F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("number"))
     return numbers.distinct().groupBy(*KEY).agg(F.sort_array(F.collect_list("number")).alias("gone"))
 
