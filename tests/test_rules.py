@@ -183,6 +183,14 @@ def test_day_resolution_matches_brute_force(spark):
         assert got[rid] == want, (rid, item, tkey, d)
 
 
+def test_offers_are_resolved_without_multiplying_what_is_asked(spark):
+    src = make_source(spark, {"listing": [{"name": "L", "item": "I", "supplier": "S", "rate": "5", "is_active": True}]})
+    asked = spark.createDataFrame([("I", "", date(2025, 1, 1)), ("J", "", date(2025, 1, 1))], "item string, tkey string, day date")
+    found = booking.resolve_offers(asked, Tables(spark, src).listing)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.item: r.offer and r.offer.name for r in found.collect()} == {"I": "L", "J": None}
+
+
 def test_document_numbers_continue_and_never_truncate(spark):
     src = make_source(spark, {
         "trade_party": [party("TP-A", territory="Town1"), party("TP-B", territory="")],
