@@ -8,6 +8,7 @@ import tempfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import make_source
@@ -278,6 +279,22 @@ def test_book_orders_outcomes_and_rerun(spark):
     assert [(r.request_id, r.unmatched_items) for r in tasks] == [(5, "ITM-4")]
 
 
+@pytest.mark.parametrize("job", [plan_booking.book_orders])
+def test_bulk_booking_reads_requests_from_its_own_copy(spark, monkeypatch, job):
+    requests = [{"request_id": i, "customer": "TP-A", "requested_at": "2025-03-01T10:00:00", "received_at": "2025-03-01T10:00:30",
+                 "lines": '[{"item_code":"ITM-1","qty":1}]'} for i in (1, 2, 2, 3)]
+    src = make_source(spark, {"trade_party": [party("TP-A")], "order_request": requests, "territory": [{"name": "Root", "is_group": True}]})
+    out, files, documents = tempfile.mkdtemp(prefix="book-"), set(), plan_booking.order_documents
+
+    def noted(orders, requests, *others):
+        files.update(requests.inputFiles())
+        return documents(orders, requests, *others)
+
+    monkeypatch.setattr(plan_booking, "order_documents", noted)
+    assert job(spark, src, out).count() == 3
+    assert files and all(out in f for f in files)
+
+
 def test_workflow_replay_folds_and_flags(spark):
     from marketlens.operators.workflows import replay_workflows
 
