@@ -7,8 +7,10 @@ leave goes to all other words, in proportion to their own probability, with a
 weight that makes each context's probabilities sum to exactly one.
 
 Texts are handled in blocks. A block asks for each of its distinct words and
-pairs once, and gets the counts back by joins; so a common pair costs one row a
-block, and no machine holds the model as a whole.
+pairs once. These are dealt by their hashes into buckets of bounded size, where
+the counts of all blocks are added, and each block gets its sums back in the
+order in which it asked. So a common pair costs one entry a block, no machine
+holds the model as a whole, and no task more than a few blocks or buckets.
 """
 
 from __future__ import annotations
@@ -18,16 +20,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.toxicity import held_out
-from marketlens.llm.wordhash import Texts, hash_spans, slices
+from marketlens.llm.wordhash import BASE, Texts, hash_spans, mix, slices
 from marketlens.sources.store import new_run_dir, stage
 
 DISCOUNTED = 5
 LEFT_OVER = 0.5  # of a count, for what a context has never been followed by
 BLOCK_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
+KEY_BYTES = 6  # of a hash; its other two bytes tell the bucket
+SMALL_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}  # a block is one large row, and readers hold a group of rows
 END = np.int64(0)  # stands for the end of a text among word hashes, and as a context for the begin of the next
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -43,18 +48,34 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, at, END), np.insert(text, at, np.arange(len(texts)))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Non-negative numbers, most of them small, in few bytes: all lowest bytes first, then all second ones and so on."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
 def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """One row per block of texts: their ids, whether each is learnt from, its number of tokens, and all tokens as places in ``words``."""
+    """One row per block of texts: their ids, whether each is learnt from, its number of tokens, and all tokens as places in ``words``.
+
+    The commonest words come first. ``block`` counts rows, so that adding a text's place in the block gives each text its own number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
             ids, learnt, sizes, hashes = zip(*parts)
-            words, places = np.unique(np.concatenate(hashes), return_inverse=True)
-            columns = [pa.concat_arrays(ids), pa.concat_arrays(learnt), pa.array(np.concatenate(sizes)), pa.array(words), pa.array(places.astype(np.int32))]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-            return pa.RecordBatch.from_arrays([pa.array([number]), *lists], ["block", "ids", "learnt", "sizes", "words", "tokens"])
-
-        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
+            words, places, often = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            lists = [pa.concat_arrays(ids), pa.concat_arrays(learnt), pa.array(np.concatenate(sizes)), pa.array(words[order])]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists]
+            return pa.RecordBatch.from_arrays([pa.array([number]), *lists, pa.array([packed(rank[places])])], ["block", "ids", "learnt", "sizes", "words", "tokens"])
+
+        number, parts, held = TaskContext.get().partitionId() << 40, [], 0
         for batch in batches:
             for part in slices(batch):
                 hashes, text = tokens(part.column("text"))
@@ -62,44 +83,81 @@ def in_blocks(docs: DataFrame, learn: Column) -> DataFrame:
                 held += len(hashes)
                 if held >= BLOCK_TOKENS:
                     yield block()
-                    number, parts, held = number + 1, [], 0
+                    number, parts, held = number + sum(len(p[0]) for p in parts), [], 0
         if parts:
             yield block()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    return rows.mapInArrow(run, f"block long, ids array<{kind}>, learnt array<boolean>, sizes array<long>, words array<long>, tokens array<int>")
+    return rows.mapInArrow(run, f"block long, ids array<{kind}>, learnt array<boolean>, sizes array<long>, words array<long>, tokens binary")
+
+
+class Grams:
+    """The distinct words and pairs of a block.
+
+    Pairs are told by ``context`` and ``word``, places in ``words``; ``pair`` is
+    each token's pair. ``keys`` are hashes of all words and then all pairs, odd
+    for pairs, and ``order`` sorts them by ``bucket``.
+    """
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, buckets: int):
+        before = np.append(np.flatnonzero(words == END), places[:-1])
+        pairs, self.pair = np.unique(before * len(words) + places, return_inverse=True)
+        self.context, self.word = pairs // len(words), pairs % len(words)
+        hashes = words.view(np.uint64)
+        both = mix(hashes[self.context] * np.uint64(BASE) + hashes[self.word] + np.uint64(1))
+        self.keys = np.concatenate([mix(hashes) & ~np.uint64(1), both | np.uint64(1)])
+        self.bucket = ((self.keys >> np.uint64(8 * KEY_BYTES)) % np.uint64(buckets)).astype(np.uint16)
+        self.order = np.argsort(self.bucket, kind="stable")
 
 
-def block_pairs(words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts and words of a block's distinct pairs, as places in ``words``, and each token's pair."""
-    before = np.append(np.searchsorted(words, END), places[:-1]).astype(np.int64)
-    pairs, inverse = np.unique(before * len(words) + places, return_inverse=True)
-    return pairs // len(words), pairs % len(words), inverse
+def block_columns(blocks: pa.RecordBatch | pa.Table, k: int = 0) -> tuple[np.ndarray, ...]:
+    """The ``sizes``, ``words`` and ``tokens`` of a block as arrays."""
+    sizes, words = (blocks.column(c)[k].values.to_numpy() for c in ("sizes", "words"))
+    return sizes, words, unpacked(blocks.column("tokens")[k].as_py(), int(sizes.sum()))
 
 
-def counted(blocks: DataFrame) -> DataFrame:
-    """What each block asks for, with its count ``n`` in all training texts.
+def counted(blocks: DataFrame, buckets: int) -> DataFrame:
+    """For each ``block`` and ``bucket``: the ``counts`` in all training texts of the block's words and pairs there.
 
-    Pairs have a ``context`` and their place ``at`` among the block's pairs;
-    single words have none, and places from -1 downwards. ``first`` holds for
-    one row of each word or pair.
+    They are doubled, and odd in one block for each word or pair. One row of each
+    bucket also has ``found``: the number of training tokens, of distinct words,
+    and of words and then of pairs with each count up to ``DISCOUNTED`` and one more.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                learnt, sizes, words, places = (batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in ("learnt", "sizes", "words", "tokens"))
-                context, word, inverse = block_pairs(words, places)
-                weights = np.repeat(learnt, sizes)
-                own, n = (np.bincount(x, weights, size).astype(np.int64) for x, size in ((places, len(words)), (inverse, len(word))))
-                for columns in ([pa.nulls(len(words), pa.int64()), words, -1 - np.arange(len(words)), own], [words[context], words[word], np.arange(len(word)), n]):
-                    arrays = [pa.array(np.full(len(columns[1]), batch.column("block")[k].as_py())), *map(pa.array, columns)]
-                    yield pa.RecordBatch.from_arrays(arrays, ["block", "context", "word", "at", "own"])
-
-    asked = blocks.select("block", "learnt", "sizes", "words", "tokens").mapInArrow(run, "block long, context long, word long, at long, own long")
-    same = Window.partitionBy("context", "word")
-    return asked.select("block", "context", "word", F.col("at").cast("int").alias("at"), F.sum("own").over(same).alias("n"), (F.min("block").over(same) == F.col("block")).alias("first"))
+                sizes, words, places = block_columns(batch, k)
+                grams = Grams(words, places, buckets)
+                weights = np.repeat(batch.column("learnt")[k].values.to_numpy(zero_copy_only=False), sizes)
+                own = np.concatenate([np.bincount(places, weights, len(words)), np.bincount(grams.pair, weights, len(grams.word))])[grams.order]
+                keys = grams.keys[grams.order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+                ends = np.cumsum(np.bincount(grams.bucket, minlength=buckets)).tolist()
+                for at, (a, b) in enumerate(zip([0, *ends], ends)):
+                    if a < b:
+                        columns = [[at], [batch.column("block")[k].as_py()], [b - a], [keys[a:b].tobytes()], [packed(own[a:b])]]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["bucket", "block", "size", "keys", "own"])
+
+    def add(asked: pa.Table) -> pa.Table:
+        sizes = asked.column("size").to_pylist()
+        keys = np.zeros((sum(sizes), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(asked.column("keys").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        own = np.concatenate([*map(unpacked, asked.column("own").to_pylist(), sizes)])
+        distinct, at, place = np.unique(keys.view("<u8").ravel(), return_index=True, return_inverse=True)
+        n = np.bincount(place, own, len(distinct)).astype(np.int64)
+        doubled = 2 * n[place]
+        doubled[at] += 1
+        single = distinct % 2 == 0
+        few = [np.bincount(np.minimum(n[kind], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1] for kind in (single, ~single)]
+        found = [int(n[single].sum()), int((n[single] > 0).sum()), *np.concatenate(few).tolist()]
+        ends = np.cumsum(sizes).tolist()
+        counts = [packed(doubled[a:b]) for a, b in zip([0, *ends], ends)]
+        founds = pa.array([found, *[None] * (len(sizes) - 1)], pa.list_(pa.int64()))
+        return pa.table([*map(asked.column, ["block", "bucket", "size"]), pa.array(counts), founds], ["block", "bucket", "size", "counts", "found"])
+
+    asked = blocks.select("block", "learnt", "sizes", "words", "tokens").mapInArrow(ask, "bucket long, block long, size long, keys binary, own binary")
+    return asked.groupBy("bucket").applyInArrow(add, "block long, bucket long, size long, counts binary, found array<long>")
 
 
 def discounts(found: dict[int, int]) -> np.ndarray:
@@ -114,20 +172,6 @@ def discounts(found: dict[int, int]) -> np.ndarray:
     return out
 
 
-def discounted(n: str, factors: np.ndarray) -> Column:
-    """A column of counts times their factors."""
-    return F.col(n) * F.element_at(F.array(*map(F.lit, factors.tolist())), (F.least(n, F.lit(DISCOUNTED + 1)) + 1).cast("int"))
-
-
-def backoff_weights(words: DataFrame, pairs: DataFrame, word_factors: np.ndarray, pair_factors: np.ndarray, total: int, unseen: float) -> DataFrame:
-    """``word``, its count ``n`` and, as a context, the log10 ``weight`` of the words that never followed it."""
-    own = words.select("word", (discounted("n", word_factors) / (total + LEFT_OVER)).alias("likely"))
-    followers = pairs.join(own, "word").groupBy(F.col("context").alias("word")).agg(F.sum(discounted("n", pair_factors)).alias("kept"), F.sum("likely").alias("likely"))
-    # The word that stands for all unseen ones never follows, so some mass is always open.
-    weight = (1 - F.col("kept") / (F.col("n") + LEFT_OVER)) / F.greatest(1 - F.col("likely"), F.lit(unseen / (total + LEFT_OVER)))
-    return words.join(followers, "word").select("word", "n", F.log10(weight).alias("weight"))
-
-
 def katz_scores(docs: DataFrame, learn: Column, folder: str | None = None) -> DataFrame:
     """``doc_id`` and the scores of every row of ``docs``; the model learns from the rows where ``learn`` holds.
 
@@ -139,42 +183,56 @@ def katz_scores(docs: DataFrame, learn: Column, folder: str | None = None) -> Da
     under ``folder``, or else under the session's shared checkpoint folder.
     """
     spark, folder = docs.sparkSession, folder or new_run_dir(docs.sparkSession, "katz")
-    blocks = stage(spark, in_blocks(docs, learn), folder)
-    grams = stage(spark, counted(blocks), folder)
-    seen = grams.where("first AND n > 0")
-    words, pairs = seen.where("context IS NULL").select("word", "n"), seen.where("context IS NOT NULL").select("context", "word", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    few = seen.where(F.col("n") <= DISCOUNTED + 1).groupBy(F.col("context").isNull().alias("single"), "n").count().collect()
-    word_factors, pair_factors = (discounts({r["n"]: r["count"] for r in few if r["single"] == single}) for single in (True, False))
+    blocks = stage(spark, in_blocks(docs, learn), folder, SMALL_GROUPS)
+    held = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    buckets = 1 + held // BUCKET_TOKENS
+    counts = stage(spark, counted(blocks, buckets), folder)
+    found = counts.agg(*(F.coalesce(F.sum(F.get("found", F.lit(k))), F.lit(0)) for k in range(2 * DISCOUNTED + 4))).first()
+    total, distinct = found[:2]
+    few_words, few_pairs = (dict(enumerate(part, 1)) for part in (found[2 : DISCOUNTED + 3], found[DISCOUNTED + 3 :]))
+    word_factors, pair_factors = discounts(few_words), discounts(few_pairs)
     # What discounting leaves is the probability of one more word, that stands for all unseen ones.
-    unseen = LEFT_OVER + float(sum(r["count"] * r["n"] * (1 - word_factors[r["n"]]) for r in few if r["single"]))
-    model = stage(spark, backoff_weights(words, pairs, word_factors, pair_factors, total, unseen), folder)
-    of_words = grams.where("context IS NULL AND n > 0").select("block", "at", "word").join(model, "word").select("block", "at", "n", "weight")
-    of_pairs = grams.where("context IS NOT NULL AND n > 0").select("block", "at", "n", F.lit(0.0).alias("weight"))
+    unseen = LEFT_OVER + float(sum(number * n * (1 - word_factors[n]) for n, number in few_words.items()))
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        ids, sizes, words, places = (block.column(c).combine_chunks()[0].values for c in ("ids", "sizes", "words", "tokens"))
-        sizes, words, places = (x.to_numpy() for x in (sizes, words, places))
-        context, word, inverse = block_pairs(words, places)
-        at, n, weight = (found.column(c).to_numpy() for c in ("at", "n", "weight"))
-        own, weights, both = np.zeros(len(words)), np.zeros(len(words)), np.zeros(len(word))
-        single = at < 0
-        own[-1 - at[single]], weights[-1 - at[single]], both[at[~single]] = n[single], weight[single], n[~single]
-        kept = lambda n, factors: n * factors[np.minimum(n, DISCOUNTED + 1).astype(int)]
-        alone = np.log10(np.where(own > 0, kept(own, word_factors), unseen) / (total + LEFT_OVER))
-        known = np.log10(np.where(both > 0, kept(both, pair_factors), 1.0) / (own[context] + LEFT_OVER))
-        likely = np.where(both > 0, known, weights[context] + alone[word])
+        sizes, words, places = block_columns(block)
+        grams, found = Grams(words, places, buckets), found.sort_by("bucket")
+        doubled = np.empty(len(grams.keys), np.int64)
+        doubled[grams.order] = np.concatenate([*map(unpacked, found.column("counts").to_pylist(), found.column("size").to_pylist())])
+        own, both, mine = doubled[: len(words)] // 2, doubled[len(words) :] // 2, doubled[len(words) :] % 2 == 1
+        kept = lambda n, factors: n * factors[np.minimum(n, DISCOUNTED + 1)]
+        alone = np.where(own > 0, kept(own, word_factors), unseen) / (total + LEFT_OVER)
+        after = np.where(both > 0, kept(both, pair_factors), 1.0)
+        likely = np.where(both > 0, np.log10(after / (own[grams.context] + LEFT_OVER)), np.log10(alone)[grams.word])
         text = np.repeat(np.arange(len(sizes)), sizes)
         add = lambda x: np.bincount(text, x, len(sizes))
-        base = add(np.log10(own + 1)[places]) - sizes * np.log10(total + distinct + 1)
-        columns = [ids, sizes, add((own > 0)[places]).astype(np.int64), np.full(len(sizes), total), base, add(likely[inverse])]
-        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        number = block.column("block")[0].as_py()
+        scores = {
+            "text": number + np.arange(len(sizes)), "doc_id": block.column("ids").combine_chunks()[0].values, "n_tokens": sizes, "n_known": add((own > 0)[places]).astype(np.int64),
+            "base_score": add(np.log10(own + 1)[places]) - sizes * np.log10(total + distinct + 1), "score": add(likely[grams.pair]),
+        }
+        # Known contexts of pairs that were never seen: their weights need the followers from all blocks.
+        context = grams.context[grams.pair]
+        apart = np.flatnonzero((both[grams.pair] == 0) & (own[context] > 0))
+        pairs, times = np.unique(text[apart] * len(words) + context[apart], return_counts=True)
+        missing = {"text": number + pairs // len(words), "context": words[pairs % len(words)], "times": times}
+        mine &= both > 0
+        contexts, place = np.unique(grams.context[mine], return_inverse=True)
+        sums = (np.bincount(place, x[mine], len(contexts)).astype(float) for x in (after, alone[grams.word]))
+        followers = {"context": words[contexts], "n": own[contexts], **dict(zip(("kept", "likely"), sums))}
+        return pa.concat_tables([*map(pa.table, (scores, missing, followers))], promote_options="default")
 
     kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"text long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, context long, times long, n long, kept double, likely double"
     texts = blocks.select("block", "ids", "sizes", "words", "tokens").groupBy("block")
-    return texts.cogroup(of_words.union(of_pairs).groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+    parts = stage(spark, texts.cogroup(counts.drop("found").groupBy("block")).applyInArrow(score, schema), folder)
+    followers = parts.where("text IS NULL").groupBy("context").agg(F.first("n").alias("n"), F.sum("kept").alias("kept"), F.sum("likely").alias("likely"))
+    # The word that stands for all unseen ones never follows, so some mass is always open.
+    weight = F.log10((1 - F.col("kept") / (F.col("n") + LEFT_OVER)) / F.greatest(1 - F.col("likely"), F.lit(unseen / (total + LEFT_OVER))))
+    missing = parts.where("times IS NOT NULL").select("text", "context", "times").join(followers.select("context", weight.alias("weight")), "context")
+    backoff = missing.groupBy("text").agg(F.sum(F.col("times") * F.col("weight")).alias("backoff"))
+    scores = parts.where("n_tokens IS NOT NULL").select("text", "doc_id", "n_tokens", "n_known", "base_score", "score").join(backoff, "text", "left")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:

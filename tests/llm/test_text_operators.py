@@ -197,6 +197,16 @@ def test_katz_knows_pairs_that_are_rare_in_a_large_collection(spark):
     assert found[5] > found[6] + 3
 
 
+def test_katz_scores_write_a_few_bytes_a_token(spark, tmp_path, monkeypatch):
+    for name in ("BLOCK_TOKENS", "BUCKET_TOKENS"):
+        monkeypatch.setattr(katz, name, 50_000)
+    draw = random.Random(5)
+    rows = [(i, " ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(1000))) for i in range(400)]
+    scores = katz.katz_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 != 2, str(tmp_path))
+    assert scores.agg(F.sum("n_tokens")).first()[0] == 400 * 1001
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 12 * 400 * 1001
+
+
 def test_katz_scores_cover_every_text(docs):
     scores = katz.katz_scores(docs, F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True))).collect()
     assert len(scores) == docs.count() and all(np.isfinite([r.score, r.base_score]).all() and r.n_tokens > 0 for r in scores)
