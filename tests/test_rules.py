@@ -295,6 +295,22 @@ def test_bulk_booking_reads_requests_from_its_own_copy(spark, monkeypatch, job):
     assert files and all(out in f for f in files)
 
 
+@pytest.mark.parametrize("job", [plan_booking.book_orders_lines])
+def test_bulk_booking_sums_up_the_lines_once(spark, monkeypatch, job):
+    requests = [{"request_id": i, "customer": "TP-A", "requested_at": "2025-03-01T10:00:00", "received_at": "2025-03-01T10:00:30",
+                 "lines": '[{"item_code":"ITM-1","qty":1}]'} for i in (1, 2, 3)]
+    src = make_source(spark, {"trade_party": [party("TP-A", credit_limit="100")], "order_request": requests, "territory": [{"name": "Root", "is_group": True}]})
+    out, files, fold = tempfile.mkdtemp(prefix="book-"), set(), plan_booking.sequential_credit
+
+    def noted(orders, order_by):
+        files.update(orders.inputFiles())
+        return fold(orders, order_by)
+
+    monkeypatch.setattr(plan_booking, "sequential_credit", noted)
+    assert job(spark, src, out).count() == 3
+    assert files and not any("/priced/" in f or "/ingested/" in f for f in files)
+
+
 def test_workflow_replay_folds_and_flags(spark):
     from marketlens.operators.workflows import replay_workflows
 
