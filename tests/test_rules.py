@@ -295,7 +295,7 @@ def test_bulk_booking_reads_requests_from_its_own_copy(spark, monkeypatch, job):
     assert files and all(out in f for f in files)
 
 
-@pytest.mark.parametrize("job", [plan_booking.book_orders_lines])
+@pytest.mark.parametrize("job", [plan_booking.book_orders_lines, plan_booking.booked_order_documents])
 def test_bulk_booking_sums_up_the_lines_once(spark, monkeypatch, job):
     requests = [{"request_id": i, "customer": "TP-A", "requested_at": "2025-03-01T10:00:00", "received_at": "2025-03-01T10:00:30",
                  "lines": '[{"item_code":"ITM-1","qty":1}]'} for i in (1, 2, 3)]
