@@ -1,22 +1,21 @@
 """How far the sources of each language depart from one another in the words they use.
 
 Each language has its own vocabulary of terms that several of its documents
-hold. A CountVectorizer turns documents into exact sparse vectors over it, and
-these are summed per source. Two sources are compared by what each term adds to
-the squared distance of their smoothed term shares. Most terms are missing from
-most sources, so only terms that both hold are looked at pair by pair; the rest
-follows from how often each count occurs in a source. All arithmetic is in
-integers, so results are exact.
+hold. Tasks count the terms of their own documents by source, and these counts
+are summed term by term, so no process ever holds a whole vocabulary. Two
+sources are compared by what each term adds to the squared distance of their
+smoothed term shares. Most terms are missing from most sources, so only terms
+that both hold are looked at pair by pair; the rest follows from how often each
+count occurs in a source. All arithmetic is in integers, so results are exact.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,62 +27,54 @@ TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() els
 SCALE = 1_000_000_000
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
-MOST_TERMS = (1 << 31) - 1
-SHARD_TERMS = 4_000_000  # terms at most of one vocabulary, which its vectorizer keeps on the driver and on each executor
+SHARD_TERMS = 1 << 18  # counts that a task holds before it sends them on
 PAIRS_AT_ONCE = 1 << 18
 
 
-def term_lists(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source`` and ``terms`` of every document, each term led by its quoted language and a zero character."""
+def term_counts(docs: DataFrame, at_once: int) -> DataFrame:
+    """How often each ``term`` occurs in the documents of a ``lang`` and ``source``, and in how many ``documents``.
+
+    A task sends its counts on whenever it holds ``at_once`` of them, so a term
+    may have several rows. Every group also has rows with an empty term, so those
+    without any terms are not lost.
+    """
+
+    def rows(groups: dict[tuple[str, str], tuple[Counter, Counter]]) -> pa.RecordBatch:
+        sizes = [len(counts) for counts, _ in groups.values()]
+        names = [pa.array([key[k] for key in groups], pa.string()).take(pa.array(np.repeat(np.arange(len(groups)), sizes))) for k in range(2)]
+        terms = pa.array([t for counts, _ in groups.values() for t in counts], pa.string())
+        count = pa.array([n for counts, _ in groups.values() for n in counts.values()], pa.int64())
+        documents = pa.array([n for counts, held in groups.values() for n in map(held.__getitem__, counts)], pa.int64())
+        return pa.RecordBatch.from_arrays([*names, terms, count, documents], ["lang", "source", "term", "count", "documents"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = defaultdict(lambda: (Counter({b"": 0}), Counter()))
         for batch in (part for whole in batches for part in slices(whole)):
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            leads = [quote(lang).encode() + b"\0" for lang in batch.column("lang").to_pylist()]
-            joined = [b" ".join([lead + t for t in text.translate(TERM_BYTES).split()]) for lead, text in zip(leads, texts)]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, ["lang", "source"]), pa.array(joined, pa.string())], ["lang", "source", "terms"])
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
+                terms = text.translate(TERM_BYTES).split()
+                counts, held = groups[lang, source]
+                counts.update(terms)
+                held.update(set(terms))
+            if sum(len(counts) for counts, _ in groups.values()) >= at_once:
+                yield rows(groups)
+                groups.clear()
+        if groups:
+            yield rows(groups)
 
-    rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    joined = rows.mapInArrow(run, "lang string, source string, terms string")
-    return joined.withColumn("terms", F.when(F.col("terms") == "", F.array().cast("array<string>")).otherwise(F.split("terms", " ")))
+    texts = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
+    return texts.mapInArrow(run, "lang string, source string, term string, count long, documents long")
 
 
-def vocabulary_shards(rows: DataFrame, folder: str, most: int) -> list[DataFrame]:
-    """``rows`` themselves, or where they hold more than ``most`` terms, one table for each of several shares of the terms.
+def source_counts(docs: DataFrame, min_documents: int, at_once: int) -> DataFrame:
+    """``count`` of every kept term that a ``source`` of a ``lang`` holds, with ``lang_count``, that of the whole language.
 
-    A document's occurrences of a term all lie in the same row of the same table.
+    ``leads`` is true for one source of each term. Every group also has a row with an empty term.
     """
-    distinct = rows.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    shards = -(-distinct // most)
-    if shards <= 1:
-        return [rows]
-    spread = rows.withColumn("row", F.monotonically_increasing_id()).select("row", "lang", "source", F.explode("terms").alias("term"))
-    shard = F.pmod(F.xxhash64("term"), F.lit(shards)).alias("shard")
-    path = f"{folder}/shards"
-    spread.groupBy("row", "lang", "source", shard).agg(F.collect_list("term").alias("terms")).write.partitionBy("shard").parquet(path)
-    whole = rows.sparkSession.read.parquet(path)
-    return [whole.where(F.col("shard") == k).select("lang", "source", "terms") for k in range(shards)]
-
-
-def source_counts(rows: DataFrame, min_documents: int, folder: str, most: int) -> tuple[DataFrame, DataFrame]:
-    """``count`` of every kept term that a ``source`` of a ``lang`` holds, by ``word``, its number; and the ``term`` of each number."""
-    spark = rows.sparkSession
-    counts = spark.createDataFrame([], "lang string, source string, word long, count long")
-    terms = spark.createDataFrame([], "word long, term string")
-    for k, shard in enumerate(vocabulary_shards(rows, folder, most)):
-        if not shard.take(1):
-            continue
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MOST_TERMS).fit(shard)
-        vector = F.unwrap_udt("vector")
-        entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("index", "n")
-        word = F.col("index") + F.lit(k << 32)
-        summed = model.transform(shard).select("lang", "source", entries).groupBy("lang", "source", "index").agg(F.sum("n").cast("long").alias("count"))
-        counts = counts.union(stage(spark, summed.select("lang", "source", word.alias("word"), "count"), folder))
-        # The saved model is one row with all terms in the order of their numbers; Python need not hold them.
-        model.save(f"{folder}/vocabulary/{k}")
-        vocabulary = spark.read.parquet(f"{folder}/vocabulary/{k}/data").select(F.posexplode("vocabulary").alias("index", "term"))
-        terms = terms.union(vocabulary.select(word.alias("word"), F.substring_index("term", "\0", -1).alias("term")))
-    return counts, terms
+    term = Window.partitionBy("lang", "term")
+    sums = {"held": F.sum("documents").over(term), "lang_count": F.sum("count").over(term), "first": F.min("source").over(term)}
+    kept = term_counts(docs, at_once).withColumns(sums).where((F.col("held") >= min_documents) | (F.col("term") == ""))
+    return kept.groupBy("lang", "term", "source", "lang_count", (F.col("source") == F.col("first")).alias("leads")).agg(F.sum("count").alias("count"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -126,7 +117,7 @@ def shared_terms(held: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(names[pairs // len(names)]), pa.array(names[pairs % len(names)]), pa.array(sums)], ["a", "b", "value"])
                 start = stop
 
-    lists = held.groupBy("word").agg(F.collect_list(F.struct("id", "p", "p0")).alias("held"))
+    lists = held.groupBy("lang", "term").agg(F.collect_list(F.struct("id", "p", "p0")).alias("held"))
     return lists.select("held").mapInArrow(run, "a long, b long, value long").groupBy("a", "b").agg(F.sum("value").alias("value"))
 
 
@@ -154,26 +145,26 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     that at least ``min_documents`` of its documents hold; one that keeps none has
     distances of zero. Null texts, languages and sources count as empty ones,
     repeated rows as documents of their own, and other columns are not used.
-    Without rows the result is empty.
+    Without rows the result is empty. A task sends its counts on when it holds
+    ``shard_terms`` of them, which bounds its memory.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "divergence")
-    rows = stage(spark, term_lists(docs), folder)
-    counts, names = source_counts(rows, min_documents, folder, shard_terms)
-    by_lang = stage(spark, counts.groupBy("lang", "word").agg(F.sum("count").alias("lang_count")), folder)
-    langs = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count("*").alias("held_terms"))
-    groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
+    rows = stage(spark, source_counts(docs, min_documents, shard_terms), folder)
+    counts = rows.where("term <> ''")
+    langs = counts.groupBy("lang").agg(F.count_if("leads").alias("terms"), F.sum("count").alias("lang_total"))
+    totals = rows.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count_if(F.col("term") != "").alias("held_terms"))
+    groups = totals.join(langs, "lang", "left").na.fill(0)
     missing = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))).otherwise(1)
     groups = stage(spark, groups.withColumns({"id": F.monotonically_increasing_id(), "p0": missing}), folder)
     held = counts.join(groups, ["lang", "source"]).withColumn("p", share(F.col("count"), F.col("total"), F.col("terms")))
-    held = stage(spark, held.select("lang", "source", "id", "word", "p", "p0", "terms", "lang_total"), folder)
+    held = stage(spark, held.select("lang", "source", "term", "id", "p", "p0", "terms", "lang_count", "lang_total"), folder)
 
     sources = groups.select("id", "lang", "source")
     pairs = source_pairs(held, groups).join(sources.withColumnRenamed("id", "a"), "a").join(sources.select(F.col("id").alias("b"), F.col("source").alias("item")), "b")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
-    above = held.join(by_lang.drop("lang"), "word").withColumn("q", share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))).where("p > q")
-    terms = above.join(names, "word").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
+    above = held.withColumn("q", share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))).where("p > q")
+    terms = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), distance(F.col("p"), F.col("q")).alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     return pairs.withColumn("rank", rank).union(terms.withColumn("rank", rank).where(F.col("rank") <= top))
 

@@ -100,6 +100,18 @@ def test_divergence_is_exact(spark, documents, shard_terms):
     assert len(found) == len({tuple(r) for r in found})
 
 
+def test_tasks_send_term_counts_on_in_parts(spark):
+    rows = [(i, f"Alpha word{chr(97 + i % 26)} beta alpha " * 2000, "en", "a" if i % 2 else "b", "") for i in range(60)]
+    docs = frame(spark, rows).coalesce(1)
+    found = {at_once: divergence.term_counts(docs, at_once).where("term <> ''").collect() for at_once in (1, 1_000_000)}
+    sums = {k: Counter() for k in found}
+    for k, parts in found.items():
+        for r in parts:
+            sums[k].update({(r.source, r.term, "count"): r["count"], (r.source, r.term, "documents"): r.documents})
+    assert sums[1] == sums[1_000_000] and sums[1]["a", "alpha", "count"] == 120_000 and sums[1]["a", "alpha", "documents"] == 30
+    assert len(found[1_000_000]) == len({(r.source, r.term) for r in found[1]}) < len(found[1])
+
+
 def expected_negatives(rows, every):
     fit = {}
     for i, vector, label in rows:
