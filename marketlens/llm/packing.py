@@ -11,10 +11,13 @@ into sequences of equal length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
 
-from marketlens.llm.wordhash import slices
+from marketlens.llm.wordhash import Texts, hash_spans, slices
 from marketlens.sources.store import new_run_dir, stage
 
 MODEL = "word_bpe_49k.json"
@@ -32,36 +35,109 @@ END = 2
 PACKET = 64
 UNIT = 1 << 16  # deficits are counted in so many parts of a token
 QUEUES = 256
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 1 << 20
+LONG_WORD = 256
 IDS = ArrayType(IntegerType())
 
+# How the default model prepares texts. For words of common European letters and signs, PIECES splits them in the same
+# way at a small part of the time; other words, and those that may hold a special token, are left to the tokenizer.
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+SPLITTERS = [{"type": "Split", "pattern": {"Regex": SPLIT}, "behavior": "Removed", "invert": True}, BYTES]
+PLAIN = re.compile("[!-;=-~\u00a1-\u017f\u2010-\u2027]+")
+LETTERS, NUMBERS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PIECES = re.compile(SPLIT.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS))
+SUFFIX = "</w>"  # ends the last token of each piece
+MARK, MARK_NUMBER = "\x01", (1 << 32) - 1  # stand after each word; no plain word has that character, and no token that id
+MARK_ID = MARK_NUMBER.to_bytes(4, "little")
 
-class WordIds(dict):
-    """The ids of words as bytes, four to an id; the commonest work is a lookup.
 
-    When there are ``KNOWN_WORDS``, they become the older ones, and of those only
-    words that are met again are kept.
+def piece_tokenizer(model: str) -> Tokenizer | None:
+    """The tokenizer for texts already split by ``PIECES``, or None where ``model`` prepares texts in another way."""
+    spec = json.loads(model)
+    steps = [(spec[k] or {}).get(part) for k, part in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    if steps != [NORMALIZERS, SPLITTERS] or spec["model"].get("end_of_word_suffix") != SUFFIX or not all("<" in t["content"] for t in spec["added_tokens"]):
+        return None
+    blanks = {"type": "CharDelimiterSplit", "delimiter": " "}
+    return Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [blanks, BYTES]}}))
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places in all spans, one span after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class WordIds:
+    """The ids of words, found by the words' hashes; the commonest work is a lookup of many words at once.
+
+    When there are ``KNOWN_WORDS``, only those are kept that were met again.
     """
 
     def __init__(self, model: str):
-        self.tokenizer, self.older = Tokenizer.from_str(model), {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of whole texts. New words are encoded in one call, which costs far less than one for each."""
-        words = [t.split() for t in texts]
-        ids = [[*map(self.get, text)] for text in words]
-        missing = {w for text, known in zip(words, ids) for w, i in zip(text, known) if i is None}
-        found = {w: self.older[w] for w in missing if w in self.older}
-        new = [w for w in missing if w not in found]
-        if new:
-            encoded = self.tokenizer.encode([w.decode(errors="replace") for w in new], is_pretokenized=True, add_special_tokens=False)
-            data, ends = np.array(encoded.ids, "<u4").tobytes(), 4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(new)))
-            found.update((w, data[a:b]) for w, a, b in zip(new, [0, *ends.tolist()], ends.tolist()))
-        if len(self) + len(found) > KNOWN_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self.update(found)
-        return [b"".join([found[w] if i is None else i for w, i in zip(text, known)]) for text, known in zip(words, ids)]
+        self.tokenizer, self.piece_tokenizer = Tokenizer.from_str(model), piece_tokenizer(model)
+        self.keys, self.starts, self.sizes, self.again = (np.empty(0, t) for t in (np.uint64, np.int64, np.int64, bool))
+        self.ids = np.empty(0, "<u4")
+        if self.piece_tokenizer:
+            self.last = np.zeros(self.piece_tokenizer.get_vocab_size(), bool)
+            self.last[[i for token, i in self.piece_tokenizer.get_vocab().items() if token.endswith(SUFFIX)]] = True
+
+    def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, each followed by ``end``, and how many each text has."""
+        texts = Texts(column)
+        starts, ends, text = texts.words()
+        hashes = hash_spans(texts.data, starts, ends)
+        for i in np.flatnonzero(ends - starts > LONG_WORD):  # long words can be made to share the simpler hash
+            hashes[i] = int.from_bytes(blake2b(texts.data[starts[i] : ends[i]], digest_size=8).digest())
+        keys, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[place] == keys
+        known &= place < len(self.keys)
+        self.again[place[known]] = True
+        if not known.all():
+            data = texts.data.tobytes()
+            self.add(keys[~known], place[~known], [data[a:b] for a, b in zip(starts[first[~known]].tolist(), ends[first[~known]].tolist())])
+            place = np.searchsorted(self.keys, keys)
+        word = place[word]
+        sizes = self.sizes[word]
+        ids = self.ids[spans(self.starts[word], sizes)]
+        bounds = np.append(0, np.cumsum(sizes))[np.searchsorted(text, np.arange(len(texts) + 1))]
+        if len(self.keys) > KNOWN_WORDS:
+            self.ids = self.ids[spans(self.starts[self.again], self.sizes[self.again])]
+            self.keys, self.sizes = self.keys[self.again], self.sizes[self.again]
+            self.starts, self.again = np.cumsum(self.sizes) - self.sizes, np.zeros(len(self.keys), bool)
+        return np.insert(ids, bounds[1:], end), np.diff(bounds) + 1
+
+    def add(self, keys: np.ndarray, place: np.ndarray, words: list[bytes]) -> None:
+        found = self.encode_words([w.decode(errors="replace") for w in words])
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<u4"))
+        self.keys, self.sizes, self.again = (np.insert(old, place, new) for old, new in ((self.keys, keys), (self.sizes, sizes), (self.again, False)))
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as bytes. Many are encoded in one call, which costs far less than one for each."""
+        plain = [w for w in words if PLAIN.fullmatch(w)] if self.piece_tokenizer else []
+        if len(plain) == len(words):
+            return self.encode_plain(plain)
+        others = [*set(words).difference(plain)]
+        encoded = self.tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        data, ends = np.array(encoded.ids, "<u4").tobytes(), (4 * np.cumsum(np.bincount(encoded.word_ids, minlength=len(others)))).tolist()
+        found = {w: data[a:b] for w, a, b in zip(others, [0, *ends], ends)}
+        found.update(zip(plain, self.encode_plain(plain)))
+        return [found[w] for w in words]
+
+    def encode_plain(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        split = PIECES.findall(f" {MARK} ".join([*words, ""]).lower())
+        pieces = sorted({*split} - {MARK})
+        ids = np.array(self.piece_tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        found = {p: data[a:b] for p, a, b in zip(pieces, [0, *ends[:-1]], ends, strict=True)}
+        joined = b"".join(map((found | {MARK: MARK_ID}).__getitem__, split))
+        marks = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == MARK_NUMBER)
+        return [joined[a:b] for a, b in zip([0, *(marks + 4).tolist()], marks.tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -78,16 +154,13 @@ def tokenized(docs: DataFrame, model: str, end: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, before = word_ids(model), {}
-        last = np.array([end], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole)):
-            texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-            ids = [found + last for found in words.encode(texts.to_pylist())]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            ids, sizes = words.encode(batch.column("text"), end)
             places = []
             for source, n in zip(batch.column("source").to_pylist(), sizes.tolist()):
                 places.append(before.get(source, 0))
                 before[source] = places[-1] + n
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), np.frombuffer(b"".join(ids), "<i4"))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), ids.view("<i4"))
             columns = [*map(batch.column, ["doc_id", "source", "part"]), pa.array(places, pa.int64()), pa.array(sizes), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "part", "before", "doc_tokens", "ids"])
 

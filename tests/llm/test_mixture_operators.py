@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,19 @@ def test_pieces_give_back_every_text_in_full_sequences(spark, documents, shares)
     assert all(n == 512 or n & (n - 1) == 0 for n in sizes) and sizes == sorted(sizes, reverse=True)
 
 
+def test_words_have_the_ids_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 500)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.MODEL)) as file:
+        words = packing.WordIds(file.read())
+    characters = [chr(c) for c in (*range(0x21, 0x180), *range(0x2010, 0x2028), 0x307, 0x30C, 0x3A3)]
+    texts = [f"{c} {a}{c}{b} {c}{c}" for c in characters for a in ("J", "é", "7", "'") for b in ("", "S", "'re", "-")] + [t or "" for t in ODD] + WORDS
+    for part in (texts[:2000], texts[1000:], texts[:3]):
+        ids, sizes = words.encode(pa.array(part), 2)
+        found = [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [[*words.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in part]
+    assert len(words.keys) < len({w for t in texts for w in t.split()})
+
+
 def test_every_sequence_holds_the_mixture():
     totals, length = [400_000, 90_001, 10_007], 4096
     rounds = packing.Rounds(totals, None, length)
