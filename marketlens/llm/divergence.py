@@ -27,7 +27,7 @@ TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() els
 SCALE = 1_000_000_000
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
-SHARD_TERMS = 1 << 18  # counts that a task holds before it sends them on
+SHARD_TERMS = 1 << 19  # counts that a task holds before it sends them on
 PAIRS_AT_ONCE = 1 << 18
 
 
@@ -71,7 +71,7 @@ def source_counts(docs: DataFrame, min_documents: int, at_once: int) -> DataFram
 
     ``leads`` is true for one source of each term. Every group also has a row with an empty term.
     """
-    term = Window.partitionBy("lang", "term")
+    term = Window.partitionBy("term", "lang")
     sums = {"held": F.sum("documents").over(term), "lang_count": F.sum("count").over(term), "first": F.min("source").over(term)}
     kept = term_counts(docs, at_once).withColumns(sums).where((F.col("held") >= min_documents) | (F.col("term") == ""))
     return kept.groupBy("lang", "term", "source", "lang_count", (F.col("source") == F.col("first")).alias("leads")).agg(F.sum("count").alias("count"))
