@@ -311,6 +311,17 @@ def test_bulk_booking_sums_up_the_lines_once(spark, monkeypatch, job):
     assert files and not any("/priced/" in f or "/ingested/" in f for f in files)
 
 
+def test_bulk_booking_writes_only_what_is_read_of_priced_lines(spark):
+    requests = [{"request_id": i, "customer": "TP-A", "requested_at": "2025-03-01T10:00:00", "received_at": "2025-03-01T10:00:30",
+                 "lines": '[{"item_code":"ITM-1","qty":2}]'} for i in (1, 2)]
+    src = make_source(spark, {"trade_party": [party("TP-A")], "order_request": requests, "territory": [{"name": "Root", "is_group": True}]})
+    out = tempfile.mkdtemp(prefix="book-")
+    assert plan_booking.booked_order_documents(spark, src, out).count() == 2
+    priced = spark.read.parquet(f"{out}/_staging/priced/*")
+    assert priced.count() == 2
+    assert not {"customer", "requested_at", "order_date", "item_listing", "item_code", "qty"} & set(priced.columns)
+
+
 def test_workflow_replay_folds_and_flags(spark):
     from marketlens.operators.workflows import replay_workflows
 
